@@ -88,7 +88,7 @@ WITH lines AS (
                           lower(p.mon)) AS mon_no
   FROM timed
 )
-SELECT file_path, line_no, m.ip AS ip,
+SELECT file_path, line_no, m.t AS time_text, m.ip AS ip,
        CASE WHEN p.d <> '' AND mon_no IS NOT NULL
                  AND CAST(p.hh AS INT) <= 23 AND CAST(p.mi AS INT) <= 59 AND CAST(p.ss AS INT) <= 59
                  AND CAST(p.om AS INT) <= 59 AND CAST(p.oh AS INT) * 60 + CAST(p.om AS INT) <= 18 * 60

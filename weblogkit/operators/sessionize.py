@@ -72,29 +72,92 @@ def bucket_summary(
     key: str = "ip",
     time: str = "timestamp",
     dedupe_keys: Sequence[str] | None = None,
+    count_requests: bool = False,
+    with_first_last: bool = False,
 ) -> DataFrame:
-    """Per (client, bucket): ``_prev_max`` (latest earlier time) and ``_sid`` (its session)."""
-    if dedupe_keys:
-        nulls = F.count_distinct(F.when(F.col(time).isNull(), F.struct(*dedupe_keys)))
+    """One row per (client, bucket) with its session number.
+
+    Columns: ``_bmin``, ``_bmax`` (time bounds), ``_n`` (requests; only filled for the NULL
+    bucket unless ``count_requests``), ``_prev_max`` (latest time of the client's earlier
+    buckets), ``_opens`` (sessions the bucket opens) and ``_sid`` (the bucket's session).
+    """
+    if count_requests:
+        counted = F.struct(*dedupe_keys) if dedupe_keys else None
     else:
-        nulls = F.count(F.when(F.col(time).isNull(), F.lit(1)))
+        counted = F.when(F.col(time).isNull(), F.struct(*dedupe_keys) if dedupe_keys else F.lit(1))
+    extra = []
+    if with_first_last:
+        ev = event_struct(time)
+        extra = [F.min(ev).alias("_bfirst"), F.max(ev).alias("_blast")]
+    if counted is None:
+        n = F.count(F.lit(1))
+    elif dedupe_keys:
+        n = F.count_distinct(counted)
+    else:
+        n = F.count(counted)
     agg = bucketed.groupBy(key, _B).agg(
-        F.min(time).alias("_bmin"), F.max(time).alias("_bmax"), nulls.alias("_nulls")
+        F.min(time).alias("_bmin"), F.max(time).alias("_bmax"), n.alias("_n"), *extra
     )
     w = Window.partitionBy(key).orderBy(_B)
-    prev_max = F.lag("_bmax").over(w)
     opens = (
-        F.when(F.col(_B) == F.lit(NULL_BUCKET), F.col("_nulls"))
+        F.when(F.col(_B) == F.lit(NULL_BUCKET), F.col("_n"))
         .otherwise(opens_session(gap_seconds("_bmin", "_prev_max"), timeout_minutes))
     )
     return (
-        agg.withColumn("_prev_max", prev_max)
+        agg.withColumn("_prev_max", F.lag("_bmax").over(w))
         .withColumn("_opens", opens.cast("long"))
         .withColumn("_sid", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .select(key, _B, "_prev_max", "_sid")
     )
 
 
+def session_summaries(
+    requests: DataFrame,
+    timeout_minutes: int = 30,
+    key: str = "ip",
+    time: str = "timestamp",
+    dedupe_keys: Sequence[str] | None = None,
+    with_entry_exit: bool = False,
+) -> DataFrame:
+    """Sessions without event lists: ``ip, session_id, session_start, session_end, events_count``.
+
+    ``with_entry_exit`` adds ``entry_event`` and ``exit_event``, the first and last event in
+    (timestamp, method, endpoint, status) order, as partial min/max aggregates.
+
+    Computed from the per-(client, bucket) summary alone, so request rows are never
+    shuffled: only one partial row per bucket (or per distinct line, when deduplicating)
+    crosses the network.
+    """
+    timeout_minutes = _check_timeout(timeout_minutes)
+    bucketed = _with_bucket(requests, time, bucket_width_seconds(timeout_minutes))
+    summary = bucket_summary(
+        bucketed, timeout_minutes, key, time, dedupe_keys, count_requests=True, with_first_last=with_entry_exit
+    )
+    extra = [F.min("_bfirst").alias("entry_event"), F.max("_blast").alias("exit_event")] if with_entry_exit else []
+    return summary.groupBy(F.col(key).alias("ip"), F.col("_sid").alias("session_id")).agg(
+        F.min("_bmin").alias("session_start"),
+        F.max("_bmax").alias("session_end"),
+        F.sum("_n").alias("events_count"),
+        *extra,
+    )
+
+
+def session_count(
+    requests: DataFrame,
+    timeout_minutes: int = 30,
+    key: str = "ip",
+    time: str = "timestamp",
+) -> DataFrame:
+    """One row, ``sessions``: how many sessions ``sessionize`` would return.
+
+    Copies of a request never change the count, so no deduplication is needed.
+    """
+    timeout_minutes = _check_timeout(timeout_minutes)
+    bucketed = _with_bucket(requests, time, bucket_width_seconds(timeout_minutes))
+    summary = bucket_summary(bucketed, timeout_minutes, key, time)
+    one_per_bucket = F.when(F.col(_B) == F.lit(NULL_BUCKET), F.lit(1)).otherwise(F.col("_opens"))
+    return summary.agg(F.coalesce(F.sum(one_per_bucket), F.lit(0)).cast("long").alias("sessions"))
+
+
 def _partitioned_requests(
     requests: DataFrame, timeout_minutes: int, key: str, time: str, dedupe_keys: Sequence[str] | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +187,7 @@ def tag_requests(
     rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys)
     w = Window.partitionBy(key, _B).orderBy(time)
     rows = rows.withColumn("_lag", F.lag(time).over(w))
-    tagged = rows.join(summary, [key, _B])
+    tagged = rows.join(summary.select(key, _B, "_prev_max", "_sid"), [key, _B])
     prev = F.coalesce(F.col("_lag"), F.col("_prev_max"))
     gap_s = gap_seconds(time, "prev_time")
     drop = [_B, "_lag", "_prev_max", "_sid"]
@@ -159,6 +222,8 @@ def sessionize(
     bounds and counts. Input order and file layout do not matter.
     """
     timeout_minutes = _check_timeout(timeout_minutes)
+    if not with_events:
+        return session_summaries(requests, timeout_minutes, key, time, dedupe_keys)
     rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys)
     tagged = rows.join(summary.select(key, _B, "_sid"), [key, _B])
     aggs = [
@@ -171,6 +236,45 @@ def sessionize(
     return tagged.groupBy(F.col(key).alias("ip"), F.col("_sid").alias("session_id")).agg(*aggs)
 
 
+def event_transitions(
+    requests: DataFrame,
+    timeout_minutes: int = 30,
+    key: str = "ip",
+    time: str = "timestamp",
+    dedupe_keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """Adjacent event pairs within sessions: ``ip, session_id, from_endpoint, to_endpoint``.
+
+    Events are ordered by (timestamp, method, endpoint, status), NULLs first. Pairs inside a
+    bucket come from a window over (client, bucket); a bucket's first event pairs with the
+    previous bucket's last event when the bucket continues that session. No event lists are
+    built, so a long session never has to fit in one value.
+    """
+    timeout_minutes = _check_timeout(timeout_minutes)
+    width = bucket_width_seconds(timeout_minutes)
+    bucketed = _with_bucket(requests, time, width)
+    summary = bucket_summary(bucketed, timeout_minutes, key, time, dedupe_keys, with_first_last=True)
+    w_sum = Window.partitionBy(key).orderBy(_B)
+    summary = summary.withColumn("_prev_last", F.lag("_blast").over(w_sum)).select(
+        key, _B, "_sid", "_opens", "_prev_last"
+    )
+    rows = bucketed.repartition(key, _B)
+    if dedupe_keys:
+        rows = rows.dropDuplicates([key, _B, *dedupe_keys])
+    w = Window.partitionBy(key, _B).orderBy("_ev")
+    rows = rows.select(key, _B, event_struct(time).alias("_ev")).withColumn("_lag", F.lag("_ev").over(w))
+    joined = rows.join(summary, [key, _B])
+    continues = (F.col(_B) != F.lit(NULL_BUCKET)) & (F.col("_opens") == 0)
+    prev = F.when(F.col("_lag").isNotNull(), F.col("_lag")).when(continues, F.col("_prev_last"))
+    return joined.select(
+        F.col(key).alias("ip"),
+        F.col("_sid").alias("session_id"),
+        prev.getField("endpoint").alias("from_endpoint"),
+        F.col("_ev").getField("endpoint").alias("to_endpoint"),
+        prev.isNotNull().alias("_has_prev"),
+    ).where("_has_prev").drop("_has_prev")
+
+
 def session_preview(sessions: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` sessions with the smallest (ip, session_id): a top-n, not a full sort."""
     return sessions.orderBy("ip", "session_id").limit(n)
