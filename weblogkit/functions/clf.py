@@ -70,6 +70,36 @@ def clf_field(c: Column | str, name: str) -> Column:
     return F.regexp_extract(_col(c), CLF_PATTERN, GROUPS[name])
 
 
+def clf_tokens(c: Column | str) -> Column:
+    """The first nine white-space separated pieces of a line, the last holding the rest.
+
+    On a line that matches ``CLF_PATTERN`` every field before the size is a run of
+    non-white-space characters followed by exactly one white-space character, so the
+    pieces are: ip, ident, user, ``[time``, ``offset]``, ``"method``, endpoint,
+    ``protocol"``, status, and the size followed by anything else. One split replaces a
+    regex match per field; Spark evaluates it once per row.
+    """
+    return F.split(_col(c), r"\s", 10)
+
+
+def token_fields(tokens: Column) -> dict[str, Column]:
+    """Typed-request fields from ``clf_tokens`` of a matching line."""
+    def piece(i: int) -> Column:
+        return tokens.getItem(i)
+
+    time_text = F.concat(F.substr(piece(3), F.lit(2)), F.lit(" "), F.substr(piece(4), F.lit(1), F.lit(5)))
+    protocol = piece(7)
+    return {
+        "ip": piece(0),
+        "time_text": time_text,
+        "method": F.substr(piece(5), F.lit(2)),
+        "endpoint": piece(6),
+        "protocol": F.substr(protocol, F.lit(1), F.length(protocol) - 1),
+        "status_text": piece(8),
+        "bytes_text": F.regexp_extract(piece(9), r"^\d+", 0),
+    }
+
+
 def strip_brackets(c: Column | str) -> Column:
     """Remove every square bracket from a time text."""
     return F.translate(_col(c), "[]", "")
@@ -85,6 +115,11 @@ def clf_timestamp(c: Column | str) -> Column:
     return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
 
 
+def clf_timestamp_normalised(c: Column | str) -> Column:
+    """As ``clf_timestamp`` for a time text whose separator is already a blank."""
+    return F.try_to_timestamp(_col(c), F.lit(TIME_FORMAT))
+
+
 def status_int(c: Column | str) -> Column:
     """Three status digits as INT ('007' gives 7)."""
     return _col(c).try_cast("int")

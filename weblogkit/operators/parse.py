@@ -11,7 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clf import bytes_long, clf_field, clf_timestamp, is_clf, status_int
+from ..functions.clf import (
+    bytes_long,
+    clf_field,
+    clf_timestamp_normalised,
+    clf_tokens,
+    is_clf,
+    status_int,
+    token_fields,
+)
 from ..schemas import REQUEST_COLUMNS
 
 
@@ -39,17 +47,17 @@ def parse_lines(lines: DataFrame, column: str = "value", keep: Sequence[str] = (
     ``timestamp`` is NULL when the time text names no real instant; ``bytes`` is NULL when
     the size overflows a BIGINT. Neither drops the row.
     """
-    v = F.col(column)
     kept = [c for c in keep if c in lines.columns]
+    f = token_fields(clf_tokens(column))
     return clf_filter(lines, column).select(
         *kept,
-        clf_field(v, "ip").alias("ip"),
-        clf_timestamp(clf_field(v, "time_text")).alias("timestamp"),
-        clf_field(v, "method").alias("method"),
-        clf_field(v, "endpoint").alias("endpoint"),
-        clf_field(v, "protocol").alias("protocol"),
-        status_int(clf_field(v, "status_text")).alias("status"),
-        bytes_long(clf_field(v, "bytes_text")).alias("bytes"),
+        f["ip"].alias("ip"),
+        clf_timestamp_normalised(f["time_text"]).alias("timestamp"),
+        f["method"].alias("method"),
+        f["endpoint"].alias("endpoint"),
+        f["protocol"].alias("protocol"),
+        status_int(f["status_text"]).alias("status"),
+        bytes_long(f["bytes_text"]).alias("bytes"),
     )
 
 
