@@ -277,3 +277,54 @@ def sessionize_records(spark: SparkSession, d: str) -> DataFrame:
 
 def sessionize_combined_sources(spark: SparkSession, d: str) -> DataFrame:
     return R.sessionize_combined_sources(_keyed(spark, d), tables.request_records(spark, d), TIMEOUT)
+
+
+# ---- the whole job and its sinks ----------------------------------------------------------
+
+def _fresh_output(spark: SparkSession, name: str) -> str:
+    from .workspace import run_dir
+
+    return run_dir(spark, name) + "/sessions"
+
+
+def analyze_logs(spark: SparkSession, d: str) -> DataFrame:
+    """Run the whole job on the landed lines and return the saved sessions (empty if stopped)."""
+    from .plans.job import analyze_landed_lines
+    from .schemas import SESSIONS
+    from .sinks.writers import read_sessions
+
+    out = _fresh_output(spark, "analyze-logs")
+    report = analyze_landed_lines(tables.access_lines(spark, d), out, TIMEOUT)
+    if not report.written:
+        return spark.createDataFrame([], SESSIONS)
+    return read_sessions(spark, out, "parquet")
+
+
+def _sink(spark: SparkSession, d: str, fmt: str) -> DataFrame:
+    from .sinks.writers import read_sessions, write_sessions
+
+    out = _fresh_output(spark, f"sink-{fmt}")
+    write_sessions(_sessions(spark, d), out, fmt)
+    return read_sessions(spark, out, fmt)
+
+
+def sink_parquet(spark: SparkSession, d: str) -> DataFrame:
+    return _sink(spark, d, "parquet")
+
+
+def sink_json(spark: SparkSession, d: str) -> DataFrame:
+    return _sink(spark, d, "json")
+
+
+def sink_csv(spark: SparkSession, d: str) -> DataFrame:
+    return _sink(spark, d, "csv")
+
+
+def sink_summary_text(spark: SparkSession, d: str) -> DataFrame:
+    return _sink(spark, d, "text")
+
+
+def sink_fallback(spark: SparkSession, d: str) -> DataFrame:
+    from .sinks.writers import write_with_fallback
+
+    return write_with_fallback(_sessions(spark, d), _fresh_output(spark, "sink-fallback"))

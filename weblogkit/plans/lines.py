@@ -184,8 +184,13 @@ def server_traffic(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
 
 def input_status(access_lines: DataFrame) -> DataFrame:
     """One row: ``status`` ('ok', 'no_lines' or 'bad_format'), ``lines``, ``parsed``."""
-    counts = landed_lines(access_lines).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(is_clf("value")).alias("parsed")
+    return status_of_lines(landed_lines(access_lines))
+
+
+def status_of_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """``input_status`` of lines that are already selected, cleaned and distinct."""
+    counts = lines.agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(is_clf(column)).alias("parsed")
     )
     status = (
         F.when(F.col("lines") == 0, "no_lines").when(F.col("parsed") == 0, "bad_format").otherwise("ok")
@@ -212,4 +217,5 @@ __all__ = [
     "rejected_lines",
     "repeated_line_report",
     "server_traffic",
+    "status_of_lines",
 ]

@@ -226,3 +226,11 @@ SQL["sessionize_combined_sources"] = _with(
 )""",
     _sessions_cte("both_sources"),
 ) + "SELECT * FROM sessions"
+
+SQL["analyze_logs"] = SQL["sessionize"]
+SQL["sink_parquet"] = SQL["sessionize"]
+SQL["sink_json"] = SQL["sessionize"]
+SQL["sink_summary_text"] = _with(_REQUESTS, _SESSIONS) + """SELECT ip, session_id,
+  strftime(session_start, '%Y-%m-%d %H:%M:%S') || '.' || CAST(floor((epoch_us(session_start) % 1000000) / 100000) AS INTEGER) AS session_start,
+  strftime(session_end, '%Y-%m-%d %H:%M:%S') || '.' || CAST(floor((epoch_us(session_end) % 1000000) / 100000) AS INTEGER) AS session_end,
+  events_count FROM sessions"""
