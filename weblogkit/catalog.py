@@ -328,3 +328,39 @@ def sink_fallback(spark: SparkSession, d: str) -> DataFrame:
     from .sinks.writers import write_with_fallback
 
     return write_with_fallback(_sessions(spark, d), _fresh_output(spark, "sink-fallback"))
+
+
+# ---- the session store --------------------------------------------------------------------
+
+def session_store_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the landed logs into the stored sessions, commit a new version, return it."""
+    from .plans.store import read_store, upsert_store
+    from .workspace import run_dir
+
+    root = run_dir(spark, "session-store")
+    upsert_store(tables.session_store(spark, d), _keyed(spark, d), root, TIMEOUT)
+    return read_store(spark, root)
+
+
+def session_store_validate(spark: SparkSession, d: str) -> DataFrame:
+    from .plans.store import session_store_validate as validate
+
+    return validate(tables.session_store(spark, d), TIMEOUT)
+
+
+def incremental_landing_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Fold the landed files in three runs, by landing time, into a fresh session table."""
+    from pyspark.sql import functions as F
+
+    from .plans.store import ingest_landed_files, read_store
+    from .workspace import run_dir
+
+    root = run_dir(spark, "landing-ingest")
+    files = tables.log_files(spark, d)
+    bounds = files.agg(
+        F.percentile_approx("landed_at", [1 / 3, 2 / 3]).alias("q"), F.max("landed_at").alias("last")
+    ).collect()[0]
+    for cutoff in [*(bounds.q or []), bounds.last]:
+        if cutoff is not None:
+            ingest_landed_files(tables.access_lines(spark, d), files, root, cutoff, TIMEOUT)
+    return read_store(spark, root)

@@ -206,6 +206,11 @@ def event_struct(time: str = "timestamp", fields: Sequence[str] = EVENT_FIELDS)
     return F.struct(*cols)
 
 
+def sort_events_ascending(events: Column | str) -> Column:
+    """An event list in session order: by timestamp, method, endpoint, status, NULLs first."""
+    return F.sort_array(F.col(events) if isinstance(events, str) else events)
+
+
 def sessionize(
     requests: DataFrame,
     timeout_minutes: int = 30,
@@ -232,7 +237,7 @@ def sessionize(
         F.count(F.lit(1)).alias("events_count"),
     ]
     if with_events:
-        aggs.append(F.sort_array(F.collect_list(event_struct(time))).alias("events"))
+        aggs.append(sort_events_ascending(F.collect_list(event_struct(time))).alias("events"))
     return tagged.groupBy(F.col(key).alias("ip"), F.col("_sid").alias("session_id")).agg(*aggs)
 
 

@@ -234,3 +234,27 @@ SQL["sink_summary_text"] = _with(_REQUESTS, _SESSIONS) + """SELECT ip, session_i
   strftime(session_start, '%Y-%m-%d %H:%M:%S') || '.' || CAST(floor((epoch_us(session_start) % 1000000) / 100000) AS INTEGER) AS session_start,
   strftime(session_end, '%Y-%m-%d %H:%M:%S') || '.' || CAST(floor((epoch_us(session_end) % 1000000) / 100000) AS INTEGER) AS session_end,
   events_count FROM sessions"""
+
+_STORE = r"""store AS (
+  SELECT ip, session_id, any_value(session_start) AS session_start, any_value(session_end) AS session_end,
+         any_value(events_count) AS events_count, any_value(events) AS events
+  FROM session_store GROUP BY ip, session_id
+), touched AS (SELECT DISTINCT ip FROM requests),
+old_events AS (
+  SELECT ip, timezone('UTC', e."timestamp") AS "timestamp", e.method AS method, e.endpoint AS endpoint, e.status AS status
+  FROM (SELECT ip, unnest(events) AS e FROM store WHERE ip IN (SELECT ip FROM touched))
+), all_requests AS (
+  SELECT ip, "timestamp", method, endpoint, status FROM requests
+  UNION ALL SELECT * FROM old_events
+)"""
+SQL["session_store_upsert"] = _with(_REQUESTS, _STORE, _sessions_cte("all_requests")) + """SELECT * FROM sessions
+UNION ALL
+SELECT ip, session_id, timezone('UTC', session_start), timezone('UTC', session_end), events_count,
+       list_transform(events, lambda e: {'timestamp': timezone('UTC', e."timestamp"), 'method': e.method,
+                                    'endpoint': e.endpoint, 'status': e.status})
+FROM store WHERE ip NOT IN (SELECT ip FROM touched)"""
+SQL["incremental_landing_ingest"] = _with(
+    _REQUESTS,
+    "listed AS (SELECT * FROM requests WHERE file_path IN (SELECT file_path FROM log_files))",
+    _sessions_cte("listed"),
+) + "SELECT * FROM sessions"
