@@ -364,3 +364,27 @@ def incremental_landing_ingest(spark: SparkSession, d: str) -> DataFrame:
         if cutoff is not None:
             ingest_landed_files(tables.access_lines(spark, d), files, root, cutoff, TIMEOUT)
     return read_store(spark, root)
+
+
+# ---- the click-path graph -----------------------------------------------------------------
+
+def _click_graph(spark: SparkSession, d: str):
+    from .operators.graph import click_graph
+
+    return click_graph(event_transitions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY), _requests(spark, d))
+
+
+def endpoint_pagerank(spark: SparkSession, d: str) -> DataFrame:
+    """PageRank (damping 0.85) of endpoints on the click-path graph of 30-minute sessions."""
+    from .operators.graph import pagerank
+
+    nodes, edges = _click_graph(spark, d)
+    return pagerank(nodes, edges).withColumnRenamed("node", "endpoint")
+
+
+def endpoint_components(spark: SparkSession, d: str) -> DataFrame:
+    """Connected components of endpoints, each labelled by its smallest endpoint."""
+    from .operators.graph import connected_components
+
+    nodes, edges = _click_graph(spark, d)
+    return connected_components(nodes, edges).withColumnRenamed("node", "endpoint")
