@@ -18,6 +18,7 @@ from .plans import lines as L
 from .plans import records as R
 from .plans import sessions as S
 from .plans import traffic as T
+from .functions.frames import with_one_row
 from .sources.landing import LINE_KEY, landed_lines
 
 TIMEOUT = 30
@@ -258,7 +259,7 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
     counts = lines.agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(is_clf("value")).alias("requests_parsed"))
     keyed = parse_lines(landed_lines(tables.access_lines(spark, d), dedupe=False))
     sessions = session_count(keyed)
-    return T._with_total(counts, sessions).select("lines_read", "requests_parsed", "sessions")
+    return with_one_row(counts, sessions).select("lines_read", "requests_parsed", "sessions")
 
 
 # ---- edge feed ----------------------------------------------------------------------------
@@ -388,3 +389,41 @@ def endpoint_components(spark: SparkSession, d: str) -> DataFrame:
 
     nodes, edges = _click_graph(spark, d)
     return connected_components(nodes, edges).withColumnRenamed("node", "endpoint")
+
+
+# ---- behavioural models -------------------------------------------------------------------
+
+def _client_features(spark: SparkSession, d: str) -> DataFrame:
+    from .plans.models import client_features
+
+    return client_features(_requests(spark, d), _keyed(spark, d), LINE_KEY).checkpoint(eager=True)
+
+
+def client_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Clients clustered by behaviour (k-means, k=4) and named browser, crawler, probe or scanner."""
+    from .plans.models import client_clusters as clusters
+
+    return clusters(_client_features(spark, d))
+
+
+def bot_client_classifier(spark: SparkSession, d: str) -> DataFrame:
+    """Bot probability of every client, learned from the labelled clients."""
+    from .plans.models import bot_client_classifier as classify
+
+    return classify(_client_features(spark, d), tables.request_records(spark, d), tables.client_labels(spark, d))
+
+
+def session_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
+    """How unusual each 30-minute session is (largest robust z-score of its features)."""
+    from .plans.models import session_anomaly_scores as score
+    from .plans.models import session_features
+
+    return score(session_features(_keyed(spark, d), TIMEOUT, LINE_KEY).checkpoint(eager=True))
+
+
+def hourly_traffic_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Requests per hour for the week after the last observed hour."""
+    from .plans.models import hourly_counts
+    from .plans.models import hourly_traffic_forecast as forecast
+
+    return forecast(hourly_counts(_requests(spark, d)).checkpoint(eager=True))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.frames import with_one_row
 from ..functions.time import iso_week_monday, utc_date, utc_hour
 from ..operators.sessionize import event_struct, session_summaries, tag_requests
 
@@ -176,11 +177,6 @@ def approx_distinct_clients_daily(requests: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def _with_total(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row total to every row (a broadcast of exactly one row)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def approx_top_endpoints(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Endpoints with at least ``share`` of all requests, with their request counts.
 
@@ -190,7 +186,7 @@ def approx_top_endpoints(requests: DataFrame, share: float = 0.01) -> DataFrame:
     counts = requests.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests_approx"))
     total = requests.agg(F.count(F.lit(1)).alias("_total"))
     return (
-        _with_total(counts, total)
+        with_one_row(counts, total)
         .where(F.col("requests_approx") >= F.lit(share) * F.col("_total"))
         .select("endpoint", "requests_approx")
     )
