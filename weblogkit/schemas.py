@@ -65,3 +65,12 @@ RECORDS = T.StructType([
 ])
 
 RECORD_CONTENT = [f.name for f in RECORDS.fields if f.name not in ("seq", "received_at")]
+
+LATE_RECORDS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("watermark", T.TimestampType()),
+    T.StructField("behind_watermark_s", T.DoubleType()),
+])
