@@ -37,9 +37,9 @@ def brute_force(rows, timeout_minutes):
     return out
 
 
-def spark_sessions(df, timeout):
+def spark_sessions(df, timeout, bucket_seconds=None):
     got = {}
-    for r in sessionize(df, timeout).collect():
+    for r in sessionize(df, timeout, bucket_seconds=bucket_seconds).collect():
         s = None if r.session_start is None else (r.session_start - EPOCH).total_seconds()
         e = None if r.session_end is None else (r.session_end - EPOCH).total_seconds()
         got[(r.ip, r.session_id)] = (s, e, r.events_count)
@@ -109,12 +109,17 @@ traffic = st.lists(
 
 
 @settings(max_examples=25, deadline=None)
-@given(traffic, st.sampled_from([0, 1, 15, 30, 60]))
-def test_matches_brute_force(spark, rows, timeout):
+@given(traffic, st.sampled_from([0, 1, 15, 30, 60]), st.sampled_from([None, 1, 7, 450, 901]))
+def test_matches_brute_force(spark, rows, timeout, bucket_seconds):
     df = requests_df(spark, rows)
     expected = brute_force(rows, timeout)
-    assert spark_sessions(df, timeout) == expected
-    summaries = {(r.ip, r.session_id): r.events_count for r in session_summaries(df, timeout).collect()}
+    if bucket_seconds is not None and bucket_seconds > max(1, timeout * 60):
+        with pytest.raises(ValueError):
+            sessionize(df, timeout, bucket_seconds=bucket_seconds)
+        bucket_seconds = None
+    assert spark_sessions(df, timeout, bucket_seconds) == expected
+    summaries = {(r.ip, r.session_id): r.events_count
+                 for r in session_summaries(df, timeout, bucket_seconds=bucket_seconds).collect()}
     assert summaries == {k: v[2] for k, v in expected.items()}
     assert session_count(df, timeout).collect()[0].sessions == len(expected)
 

@@ -5,7 +5,7 @@ import pytest
 
 from helpers import rows
 from weblogkit import tables
-from weblogkit.__main__ import main
+from weblogkit.cli import main
 from weblogkit.operators.sessionize import sessionize
 from weblogkit.plans.job import analyze_landed_lines, analyze_log_folder
 from weblogkit.schemas import SESSIONS

@@ -1,37 +1,7 @@
-"""Command line: ``python -m weblogkit analyze INPUT OUTPUT [--timeout MINUTES] [--table]``.
+"""``python -m weblogkit``: see ``weblogkit.cli``."""
 
-``INPUT`` is a directory of log files, or with ``--table`` a Parquet line table
-``(file_path, line_no, value)``. Sessions are written as Parquet at ``OUTPUT``.
-"""
-
-from __future__ import annotations
-
-import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
-from .plans.job import analyze_landed_lines, analyze_log_folder, format_report
-
-
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="weblogkit")
-    sub = parser.add_subparsers(dest="command", required=True)
-    run = sub.add_parser("analyze", help="sessionize landed access logs and save the sessions")
-    run.add_argument("input")
-    run.add_argument("output")
-    run.add_argument("--timeout", type=int, default=30, help="inactivity timeout in minutes")
-    run.add_argument("--table", action="store_true", help="INPUT is a Parquet line table")
-    args = parser.parse_args(argv)
-
-    spark = SparkSession.builder.appName("weblogkit-analyze").getOrCreate()
-    if args.table:
-        report = analyze_landed_lines(spark.read.parquet(args.input), args.output, args.timeout)
-    else:
-        report = analyze_log_folder(spark, args.input, args.output, args.timeout)
-    print(format_report(report))
-    return 0 if report.written else 2
-
+from weblogkit.cli import main
 
-if __name__ == "__main__":
-    sys.exit(main())
+sys.exit(main())

@@ -241,6 +241,16 @@ def entry_page_counts(spark: SparkSession, d: str) -> DataFrame:
     return S.entry_page_counts(_summaries(spark, d, with_entry_exit=True))
 
 
+def exit_page_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Sessions ending on each endpoint, and how many of those were single requests."""
+    return S.exit_page_counts(_summaries(spark, d, with_entry_exit=True))
+
+
+def endpoint_dwell_time(spark: SparkSession, d: str) -> DataFrame:
+    """Time on page per endpoint, from consecutive requests within 30-minute sessions."""
+    return S.endpoint_dwell_time(event_transitions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY))
+
+
 def page_transitions(spark: SparkSession, d: str) -> DataFrame:
     return S.page_transitions(event_transitions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY))
 

@@ -8,10 +8,11 @@ requests share a session, and a client's k NULL-time requests form session k.
 
 Plan. A textbook plan partitions the window by client, which puts a hot client (a crawler
 or proxy holding a large share of all traffic) into a single task. Here requests are cut
-into time buckets of width ``W = max(1, timeout * 60)`` seconds. Two requests in one bucket
-are at most ``W - 1 <= timeout * 60`` seconds apart, so **a bucket never contains a session
-boundary**: a whole bucket belongs to one session, and only the bucket's first request can
-open one. That reduces numbering to a tiny per-``(client, bucket)`` summary:
+into time buckets of width ``W <= max(1, timeout * 60)`` seconds (by default the timeout,
+capped at 15 minutes; ``bucket_seconds`` narrows it further for extreme skew). Two requests
+in one bucket are at most ``W - 1 <= timeout * 60`` seconds apart, so **a bucket never
+contains a session boundary**: a whole bucket belongs to one session, and only the
+bucket's first request can open one. That reduces numbering to a tiny per-``(client, bucket)`` summary:
 
 1. ``summary``: ``min``/``max`` time per (client, bucket), partially aggregated map-side,
    so its size is bounded by clients x buckets, not by requests. A window over the
@@ -51,9 +52,23 @@ def _check_timeout(timeout_minutes: int) -> int:
     return int(timeout_minutes)
 
 
-def bucket_width_seconds(timeout_minutes: int) -> int:
-    """Widest bucket that can never hold a session boundary."""
-    return max(1, _check_timeout(timeout_minutes) * 60)
+# Default upper bound on the bucket width, in seconds. Narrower buckets spread a hot client
+# over more tasks; any width up to the timeout keeps the plan exact.
+MAX_BUCKET_SECONDS = 900
+
+
+def bucket_width_seconds(timeout_minutes: int, bucket_seconds: int | None = None) -> int:
+    """Bucket width: ``bucket_seconds`` if given, else the timeout capped at ``MAX_BUCKET_SECONDS``.
+
+    A bucket can never hold a session boundary as long as it is at most ``max(1, timeout * 60)``
+    seconds wide; wider values are refused.
+    """
+    widest = max(1, _check_timeout(timeout_minutes) * 60)
+    if bucket_seconds is None:
+        return min(widest, MAX_BUCKET_SECONDS)
+    if int(bucket_seconds) != bucket_seconds or not 1 <= bucket_seconds <= widest:
+        raise ValueError(f"bucket_seconds must be an integer between 1 and {widest}, got {bucket_seconds!r}")
+    return int(bucket_seconds)
 
 
 def _with_bucket(df: DataFrame, time: str, width: int) -> DataFrame:
@@ -117,6 +132,7 @@ def session_summaries(
     time: str = "timestamp",
     dedupe_keys: Sequence[str] | None = None,
     with_entry_exit: bool = False,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Sessions without event lists: ``ip, session_id, session_start, session_end, events_count``.
 
@@ -128,7 +144,7 @@ def session_summaries(
     crosses the network.
     """
     timeout_minutes = _check_timeout(timeout_minutes)
-    bucketed = _with_bucket(requests, time, bucket_width_seconds(timeout_minutes))
+    bucketed = _with_bucket(requests, time, bucket_width_seconds(timeout_minutes, bucket_seconds))
     summary = bucket_summary(
         bucketed, timeout_minutes, key, time, dedupe_keys, count_requests=True, with_first_last=with_entry_exit
     )
@@ -146,22 +162,24 @@ def session_count(
     timeout_minutes: int = 30,
     key: str = "ip",
     time: str = "timestamp",
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """One row, ``sessions``: how many sessions ``sessionize`` would return.
 
     Copies of a request never change the count, so no deduplication is needed.
     """
     timeout_minutes = _check_timeout(timeout_minutes)
-    bucketed = _with_bucket(requests, time, bucket_width_seconds(timeout_minutes))
+    bucketed = _with_bucket(requests, time, bucket_width_seconds(timeout_minutes, bucket_seconds))
     summary = bucket_summary(bucketed, timeout_minutes, key, time)
     one_per_bucket = F.when(F.col(_B) == F.lit(NULL_BUCKET), F.lit(1)).otherwise(F.col("_opens"))
     return summary.agg(F.coalesce(F.sum(one_per_bucket), F.lit(0)).cast("long").alias("sessions"))
 
 
 def _partitioned_requests(
-    requests: DataFrame, timeout_minutes: int, key: str, time: str, dedupe_keys: Sequence[str] | None
+    requests: DataFrame, timeout_minutes: int, key: str, time: str, dedupe_keys: Sequence[str] | None,
+    bucket_seconds: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    width = bucket_width_seconds(timeout_minutes)
+    width = bucket_width_seconds(timeout_minutes, bucket_seconds)
     bucketed = _with_bucket(requests, time, width)
     summary = bucket_summary(bucketed, timeout_minutes, key, time, dedupe_keys)
     rows = bucketed.repartition(key, _B)
@@ -176,6 +194,7 @@ def tag_requests(
     key: str = "ip",
     time: str = "timestamp",
     dedupe_keys: Sequence[str] | None = None,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Every request with ``prev_time``, ``gap_minutes``, ``new_session`` and ``session_id``.
 
@@ -184,7 +203,7 @@ def tag_requests(
     Which of several tied requests is "first" is arbitrary; the multiset of rows is not.
     """
     timeout_minutes = _check_timeout(timeout_minutes)
-    rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys)
+    rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys, bucket_seconds)
     w = Window.partitionBy(key, _B).orderBy(time)
     rows = rows.withColumn("_lag", F.lag(time).over(w))
     tagged = rows.join(summary.select(key, _B, "_prev_max", "_sid"), [key, _B])
@@ -218,6 +237,7 @@ def sessionize(
     time: str = "timestamp",
     dedupe_keys: Sequence[str] | None = None,
     with_events: bool = True,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Sessions ``ip, session_id, session_start, session_end, events_count[, events]``.
 
@@ -228,8 +248,8 @@ def sessionize(
     """
     timeout_minutes = _check_timeout(timeout_minutes)
     if not with_events:
-        return session_summaries(requests, timeout_minutes, key, time, dedupe_keys)
-    rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys)
+        return session_summaries(requests, timeout_minutes, key, time, dedupe_keys, bucket_seconds=bucket_seconds)
+    rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys, bucket_seconds)
     tagged = rows.join(summary.select(key, _B, "_sid"), [key, _B])
     aggs = [
         F.min(time).alias("session_start"),
@@ -247,8 +267,10 @@ def event_transitions(
     key: str = "ip",
     time: str = "timestamp",
     dedupe_keys: Sequence[str] | None = None,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
-    """Adjacent event pairs within sessions: ``ip, session_id, from_endpoint, to_endpoint``.
+    """Adjacent event pairs within sessions: ``ip, session_id, from_endpoint, to_endpoint,
+    from_time, to_time``.
 
     Events are ordered by (timestamp, method, endpoint, status), NULLs first. Pairs inside a
     bucket come from a window over (client, bucket); a bucket's first event pairs with the
@@ -256,7 +278,7 @@ def event_transitions(
     built, so a long session never has to fit in one value.
     """
     timeout_minutes = _check_timeout(timeout_minutes)
-    width = bucket_width_seconds(timeout_minutes)
+    width = bucket_width_seconds(timeout_minutes, bucket_seconds)
     bucketed = _with_bucket(requests, time, width)
     summary = bucket_summary(bucketed, timeout_minutes, key, time, dedupe_keys, with_first_last=True)
     w_sum = Window.partitionBy(key).orderBy(_B)
@@ -276,6 +298,8 @@ def event_transitions(
         F.col("_sid").alias("session_id"),
         prev.getField("endpoint").alias("from_endpoint"),
         F.col("_ev").getField("endpoint").alias("to_endpoint"),
+        prev.getField("timestamp").alias("from_time"),
+        F.col("_ev").getField("timestamp").alias("to_time"),
         prev.isNotNull().alias("_has_prev"),
     ).where("_has_prev").drop("_has_prev")
 

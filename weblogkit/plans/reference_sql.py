@@ -258,3 +258,6 @@ SQL["incremental_landing_ingest"] = _with(
     "listed AS (SELECT * FROM requests WHERE file_path IN (SELECT file_path FROM log_files))",
     _sessions_cte("listed"),
 ) + "SELECT * FROM sessions"
+
+SQL["exit_page_counts"] = _with(_REQUESTS, _SESSIONS) + """SELECT events[len(events)].endpoint AS exit_endpoint,
+  count(*) AS sessions, count_if(events_count = 1) AS bounces FROM sessions GROUP BY 1"""

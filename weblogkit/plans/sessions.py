@@ -129,6 +129,30 @@ def entry_page_counts(entry_exit: DataFrame) -> DataFrame:
     )
 
 
+def exit_page_counts(entry_exit: DataFrame) -> DataFrame:
+    """Per exit endpoint: sessions ending there and single-request (bounce) sessions."""
+    return entry_exit.groupBy(F.col("exit_event.endpoint").alias("exit_endpoint")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("events_count") == 1).alias("bounces")
+    )
+
+
+def endpoint_dwell_time(transitions: DataFrame) -> DataFrame:
+    """Time on page: per endpoint, seconds from a request to the next one in the same session.
+
+    Only requests followed by another timed request in their session count (the last
+    page of a session has no measurable dwell). ``views`` = such requests; mean, median
+    (approximate) and total dwell in seconds.
+    """
+    dwell = (F.unix_micros("to_time") - F.unix_micros("from_time")) / 1e6
+    timed = transitions.where(F.col("from_time").isNotNull() & F.col("to_time").isNotNull())
+    return timed.groupBy(F.col("from_endpoint").alias("endpoint")).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.avg(dwell).alias("mean_dwell_s"),
+        F.percentile_approx(dwell, 0.5, 10000).cast("double").alias("median_dwell_s"),
+        F.sum(dwell).alias("total_dwell_s"),
+    )
+
+
 def page_transitions(transitions: DataFrame) -> DataFrame:
     """Per (from, to) endpoint pair: transitions, and distinct sessions containing it.
 
@@ -177,7 +201,9 @@ __all__ = [
     "active_sessions_hourly",
     "approx_session_duration_quantiles",
     "entry_exit_pages",
+    "endpoint_dwell_time",
     "entry_page_counts",
+    "exit_page_counts",
     "event_transitions",
     "page_transitions",
     "sample_sessions",
