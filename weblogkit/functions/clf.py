@@ -83,9 +83,13 @@ def clf_tokens(c: Column | str) -> Column:
 
 
 def token_fields(tokens: Column) -> dict[str, Column]:
-    """Typed-request fields from ``clf_tokens`` of a matching line."""
+    """Typed-request fields from ``clf_tokens`` of a matching line.
+
+    Pieces are read with ``get`` (NULL past the end), so evaluating the fields on a line
+    that does not match -- wherever the optimizer places the grammar filter -- never fails.
+    """
     def piece(i: int) -> Column:
-        return tokens.getItem(i)
+        return F.get(tokens, i)
 
     time_text = F.concat(F.substr(piece(3), F.lit(2)), F.lit(" "), F.substr(piece(4), F.lit(1), F.lit(5)))
     protocol = piece(7)
