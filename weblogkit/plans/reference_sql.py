@@ -211,9 +211,10 @@ SQL["active_sessions_hourly"] = _with(_REQUESTS, _SESSIONS) + """SELECT h.hour,
 FROM (SELECT unnest(generate_series(date_trunc('hour', min(session_start)), date_trunc('hour', max(session_end)),
                                     INTERVAL 1 HOUR)) AS hour FROM sessions) h"""
 
-SQL["dedup_request_records"] = _with(_REC_DEDUP) + """SELECT seq, received_at, ip, "timestamp", method, endpoint,
-  protocol, status, bytes, user_agent, copies FROM recs"""
-SQL["late_request_records"] = """SELECT seq, ip, "timestamp", received_at,
+SQL["dedup_request_records"] = _with(_REC_DEDUP) + """SELECT seq, timezone('UTC', received_at) AS received_at, ip,
+  timezone('UTC', "timestamp") AS "timestamp", method, endpoint, protocol, status, bytes, user_agent, copies FROM recs"""
+SQL["late_request_records"] = """SELECT seq, ip, timezone('UTC', "timestamp") AS "timestamp",
+  timezone('UTC', received_at) AS received_at,
   (epoch_us(received_at) - epoch_us("timestamp")) / 1e6 AS lateness_s
 FROM request_records WHERE "timestamp" IS NOT NULL AND (epoch_us(received_at) - epoch_us("timestamp")) / 1e6 > 600"""
 SQL["sessionize_records"] = _with(_REC_DEDUP, _sessions_cte("rec_requests")) + "SELECT * FROM sessions"
