@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from helpers import duck_rows, rows
 from weblogkit import tables
-from weblogkit.operators.sessionize import sessionize
 from weblogkit.plans.reference_sql import SQL
 from weblogkit.plans.store import ingest_landed_files, read_store, session_store_upsert, session_store_validate
 from weblogkit.schemas import SESSIONS
@@ -76,4 +75,3 @@ def test_ingest_resumes_after_a_stopped_run(spark, data_root, scratch_dir):
 
 def test_store_reads_empty_before_first_commit(spark, scratch_dir):
     assert read_store(spark, os.path.join(scratch_dir, "nothing")).count() == 0
-    assert sessionize  # the store is built from sessionize output

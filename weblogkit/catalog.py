@@ -10,16 +10,25 @@ Jobs that write output use a fresh folder under the cluster's shared checkpoint
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import tables
-from .operators.sessionize import event_transitions, session_count, session_summaries, sessionize
+from .functions.clf import is_clf
+from .functions.frames import with_one_row
+from .operators import graph as G
 from .operators.parse import parse_lines
+from .operators.sessionize import event_transitions, session_count, session_summaries, sessionize
+from .plans import job as J
 from .plans import lines as L
+from .plans import models as M
 from .plans import records as R
 from .plans import sessions as S
+from .plans import store as ST
 from .plans import traffic as T
-from .functions.frames import with_one_row
+from .schemas import SESSIONS
+from .sinks import writers as W
 from .sources.landing import LINE_KEY, landed_lines
+from .workspace import run_dir
 
 TIMEOUT = 30
 
@@ -79,8 +88,6 @@ def clf_timestamp(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, d: str) -> DataFrame:
-    from .workspace import run_dir
-
     return L.quarantine_rejects(tables.access_lines(spark, d), run_dir(spark, "quarantine"))
 
 
@@ -261,10 +268,6 @@ def active_sessions_hourly(spark: SparkSession, d: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     """One row: lines read, requests parsed and sessions, from two scans of the lines."""
-    from pyspark.sql import functions as F
-
-    from .functions.clf import is_clf
-
     lines = landed_lines(tables.access_lines(spark, d))
     counts = lines.agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(is_clf("value")).alias("requests_parsed"))
     keyed = parse_lines(landed_lines(tables.access_lines(spark, d), dedupe=False))
@@ -293,30 +296,22 @@ def sessionize_combined_sources(spark: SparkSession, d: str) -> DataFrame:
 # ---- the whole job and its sinks ----------------------------------------------------------
 
 def _fresh_output(spark: SparkSession, name: str) -> str:
-    from .workspace import run_dir
-
     return run_dir(spark, name) + "/sessions"
 
 
 def analyze_logs(spark: SparkSession, d: str) -> DataFrame:
     """Run the whole job on the landed lines and return the saved sessions (empty if stopped)."""
-    from .plans.job import analyze_landed_lines
-    from .schemas import SESSIONS
-    from .sinks.writers import read_sessions
-
     out = _fresh_output(spark, "analyze-logs")
-    report = analyze_landed_lines(tables.access_lines(spark, d), out, TIMEOUT)
+    report = J.analyze_landed_lines(tables.access_lines(spark, d), out, TIMEOUT)
     if not report.written:
         return spark.createDataFrame([], SESSIONS)
-    return read_sessions(spark, out, "parquet")
+    return W.read_sessions(spark, out, "parquet")
 
 
 def _sink(spark: SparkSession, d: str, fmt: str) -> DataFrame:
-    from .sinks.writers import read_sessions, write_sessions
-
     out = _fresh_output(spark, f"sink-{fmt}")
-    write_sessions(_sessions(spark, d), out, fmt)
-    return read_sessions(spark, out, fmt)
+    W.write_sessions(_sessions(spark, d), out, fmt)
+    return W.read_sessions(spark, out, fmt)
 
 
 def sink_parquet(spark: SparkSession, d: str) -> DataFrame:
@@ -336,35 +331,25 @@ def sink_summary_text(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sink_fallback(spark: SparkSession, d: str) -> DataFrame:
-    from .sinks.writers import write_with_fallback
-
-    return write_with_fallback(_sessions(spark, d), _fresh_output(spark, "sink-fallback"))
+    return W.write_with_fallback(_sessions(spark, d), _fresh_output(spark, "sink-fallback"))
 
 
 # ---- the session store --------------------------------------------------------------------
 
 def session_store_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Merge the landed logs into the stored sessions, commit a new version, return it."""
-    from .plans.store import read_store, upsert_store
-    from .workspace import run_dir
-
     root = run_dir(spark, "session-store")
-    upsert_store(tables.session_store(spark, d), _keyed(spark, d), root, TIMEOUT)
-    return read_store(spark, root)
+    ST.upsert_store(tables.session_store(spark, d), _keyed(spark, d), root, TIMEOUT)
+    return ST.read_store(spark, root)
 
 
 def session_store_validate(spark: SparkSession, d: str) -> DataFrame:
-    from .plans.store import session_store_validate as validate
-
-    return validate(tables.session_store(spark, d), TIMEOUT)
+    return ST.session_store_validate(tables.session_store(spark, d), TIMEOUT)
 
 
 def incremental_landing_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Fold the landed files in three runs, by landing time, into a fresh session table."""
-    from pyspark.sql import functions as F
 
-    from .plans.store import ingest_landed_files, read_store
-    from .workspace import run_dir
 
     root = run_dir(spark, "landing-ingest")
     files = tables.log_files(spark, d)
@@ -373,67 +358,49 @@ def incremental_landing_ingest(spark: SparkSession, d: str) -> DataFrame:
     ).collect()[0]
     for cutoff in [*(bounds.q or []), bounds.last]:
         if cutoff is not None:
-            ingest_landed_files(tables.access_lines(spark, d), files, root, cutoff, TIMEOUT)
-    return read_store(spark, root)
+            ST.ingest_landed_files(tables.access_lines(spark, d), files, root, cutoff, TIMEOUT)
+    return ST.read_store(spark, root)
 
 
 # ---- the click-path graph -----------------------------------------------------------------
 
 def _click_graph(spark: SparkSession, d: str):
-    from .operators.graph import click_graph
-
-    return click_graph(event_transitions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY), _requests(spark, d))
+    return G.click_graph(event_transitions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY), _requests(spark, d))
 
 
 def endpoint_pagerank(spark: SparkSession, d: str) -> DataFrame:
     """PageRank (damping 0.85) of endpoints on the click-path graph of 30-minute sessions."""
-    from .operators.graph import pagerank
-
     nodes, edges = _click_graph(spark, d)
-    return pagerank(nodes, edges).withColumnRenamed("node", "endpoint")
+    return G.pagerank(nodes, edges).withColumnRenamed("node", "endpoint")
 
 
 def endpoint_components(spark: SparkSession, d: str) -> DataFrame:
     """Connected components of endpoints, each labelled by its smallest endpoint."""
-    from .operators.graph import connected_components
-
     nodes, edges = _click_graph(spark, d)
-    return connected_components(nodes, edges).withColumnRenamed("node", "endpoint")
+    return G.connected_components(nodes, edges).withColumnRenamed("node", "endpoint")
 
 
 # ---- behavioural models -------------------------------------------------------------------
 
 def _client_features(spark: SparkSession, d: str) -> DataFrame:
-    from .plans.models import client_features
-
-    return client_features(_requests(spark, d), _keyed(spark, d), LINE_KEY).checkpoint(eager=True)
+    return M.client_features(_requests(spark, d), _keyed(spark, d), LINE_KEY).checkpoint(eager=True)
 
 
 def client_clusters(spark: SparkSession, d: str) -> DataFrame:
     """Clients clustered by behaviour (k-means, k=4) and named browser, crawler, probe or scanner."""
-    from .plans.models import client_clusters as clusters
-
-    return clusters(_client_features(spark, d))
+    return M.client_clusters(_client_features(spark, d))
 
 
 def bot_client_classifier(spark: SparkSession, d: str) -> DataFrame:
     """Bot probability of every client, learned from the labelled clients."""
-    from .plans.models import bot_client_classifier as classify
-
-    return classify(_client_features(spark, d), tables.request_records(spark, d), tables.client_labels(spark, d))
+    return M.bot_client_classifier(_client_features(spark, d), tables.request_records(spark, d), tables.client_labels(spark, d))
 
 
 def session_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
     """How unusual each 30-minute session is (largest robust z-score of its features)."""
-    from .plans.models import session_anomaly_scores as score
-    from .plans.models import session_features
-
-    return score(session_features(_keyed(spark, d), TIMEOUT, LINE_KEY).checkpoint(eager=True))
+    return M.session_anomaly_scores(M.session_features(_keyed(spark, d), TIMEOUT, LINE_KEY).checkpoint(eager=True))
 
 
 def hourly_traffic_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Requests per hour for the week after the last observed hour."""
-    from .plans.models import hourly_counts
-    from .plans.models import hourly_traffic_forecast as forecast
-
-    return forecast(hourly_counts(_requests(spark, d)).checkpoint(eager=True))
+    return M.hourly_traffic_forecast(M.hourly_counts(_requests(spark, d)).checkpoint(eager=True))
