@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import tables
-from .functions.clf import is_clf
 from .functions.frames import with_one_row
 from .operators import graph as G
 from .operators.parse import parse_lines
@@ -268,8 +267,9 @@ def active_sessions_hourly(spark: SparkSession, d: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     """One row: lines read, requests parsed and sessions, from two scans of the lines."""
-    lines = landed_lines(tables.access_lines(spark, d))
-    counts = lines.agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(is_clf("value")).alias("requests_parsed"))
+    counts = L.input_status(tables.access_lines(spark, d)).select(
+        F.col("lines").alias("lines_read"), F.col("parsed").alias("requests_parsed")
+    )
     keyed = parse_lines(landed_lines(tables.access_lines(spark, d), dedupe=False))
     sessions = session_count(keyed)
     return with_one_row(counts, sessions).select("lines_read", "requests_parsed", "sessions")

@@ -23,7 +23,7 @@ from ..operators.parse import parse_lines
 from ..operators.sessionize import session_preview, sessionize
 from ..sinks.writers import read_sessions, write_sessions
 from ..sources.landing import LINE_KEY, landed_lines, read_log_folder
-from .lines import status_of_lines
+from .lines import input_status, status_of_lines
 
 
 @dataclass
@@ -47,14 +47,14 @@ def _check_output(input_path: str | None, output_path: str) -> None:
         raise ValueError("the output path must not lie inside the input folder")
 
 
-def _run(checked: DataFrame, lines: DataFrame, output_path: str, timeout_minutes: int,
+def _run(check_frame: DataFrame, lines: DataFrame, output_path: str, timeout_minutes: int,
          dedupe_keys: list[str] | None, preview_rows: int) -> RunReport:
-    """Check, then write; ``checked`` holds distinct lines, ``lines`` may repeat them.
+    """Check, then write; ``check_frame`` is the one-row input status, ``lines`` the lines.
 
     Two scans of the input: one aggregate for the check, then the write, during which an
     ``Observation`` counts the sessions without a further pass.
     """
-    check = status_of_lines(checked).collect()[0]
+    check = check_frame.collect()[0]
     if check.status != "ok":
         return RunReport(check.status, check.lines, check.parsed)
     sessions = sessionize(parse_lines(lines), timeout_minutes, dedupe_keys=dedupe_keys)
@@ -74,7 +74,7 @@ def analyze_landed_lines(
     a distinct count of the lines.
     """
     return _run(
-        landed_lines(access_lines), landed_lines(access_lines, dedupe=False), output_path,
+        input_status(access_lines), landed_lines(access_lines, dedupe=False), output_path,
         timeout_minutes, LINE_KEY, preview_rows,
     )
 
@@ -85,7 +85,7 @@ def analyze_log_folder(
     """The job over a directory of log files (the command-line entry point)."""
     _check_output(input_path, output_path)
     lines = read_log_folder(spark, input_path)
-    return _run(lines, lines, output_path, timeout_minutes, None, preview_rows)
+    return _run(status_of_lines(lines), lines, output_path, timeout_minutes, None, preview_rows)
 
 
 def format_report(report: RunReport) -> str:

@@ -81,24 +81,31 @@ def quarantine_rejects(access_lines: DataFrame, path: str) -> DataFrame:
     return access_lines.sparkSession.read.parquet(path)
 
 
-def _line_flags(lines: DataFrame) -> DataFrame:
-    """Per cleaned line: ``parsed``, and NULL time / size among parsed lines, as 0/1."""
+def _line_flags(access_lines: DataFrame) -> DataFrame:
+    """Per distinct eligible line: ``file_path``, ``parsed`` and, among parsed lines, NULL time
+    or size, as 0/1.
+
+    The flags are computed before repeated lines are removed -- copies are identical, so
+    they get identical flags -- so the deduplicating shuffle carries a few narrow columns
+    instead of the line text.
+    """
     v = F.col("value")
     m = is_clf(v)
     ts_null = clf_timestamp(clf_field(v, "time_text")).isNull()
     bytes_null = bytes_long(clf_field(v, "bytes_text")).isNull()
-    return lines.select(
-        "file_path",
+    flags = landed_lines(access_lines, dedupe=False).select(
+        *LINE_KEY,
         m.cast("long").alias("parsed"),
         (m & ts_null).cast("long").alias("null_ts"),
         (m & bytes_null).cast("long").alias("null_bytes"),
     )
+    return distinct_lines(flags)
 
 
 def parse_quality_by_file(access_lines: DataFrame) -> DataFrame:
     """Per eligible file: lines, parsed, rejected, and parsed lines with NULL time or size."""
     return (
-        _line_flags(landed_lines(access_lines))
+        _line_flags(access_lines)
         .groupBy("file_path")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -115,7 +122,8 @@ def parse_quality_by_file(access_lines: DataFrame) -> DataFrame:
 
 def log_file_stats(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """Per eligible file with lines: ``file_name, byte_size`` (from the manifest), ``line_count``."""
-    counts = landed_lines(access_lines).groupBy("file_path").agg(F.count(F.lit(1)).alias("line_count"))
+    keys = eligible_lines(access_lines.select(*LINE_KEY)).dropDuplicates(LINE_KEY)
+    counts = keys.groupBy("file_path").agg(F.count(F.lit(1)).alias("line_count"))
     manifest = log_files.select("file_path", "byte_size")
     return counts.join(manifest, "file_path", "left").select(
         F.col("file_path").alias("file_name"), "byte_size", "line_count"
@@ -128,13 +136,11 @@ def file_manifest_reconcile(access_lines: DataFrame, log_files: DataFrame) -> Da
     ``line_bytes`` adds the UTF-8 length of each stored line plus its line feed, so for a
     file whose manifest and lines agree it equals ``byte_size``.
     """
+    sized = access_lines.select(*LINE_KEY, (F.octet_length("value") + 1).alias("_bytes"))
     per_file = (
-        distinct_lines(access_lines.select("file_path", "line_no", "value"))
+        distinct_lines(sized)
         .groupBy("file_path")
-        .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.sum(F.octet_length("value") + 1).alias("line_bytes"),
-        )
+        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("_bytes").alias("line_bytes"))
     )
     manifest = log_files.select("file_path", "byte_size", F.lit(True).alias("_listed"))
     return per_file.join(manifest, "file_path", "full").select(
@@ -165,7 +171,7 @@ def repeated_line_report(access_lines: DataFrame) -> DataFrame:
 def server_traffic(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """Per server of the manifest (NULL for unlisted files): files, lines, parsed, rejected."""
     per_file = (
-        _line_flags(landed_lines(access_lines))
+        _line_flags(access_lines)
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("parsed").alias("parsed"))
     )
@@ -184,18 +190,19 @@ def server_traffic(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
 
 def input_status(access_lines: DataFrame) -> DataFrame:
     """One row: ``status`` ('ok', 'no_lines' or 'bad_format'), ``lines``, ``parsed``."""
-    return status_of_lines(landed_lines(access_lines))
+    counts = _line_flags(access_lines).agg(F.count(F.lit(1)).alias("lines"), F.sum("parsed").alias("parsed"))
+    return _status(counts)
+
+
+def _status(counts: DataFrame) -> DataFrame:
+    parsed = F.coalesce(F.col("parsed"), F.lit(0)).cast("long")
+    status = F.when(F.col("lines") == 0, "no_lines").when(parsed == 0, "bad_format").otherwise("ok")
+    return counts.select(status.alias("status"), "lines", parsed.alias("parsed"))
 
 
 def status_of_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """``input_status`` of lines that are already selected, cleaned and distinct."""
-    counts = lines.agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(is_clf(column)).alias("parsed")
-    )
-    status = (
-        F.when(F.col("lines") == 0, "no_lines").when(F.col("parsed") == 0, "bad_format").otherwise("ok")
-    )
-    return counts.select(status.alias("status"), "lines", "parsed")
+    return _status(lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_clf(column)).alias("parsed")))
 
 
 __all__ = [
