@@ -17,6 +17,7 @@ from .functions.frames import with_one_row
 from .operators import graph as G
 from .operators.parse import parse_lines
 from .operators.sessionize import event_transitions, session_count, session_summaries, sessionize
+from .plans import audience as A
 from .plans import job as J
 from .plans import lines as L
 from .plans import models as M
@@ -27,7 +28,7 @@ from .plans import traffic as T
 from .schemas import SESSIONS
 from .sinks import writers as W
 from .sources.landing import LINE_KEY, landed_lines
-from .workspace import run_dir
+from .workspace import materialized, run_dir
 
 TIMEOUT = 30
 
@@ -110,6 +111,16 @@ def server_traffic(spark: SparkSession, d: str) -> DataFrame:
     return L.server_traffic(tables.access_lines(spark, d), tables.log_files(spark, d))
 
 
+def referrer_traffic(spark: SparkSession, d: str) -> DataFrame:
+    """Requests and distinct clients per referrer of the combined-format lines."""
+    return A.referrer_traffic(tables.access_lines(spark, d))
+
+
+def agent_families(spark: SparkSession, d: str) -> DataFrame:
+    """Requests and distinct clients per user-agent family, from the logs and the edge feed."""
+    return A.agent_families(tables.access_lines(spark, d), tables.request_records(spark, d))
+
+
 def input_status(spark: SparkSession, d: str) -> DataFrame:
     return L.input_status(tables.access_lines(spark, d))
 
@@ -252,6 +263,11 @@ def exit_page_counts(spark: SparkSession, d: str) -> DataFrame:
     return S.exit_page_counts(_summaries(spark, d, with_entry_exit=True))
 
 
+def session_funnel(spark: SparkSession, d: str) -> DataFrame:
+    """Sessions reaching a product page, then the cart, then checkout, at 30 minutes."""
+    return S.session_funnel(_keyed(spark, d), S.FUNNEL_STEPS, TIMEOUT, LINE_KEY)
+
+
 def endpoint_dwell_time(spark: SparkSession, d: str) -> DataFrame:
     """Time on page per endpoint, from consecutive requests within 30-minute sessions."""
     return S.endpoint_dwell_time(event_transitions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY))
@@ -383,7 +399,7 @@ def endpoint_components(spark: SparkSession, d: str) -> DataFrame:
 # ---- behavioural models -------------------------------------------------------------------
 
 def _client_features(spark: SparkSession, d: str) -> DataFrame:
-    return M.client_features(_requests(spark, d), _keyed(spark, d), LINE_KEY).checkpoint(eager=True)
+    return materialized(M.client_features(_requests(spark, d), _keyed(spark, d), LINE_KEY))
 
 
 def client_clusters(spark: SparkSession, d: str) -> DataFrame:
@@ -398,9 +414,9 @@ def bot_client_classifier(spark: SparkSession, d: str) -> DataFrame:
 
 def session_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
     """How unusual each 30-minute session is (largest robust z-score of its features)."""
-    return M.session_anomaly_scores(M.session_features(_keyed(spark, d), TIMEOUT, LINE_KEY).checkpoint(eager=True))
+    return M.session_anomaly_scores(materialized(M.session_features(_keyed(spark, d), TIMEOUT, LINE_KEY)))
 
 
 def hourly_traffic_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Requests per hour for the week after the last observed hour."""
-    return M.hourly_traffic_forecast(M.hourly_counts(_requests(spark, d)).checkpoint(eager=True))
+    return M.hourly_traffic_forecast(materialized(M.hourly_counts(_requests(spark, d))))

@@ -262,3 +262,58 @@ SQL["incremental_landing_ingest"] = _with(
 
 SQL["exit_page_counts"] = _with(_REQUESTS, _SESSIONS) + """SELECT events[len(events)].endpoint AS exit_endpoint,
   count(*) AS sessions, count_if(events_count = 1) AS bounces FROM sessions GROUP BY 1"""
+
+_COMBINED = r"""combined AS (
+  SELECT file_path, line_no, m.ip AS ip,
+         CASE WHEN regexp_matches(value, '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"')
+              THEN regexp_extract(value, '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"',
+                                  ['g1', 'g2', 'g3', 'g4', 'g5', 'g6', 'g7', 'g8', 'g9', 'ref', 'agent']) END AS tail
+  FROM matched
+)"""
+
+_URL = r"""'^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^?#]*)'"""
+
+
+def _family(agent: str) -> str:
+    return rf"""CASE WHEN {agent} IS NULL OR trim({agent}) IN ('', '-') THEN 'unknown'
+       WHEN regexp_matches(lower({agent}), 'bot|spider|crawl|slurp') THEN 'crawler'
+       WHEN regexp_matches(lower({agent}), 'probe|monitor|health|uptime|pingdom') THEN 'probe'
+       WHEN regexp_matches(lower({agent}), '^(curl|wget|python-|okhttp|go-http-client|java/|libwww|apache-httpclient|axios|node-fetch)') THEN 'script'
+       WHEN regexp_matches(lower({agent}), '^mozilla/') THEN 'browser'
+       ELSE 'other' END"""
+
+
+SQL["referrer_traffic"] = _with(_LINES, _MATCHED, _COMBINED) + rf"""SELECT
+  CASE WHEN tail.ref IN ('', '-') THEN 'none' WHEN regexp_matches(tail.ref, {_URL}) THEN 'url' ELSE 'other' END AS referrer_kind,
+  CASE WHEN regexp_matches(tail.ref, {_URL}) THEN lower(regexp_extract(tail.ref, {_URL}, 1)) END AS referrer_host,
+  CASE WHEN regexp_matches(tail.ref, {_URL}) THEN regexp_extract(tail.ref, {_URL}, 2) END AS referrer_path,
+  count(*) AS requests, count(DISTINCT ip) AS clients
+FROM combined WHERE tail IS NOT NULL GROUP BY 1, 2, 3"""
+SQL["agent_families"] = _with(_LINES, _MATCHED, _COMBINED, _REC_DEDUP) + f"""SELECT source, family,
+  count(*) AS requests, count(DISTINCT ip) AS clients
+FROM (SELECT 'logs' AS source, {_family('tail.agent')} AS family, ip FROM combined
+      UNION ALL
+      SELECT 'feed', {_family('user_agent')}, lower(regexp_replace(ip, '^\\s+|\\s+$', '', 'g')) FROM recs)
+GROUP BY 1, 2"""
+SQL["session_funnel"] = _with(
+    _REQUESTS,
+    _SESSIONS,
+    """steps(step, path) AS (VALUES (1, '/products'), (2, '/cart'), (3, '/checkout'))""",
+    """hits AS (
+  SELECT t.ip, t.session_id, t."timestamp" AS ts, s.step
+  FROM tagged t JOIN steps s
+    ON t.endpoint = s.path OR starts_with(t.endpoint, s.path || '/') OR starts_with(t.endpoint, s.path || '?')
+  WHERE t."timestamp" IS NOT NULL
+)""",
+    "r1 AS (SELECT ip, session_id, min(ts) AS ts FROM hits WHERE step = 1 GROUP BY ip, session_id)",
+    """r2 AS (SELECT h.ip, h.session_id, min(h.ts) AS ts FROM hits h JOIN r1 USING (ip, session_id)
+  WHERE h.step = 2 AND h.ts >= r1.ts GROUP BY h.ip, h.session_id)""",
+    """r3 AS (SELECT h.ip, h.session_id, min(h.ts) AS ts FROM hits h JOIN r2 USING (ip, session_id)
+  WHERE h.step = 3 AND h.ts >= r2.ts GROUP BY h.ip, h.session_id)""",
+    """n AS (SELECT (SELECT count(*) FROM sessions) AS total, (SELECT count(*) FROM r1) AS n1,
+                (SELECT count(*) FROM r2) AS n2, (SELECT count(*) FROM r3) AS n3)""",
+) + """SELECT s.step, s.path AS step_path,
+  CASE s.step WHEN 1 THEN n1 WHEN 2 THEN n2 ELSE n3 END AS sessions,
+  CASE s.step WHEN 1 THEN n1 WHEN 2 THEN n2 ELSE n3 END / nullif(total, 0) AS share_of_sessions,
+  CASE s.step WHEN 1 THEN n1 / nullif(total, 0) WHEN 2 THEN n2 / nullif(n1, 0) ELSE n3 / nullif(n2, 0) END AS step_conversion
+FROM steps s, n"""

@@ -12,11 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.frames import with_one_row
 from ..functions.time import utc_date, utc_hour
-from ..operators.sessionize import event_transitions, session_summaries, sessionize
+from ..operators.sessionize import event_transitions, session_summaries, sessionize, tag_requests
+from ..workspace import materialized
 
 HOUR_S = 3600
 
+# The default purchase funnel: a product page, then the cart, then checkout.
+FUNNEL_STEPS = ("/products", "/cart", "/checkout")
+
 
 def duration_seconds(start: str = "session_start", end: str = "session_end"):
     """Seconds from start to end, microseconds kept."""
@@ -197,6 +202,84 @@ def active_sessions_hourly(summaries: DataFrame) -> DataFrame:
     )
 
 
+def under_path(endpoint: str, path: str):
+    """True when the endpoint is ``path`` itself or lies below it, with or without a query."""
+    e = F.col(endpoint)
+    return (e == path) | e.startswith(path.rstrip("/") + "/") | e.startswith(path + "?")
+
+
+def session_funnel(
+    keyed_requests: DataFrame,
+    steps: Sequence[str] = FUNNEL_STEPS,
+    timeout_minutes: int = 30,
+    dedupe_keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """How many sessions reach each step of an ordered list of endpoint paths.
+
+    A session reaches step ``k`` when it has a request under step 1's path, then one under
+    step 2's path at or after it, and so on up to step ``k`` (other requests may lie in
+    between). Requests without a time cannot be ordered and reach no step. Columns:
+    ``step`` (from 1), ``step_path``, ``sessions``, ``share_of_sessions`` (of all sessions)
+    and ``step_conversion`` (of the sessions that reached the previous step; for step 1,
+    of all sessions).
+
+    The earliest qualifying time is chained step by step: one ``groupBy`` per step over
+    the step hits, which are first reduced to distinct (client, session, step, time), so
+    a long session contributes at most one row per distinct time and never one list.
+    The hits -- a small share of all requests -- are written once to the shared
+    checkpoint folder, so the rounds do not each sessionize the input again.
+    """
+    if not steps:
+        raise ValueError("a funnel needs at least one step")
+    tagged = tag_requests(keyed_requests, timeout_minutes, dedupe_keys=dedupe_keys)
+    # Step 0 marks the session itself (one row per session after ``distinct``), so the
+    # total comes from the same pass as the hits.
+    matched = F.filter(
+        F.array(F.lit(0), *[F.when(under_path("endpoint", p), F.lit(i)) for i, p in enumerate(steps, 1)]),
+        lambda x: x.isNotNull(),
+    )
+    t = F.col("timestamp")
+    hits = materialized(
+        tagged.select("ip", "session_id", t, F.explode(matched).alias("_step"))
+        .where((F.col("_step") == 0) | t.isNotNull())
+        .select("ip", "session_id", F.when(F.col("_step") > 0, t).alias("_t"), "_step")
+        .distinct()
+    )
+    key = ["ip", "session_id"]
+    reached = hits.where(F.col("_step") == 1).groupBy(*key).agg(F.min("_t").alias("_t1"))
+    out = reached
+    for i in range(2, len(steps) + 1):
+        nxt = (
+            hits.where(F.col("_step") == i)
+            .join(reached, key)
+            .where(F.col("_t") >= F.col(f"_t{i - 1}"))
+            .groupBy(*key)
+            .agg(F.min("_t").alias(f"_t{i}"))
+        )
+        out = out.join(nxt, key, "left")
+        reached = nxt
+    counts = out.agg(*[F.count(f"_t{i}").alias(f"_n{i}") for i in range(1, len(steps) + 1)])
+    rows = F.explode(F.array(*[
+        F.struct(
+            F.lit(i).alias("step"),
+            F.lit(p).alias("step_path"),
+            F.col(f"_n{i}").alias("sessions"),
+            (F.col("_n1") if i == 1 else F.col(f"_n{i - 1}")).alias("_prev"),
+        )
+        for i, p in enumerate(steps, 1)
+    ]))
+    total = hits.where(F.col("_step") == 0).agg(F.count(F.lit(1)).alias("sessions"))
+    return with_one_row(counts, total).select(rows.alias("r"), "sessions").select(
+        F.col("r.step").alias("step"),
+        F.col("r.step_path").alias("step_path"),
+        F.col("r.sessions").alias("sessions"),
+        F.try_divide(F.col("r.sessions"), F.col("sessions")).alias("share_of_sessions"),
+        F.try_divide(
+            F.col("r.sessions"), F.when(F.col("r.step") == 1, F.col("sessions")).otherwise(F.col("r._prev"))
+        ).alias("step_conversion"),
+    )
+
+
 __all__ = [
     "active_sessions_hourly",
     "approx_session_duration_quantiles",
@@ -210,6 +293,7 @@ __all__ = [
     "session_bounds",
     "session_event_count",
     "session_events",
+    "session_funnel",
     "session_keys",
     "session_length_histogram",
     "session_preview",

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -42,3 +42,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to the shared checkpoint folder and read back.
+
+    For intermediates that a plan reads several times: each reader starts from the
+    written copy instead of recomputing its lineage, and the copy survives the loss of
+    the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
