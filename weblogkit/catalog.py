@@ -167,6 +167,14 @@ def client_status_profile(spark: SparkSession, d: str) -> DataFrame:
     return T.client_status_profile(_requests(spark, d))
 
 
+def endpoint_bandwidth(spark: SparkSession, d: str) -> DataFrame:
+    return T.endpoint_bandwidth(_requests(spark, d))
+
+
+def client_peak_rate(spark: SparkSession, d: str) -> DataFrame:
+    return T.client_peak_rate(_requests(spark, d))
+
+
 def top_clients(spark: SparkSession, d: str) -> DataFrame:
     return T.top_clients(_requests(spark, d), 20)
 

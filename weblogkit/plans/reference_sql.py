@@ -136,6 +136,17 @@ SQL["client_status_profile"] = _with(_REQUESTS) + """SELECT ip, count(*) AS requ
   count_if(status BETWEEN 200 AND 299) AS s2xx, count_if(status BETWEEN 300 AND 399) AS s3xx,
   count_if(status BETWEEN 400 AND 499) AS s4xx, count_if(status BETWEEN 500 AND 599) AS s5xx,
   count_if(NOT status BETWEEN 200 AND 599) AS other FROM requests GROUP BY ip"""
+SQL["endpoint_bandwidth"] = _with(_REQUESTS) + """SELECT endpoint, count(*) AS requests, count(bytes) AS sized_requests,
+  sum(bytes) AS total_bytes, avg(bytes) AS mean_bytes, max(bytes) AS max_bytes,
+  sum(bytes) / (SELECT sum(bytes) FROM requests) AS bytes_share
+FROM requests GROUP BY endpoint"""
+SQL["client_peak_rate"] = _with(_REQUESTS) + """SELECT ip, total AS requests, minutes AS active_minutes, minute AS peak_minute,
+  n AS peak_requests, total / minutes AS mean_per_active_minute
+FROM (SELECT ip, minute, n, sum(n) OVER (PARTITION BY ip) AS total, count(*) OVER (PARTITION BY ip) AS minutes,
+             row_number() OVER (PARTITION BY ip ORDER BY n DESC, minute) AS pick
+      FROM (SELECT ip, date_trunc('minute', "timestamp") AS minute, count(*) AS n
+            FROM requests WHERE "timestamp" IS NOT NULL GROUP BY 1, 2))
+WHERE pick = 1"""
 SQL["top_clients"] = _with(_REQUESTS) + """SELECT ip, requests, rank FROM (
   SELECT ip, count(*) AS requests, CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
   FROM requests GROUP BY ip) WHERE rank <= 20"""

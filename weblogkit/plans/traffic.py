@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.frames import with_one_row
-from ..functions.time import iso_week_monday, utc_date, utc_hour
+from ..functions.time import iso_week_monday, utc_date, utc_hour, utc_minute
 from ..operators.sessionize import event_struct, session_summaries, tag_requests
 
 # Inactivity timeouts, in minutes, compared by the timeout sweep.
@@ -85,6 +85,48 @@ def client_status_profile(requests: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_bandwidth(requests: DataFrame) -> DataFrame:
+    """Per endpoint: requests, requests with a known size, total, mean and largest bytes, share of all bytes.
+
+    A size too large for a long is NULL and counts as unknown. The grand total is summed
+    from the per-endpoint rows (the same exchange, reused) and attached as a one-row
+    broadcast; the share is NULL when no size is known at all.
+    """
+    per = requests.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("bytes").alias("sized_requests"),
+        F.sum("bytes").alias("total_bytes"),
+        F.avg("bytes").alias("mean_bytes"),
+        F.max("bytes").alias("max_bytes"),
+    )
+    total = per.agg(F.sum("total_bytes").alias("_all"))
+    return with_one_row(per, total).select(
+        "endpoint", "requests", "sized_requests", "total_bytes", "mean_bytes", "max_bytes",
+        F.try_divide(F.col("total_bytes").cast("double"), F.col("_all").cast("double")).alias("bytes_share"),
+    )
+
+
+def client_peak_rate(requests: DataFrame) -> DataFrame:
+    """Per client: timed requests, active UTC minutes, the busiest minute, its requests, mean per active minute.
+
+    The busiest minute is the earliest of those with the most requests, the figure a
+    per-minute rate limit is set against. Requests are counted per (client, minute) with a
+    map-side partial aggregate, so a hot client reaches the per-client step as at most one
+    row per active minute, and that step is partially aggregated again before its shuffle.
+    """
+    per_minute = (
+        requests.where(F.col("timestamp").isNotNull())
+        .groupBy("ip", utc_minute("timestamp").alias("minute"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_minute.groupBy("ip").agg(
+        F.sum("n").alias("requests"),
+        F.count(F.lit(1)).alias("active_minutes"),
+        F.min_by("minute", F.struct(F.negative("n"), F.col("minute"))).alias("peak_minute"),
+        F.max("n").alias("peak_requests"),
+    ).withColumn("mean_per_active_minute", F.col("requests") / F.col("active_minutes"))
+
+
 def top_by_count(counts: DataFrame, count_col: str, k: int) -> DataFrame:
     """Rows whose competition rank on ``count_col`` (1 + rows with more) is at most ``k``.
 
