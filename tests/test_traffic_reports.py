@@ -1,13 +1,16 @@
-"""Bandwidth per endpoint and per-client peak request rate, on hand-built log lines.
+"""Bandwidth per endpoint, per-client peak request rate and rolling active clients, on hand-built log lines.
 
 Addresses, paths and sizes below are made up for the test.
 """
 
 import datetime
+import random
+
+import pytest
 
 from helpers import lines_df
 from weblogkit.operators.parse import parse_lines
-from weblogkit.plans.traffic import client_peak_rate, endpoint_bandwidth
+from weblogkit.plans.traffic import client_peak_rate, endpoint_bandwidth, rolling_active_clients
 
 
 def _line(ip, hms, path, size, day="05/Mar/2024", zone="+0000"):
@@ -74,3 +77,41 @@ def test_peak_rate_of_a_hot_client_spread_over_many_minutes(spark):
     hot = got["10.9.9.9"]
     assert (hot.requests, hot.active_minutes, hot.peak_minute, hot.peak_requests) == (361, 60, _at(11, 30), 7)
     assert got["10.0.0.1"].requests == 1
+
+
+def _brute_rolling(active, widths):
+    days = sorted({d for ds in active.values() for d in ds})
+    out = {}
+    for day in days:
+        counts = [sum(1 for ds in active.values() if any(0 <= (day - a).days < w for a in ds)) for w in widths]
+        out[day] = (*counts, counts[0] / counts[-1])
+    return out
+
+
+def test_rolling_active_clients_against_brute_force(spark):
+    rng = random.Random(11)
+    start = datetime.date(2023, 12, 20)
+    active = {}
+    # gaps of exactly 1, 7 and 28 days join one island; 2, 8 and 29 days split it
+    active["10.0.0.1"] = [start + datetime.timedelta(days=k) for k in (0, 1, 3, 10, 17, 25, 54, 82, 111)]
+    active["10.0.0.2"] = [start + datetime.timedelta(days=k) for k in (5, 33, 62)]
+    for i in range(3, 40):
+        active[f"10.0.1.{i}"] = sorted({start + datetime.timedelta(days=rng.randrange(0, 120)) for _ in range(rng.randint(1, 6))})
+    texts = []
+    for ip, days in active.items():
+        for d in days:
+            stamp = d.strftime("%d/%b/%Y")
+            texts += [_line(ip, "00:00:00", "/a", 1, day=stamp), _line(ip, "23:59:59", "/b", 1, day=stamp)]
+    texts.append(_line("10.0.0.9", "10:00:00", "/a", 1, day="31/Feb/2024"))  # no time: not counted
+    got = rolling_active_clients(parse_lines(lines_df(spark, texts))).collect()
+    assert [c for c in got[0].asDict()] == ["day", "active_1d", "active_7d", "active_28d", "stickiness"]
+    want = _brute_rolling(active, (1, 7, 28))
+    assert {r.day: (r.active_1d, r.active_7d, r.active_28d, round(r.stickiness, 9)) for r in got} == {
+        d: (*v[:3], round(v[3], 9)) for d, v in want.items()
+    }
+
+
+def test_rolling_windows_must_be_positive(spark):
+    requests = parse_lines(lines_df(spark, [_line("10.0.0.1", "10:00:00", "/a", 1)]))
+    with pytest.raises(ValueError):
+        rolling_active_clients(requests, widths=(0, 7))

@@ -187,6 +187,10 @@ def new_vs_returning_daily(spark: SparkSession, d: str) -> DataFrame:
     return T.new_vs_returning_daily(_requests(spark, d))
 
 
+def rolling_active_clients(spark: SparkSession, d: str) -> DataFrame:
+    return T.rolling_active_clients(_requests(spark, d))
+
+
 def weekly_retention(spark: SparkSession, d: str) -> DataFrame:
     return T.weekly_retention(_requests(spark, d))
 

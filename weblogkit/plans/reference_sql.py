@@ -160,6 +160,15 @@ FROM (SELECT DISTINCT ip, CAST("timestamp" AS DATE) AS day,
              min(CAST("timestamp" AS DATE)) OVER (PARTITION BY ip) AS first_day
       FROM requests WHERE "timestamp" IS NOT NULL)
 GROUP BY day"""
+SQL["rolling_active_clients"] = _with(_REQUESTS) + """SELECT d.day,
+  count(DISTINCT c.ip) FILTER (WHERE c.day = d.day) AS active_1d,
+  count(DISTINCT c.ip) FILTER (WHERE c.day > d.day - 7) AS active_7d,
+  count(DISTINCT c.ip) AS active_28d,
+  count(DISTINCT c.ip) FILTER (WHERE c.day = d.day) / count(DISTINCT c.ip) AS stickiness
+FROM (SELECT DISTINCT CAST("timestamp" AS DATE) AS day FROM requests WHERE "timestamp" IS NOT NULL) d
+JOIN (SELECT DISTINCT ip, CAST("timestamp" AS DATE) AS day FROM requests WHERE "timestamp" IS NOT NULL) c
+  ON c.day BETWEEN d.day - 27 AND d.day
+GROUP BY d.day"""
 SQL["weekly_retention"] = _with(_REQUESTS) + """SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS week_offset,
   count(*) AS clients
 FROM (SELECT DISTINCT ip, CAST(date_trunc('week', "timestamp") AS DATE) AS week,

@@ -19,6 +19,9 @@ from ..operators.sessionize import event_struct, session_summaries, tag_requests
 # Inactivity timeouts, in minutes, compared by the timeout sweep.
 SWEEP_TIMEOUTS = (0, 1, 5, 10, 15, 30, 60, 120, 240)
 
+# Trailing windows, in days, of the rolling active-client counts (daily, weekly, monthly).
+ROLLING_WINDOWS = (1, 7, 28)
+
 # Longest pause, in minutes, the gap histogram reports separately; longer ones share this bucket.
 GAP_HISTOGRAM_CAP = 240
 
@@ -181,6 +184,61 @@ def new_vs_returning_daily(requests: DataFrame) -> DataFrame:
     )
 
 
+def rolling_active_clients(requests: DataFrame, widths: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
+    """Per UTC day with requests: distinct clients active in the trailing 1, 7 and 28 days, and stickiness.
+
+    Columns ``day``, ``active_<w>d`` for each width ``w`` (the window ends on ``day`` and
+    includes it) and ``stickiness`` = clients of the narrowest / of the widest window.
+
+    Plan. A client active on day ``a`` counts for days ``a .. a + w - 1``. Per client these
+    ranges are merged into islands by one window over its distinct active days (at most one
+    row per day of its history, however busy it is), and each island becomes a +1 on its
+    first day and a -1 on the day after it ends. A running sum of the per-day totals along
+    the calendar gives every day's active clients. The shuffled volume grows with the
+    clients' islands rather than ``w`` times their active days, and the ordered step holds
+    one row per calendar day and width.
+    """
+    widths = sorted({int(w) for w in widths})
+    if not widths or widths[0] < 1:
+        raise ValueError(f"window widths must be positive, got {widths!r}")
+    days = _client_days(requests, utc_date("timestamp")).withColumnRenamed("period", "day")
+    by_client = Window.partitionBy("ip").orderBy("day")
+    gap = F.col("_gap")
+    so_far = by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = days.withColumn("_gap", F.datediff("day", F.lag("day").over(by_client))).select("ip", "day", F.array(*[
+        F.struct(F.lit(w).alias("w"), F.sum(F.when(gap.isNull() | (gap > w), 1).otherwise(0)).over(so_far).alias("island"))
+        for w in widths
+    ]).alias("_islands"))
+    islands = (
+        tagged.select("ip", "day", F.explode("_islands").alias("_i"))
+        .groupBy("ip", F.col("_i.w").alias("_w"), F.col("_i.island").alias("_island"))
+        .agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    )
+    events = islands.select("_w", F.explode(F.array(
+        F.struct(F.col("_first").alias("day"), F.lit(1).alias("delta"), F.lit(False).alias("seen")),
+        F.struct(F.date_add("_last", F.col("_w")).alias("day"), F.lit(-1).alias("delta"), F.lit(False).alias("seen")),
+    )).alias("_e"))
+    seen = days.select("day").distinct().select(F.explode(F.array(*[
+        F.struct(F.lit(w).alias("w"), F.col("day"), F.lit(0).alias("delta"), F.lit(True).alias("seen")) for w in widths
+    ])).alias("_e"))
+    per_day = (
+        events.select("_w", "_e.day", "_e.delta", "_e.seen")
+        .unionByName(seen.select(F.col("_e.w").alias("_w"), "_e.day", "_e.delta", "_e.seen"))
+        .groupBy("_w", "day")
+        .agg(F.sum("delta").alias("_delta"), F.max("seen").alias("_seen"))
+    )
+    running = F.sum("_delta").over(
+        Window.partitionBy("_w").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    active = (
+        per_day.withColumn("_active", running)
+        .where("_seen")
+        .groupBy("day")
+        .agg(*[F.max(F.when(F.col("_w") == w, F.col("_active"))).cast("long").alias(f"active_{w}d") for w in widths])
+    )
+    return active.withColumn("stickiness", F.col(f"active_{widths[0]}d") / F.col(f"active_{widths[-1]}d"))
+
+
 def weekly_retention(requests: DataFrame) -> DataFrame:
     """Clients per (cohort week, weeks since): cohort = the ISO week of a client's first request."""
     weeks = _client_days(requests, iso_week_monday("timestamp"))
