@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows
 from weblogkit import tables
@@ -44,7 +45,8 @@ def test_text_summary_format(spark, scratch_dir):
     got = {r.session_id: (r.ip, r.session_start, r.session_end) for r in read_sessions(spark, out, "text").collect()}
     assert got[1] == ("1.2.3.4", "2024-03-05 10:00:00.1", "2024-03-05 10:00:00.1")
     assert got[2] == ('h,"x"', None, None)
-    parts = [os.path.join(out + "_text", f) for f in sorted(os.listdir(out + "_text")) if f.startswith("part-")]
+    version = writers.written_version(spark, out, "text")
+    parts = [os.path.join(version, f) for f in sorted(os.listdir(version)) if f.startswith("part-")]
     texts = [open(p).read() for p in parts]
     assert all(t.startswith("ip,session_id,session_start,session_end,events_count") for t in texts)
     assert '"h,""x""",2,null,null,1' in "".join(texts)
@@ -60,7 +62,8 @@ def test_fallback_skips_a_failing_format(spark, scratch_dir, monkeypatch):
 
     monkeypatch.setattr(writers, "write_sessions", failing_parquet)
     r = write_with_fallback(odd_sessions(spark), os.path.join(scratch_dir, "out")).collect()[0]
-    assert (r.format, r.sessions) == ("json", 3) and r.path.endswith("out_json")
+    assert (r.format, r.sessions) == ("json", 3) and os.path.dirname(r.path).endswith("out_json")
+    assert r.path == writers.written_version(spark, os.path.join(scratch_dir, "out"), "json")
 
 
 def test_fallback_fails_when_every_format_fails(spark, scratch_dir, monkeypatch):
@@ -80,6 +83,21 @@ def test_overwrite_leaves_only_new_rows(spark, scratch_dir):
     assert rows(read_sessions(spark, out)) == rows(new)
 
 
+def test_a_write_never_deletes_and_a_stopped_write_stays_invisible(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    first = write_sessions(odd_sessions(spark), out)
+    before = sorted(os.listdir(first))
+    stopped = odd_sessions(spark).withColumn(
+        "events_count", F.when(F.col("session_id") == 2, F.raise_error(F.lit("stopped on purpose"))).otherwise(F.col("events_count"))
+    )
+    with pytest.raises(Exception):
+        write_sessions(stopped, out)
+    assert rows(read_sessions(spark, out)) == rows(odd_sessions(spark))
+    second = write_sessions(odd_sessions(spark).where("session_id = 1"), out)
+    assert second != first and sorted(os.listdir(first)) == before
+    assert rows(read_sessions(spark, out)) == rows(odd_sessions(spark).where("session_id = 1"))
+
+
 def test_job_stops_on_bad_input_and_keeps_earlier_output(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     write_sessions(odd_sessions(spark), out)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.parse import parse_lines
 from ..operators.sessionize import session_preview, sessionize
-from ..sinks.writers import read_sessions, write_sessions
+from ..sinks.writers import read_version, write_sessions
 from ..sources.landing import LINE_KEY, landed_lines, read_log_folder
 from .lines import input_status, status_of_lines
 
@@ -59,10 +59,10 @@ def _run(check_frame: DataFrame, lines: DataFrame, output_path: str, timeout_min
         return RunReport(check.status, check.lines, check.parsed)
     sessions = sessionize(parse_lines(lines), timeout_minutes, dedupe_keys=dedupe_keys)
     seen = Observation("sessions")
-    write_sessions(sessions.observe(seen, F.count(F.lit(1)).alias("sessions")), output_path, "parquet")
-    written = read_sessions(lines.sparkSession, output_path, "parquet")
+    version = write_sessions(sessions.observe(seen, F.count(F.lit(1)).alias("sessions")), output_path, "parquet")
+    written = read_version(lines.sparkSession, version, "parquet")
     preview = session_preview(written, preview_rows).collect()
-    return RunReport("ok", check.lines, check.parsed, int(seen.get["sessions"]), output_path, preview)
+    return RunReport("ok", check.lines, check.parsed, int(seen.get["sessions"]), version, preview)
 
 
 def analyze_landed_lines(

@@ -76,8 +76,8 @@ def rejected_lines(access_lines: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(access_lines: DataFrame, path: str) -> DataFrame:
-    """Write the rejected lines as Parquet at ``path`` (replacing it) and return the table."""
-    rejected_lines(access_lines).write.mode("overwrite").parquet(path)
+    """Write the rejected lines as Parquet at ``path``, a folder that must not exist yet, and return the table."""
+    rejected_lines(access_lines).write.parquet(path)
     return access_lines.sparkSession.read.parquet(path)
 
 

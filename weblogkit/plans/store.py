@@ -115,9 +115,9 @@ def write_store(sessions: DataFrame, root: str, extra: dict[str, DataFrame] | No
     """Write a new version (sessions and any ``extra`` tables), then commit it; returns its folder."""
     spark = sessions.sparkSession
     version = versioned.new_version(spark, root)
-    sessions.write.mode("overwrite").parquet(f"{version}/sessions")
+    sessions.write.parquet(f"{version}/sessions")
     for name, df in (extra or {}).items():
-        df.write.mode("overwrite").parquet(f"{version}/{name}")
+        df.write.parquet(f"{version}/{name}")
     versioned.commit(spark, version)
     return version
 

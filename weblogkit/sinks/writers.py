@@ -11,9 +11,13 @@ csv         ``<out>_csv``    header row; ``events`` carried as JSON text in ``ev
 text        ``<out>_text``   header row; no events; UTC times as ``yyyy-MM-dd HH:mm:ss.S``
 ==========  ===============  ==============================================================
 
-Every writer replaces earlier output at its path (Spark's overwrite mode) and then
-confirms, by reading the path back, that data files exist. Times keep microseconds in
-every format that carries full instants.
+Each format's path holds numbered, committed versions (``weblogkit.sinks.versioned``).
+A write goes to a fresh version folder, is confirmed by reading it back (data files must
+exist) and is then committed; ``read_sessions`` reads the newest committed version. So a
+new write replaces what readers see, a write that stops halfway is never visible, and
+nothing already at the path is ever deleted: older versions stay until the storage's
+retention removes them. Times keep microseconds in every format that carries full
+instants.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import EVENT, SESSION_SUMMARY, SESSIONS
+from . import versioned
 
 FORMATS = ("parquet", "json", "csv", "text")
 SUFFIX = {"parquet": "", "json": "_json", "csv": "_csv", "text": "_text"}
@@ -55,9 +60,22 @@ def _confirm(reader: DataFrame, path: str) -> DataFrame:
     return reader
 
 
+def written_version(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
+    """Folder of the newest committed write of ``fmt`` under the base output path ``path``."""
+    root = output_path(path, fmt)
+    version = versioned.latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed {fmt} output under {root}")
+    return version
+
+
 def read_sessions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read sessions written by ``write_sessions`` (at the format's own path)."""
-    p = output_path(path, fmt)
+    """Read the sessions of the newest committed ``write_sessions`` in ``fmt`` at ``path``."""
+    return read_version(spark, written_version(spark, path, fmt), fmt)
+
+
+def read_version(spark: SparkSession, p: str, fmt: str = "parquet") -> DataFrame:
+    """Read sessions from one written version folder ``p``."""
     if fmt == "parquet":
         return _confirm(spark.read.schema(SESSIONS).parquet(p), p)
     if fmt == "json":
@@ -88,24 +106,26 @@ def parse_events_json(c: str = "events_json"):
 
 
 def write_sessions(sessions: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write sessions in one format at its path, replacing earlier output; returns the path."""
-    p = output_path(path, fmt)
+    """Write sessions in one format as a new committed version at its path; returns the version folder."""
+    if fmt not in SUFFIX:
+        raise ValueError(f"unknown format {fmt!r}")
+    spark = sessions.sparkSession
+    p = versioned.new_version(spark, output_path(path, fmt))
     if fmt == "parquet":
-        sessions.write.mode("overwrite").option("compression", "snappy").parquet(p)
+        sessions.write.option("compression", "snappy").parquet(p)
     elif fmt == "json":
-        sessions.write.mode("overwrite").option("timestampFormat", INSTANT_FORMAT).json(p)
+        sessions.write.option("timestampFormat", INSTANT_FORMAT).json(p)
     elif fmt == "csv":
         flat = sessions.select(*[f.name for f in SESSION_SUMMARY.fields], events_json().alias("events_json"))
-        flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(p)
-    elif fmt == "text":
+        flat.write.options(**_CSV_OPTIONS).csv(p)
+    else:
         flat = sessions.select(
             "ip", "session_id", _utc_text("session_start").alias("session_start"),
             _utc_text("session_end").alias("session_end"), "events_count",
         )
-        flat.write.mode("overwrite").options(header="true", quote='"', escape='"', nullValue="null").csv(p)
-    else:
-        raise ValueError(f"unknown format {fmt!r}")
-    read_sessions(sessions.sparkSession, path, fmt)
+        flat.write.options(header="true", quote='"', escape='"', nullValue="null").csv(p)
+    read_version(spark, p, fmt)
+    versioned.commit(spark, p)
     return p
 
 
@@ -114,8 +134,8 @@ def write_with_fallback(sessions: DataFrame, path: str, formats: tuple[str, ...]
 
     Formats are tried in order and the first complete write wins; no later one runs. If
     every format fails, the last error is raised: success is never reported without a
-    complete write. Callers must read from the returned path, since another format's
-    path may hold older output.
+    complete write. ``path`` is the committed version folder that was written; another
+    format's path may hold older output.
     """
     spark = sessions.sparkSession
     error: Exception | None = None
@@ -125,6 +145,6 @@ def write_with_fallback(sessions: DataFrame, path: str, formats: tuple[str, ...]
         except Exception as exc:  # any failure of this format moves on to the next one
             error = exc
             continue
-        count = read_sessions(spark, path, fmt).agg(F.count(F.lit(1)).alias("sessions"))
+        count = read_version(spark, written, fmt).agg(F.count(F.lit(1)).alias("sessions"))
         return count.select(F.lit(fmt).alias("format"), F.lit(written).alias("path"), "sessions")
     raise RuntimeError(f"every format failed for {path}") from error
