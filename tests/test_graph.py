@@ -72,3 +72,29 @@ def test_click_graph_jobs_on_tables(spark, data_root):
     assert max(abs(got[k] - v) / v for k, v in exact.items()) <= 1e-6
     comp = {r.endpoint: r.component for r in catalog.endpoint_components(spark, d).collect()}
     assert comp == components(nodes, trans)
+
+
+def _component_case(spark, names, edges):
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    edf = spark.createDataFrame([(a, b, 1) for a, b in edges], "src string, dst string, w bigint")
+    got = {r.node: r.component for r in connected_components(nodes, edf).collect()}
+    assert got == components(names, [(a, b, 1) for a, b in edges])
+
+
+def test_components_of_a_long_scrambled_chain_a_hub_and_random_graphs(spark):
+    import random
+
+    rng = random.Random(5)
+    # a 120-node path whose labels are shuffled, so the smallest node sits mid-chain
+    chain = [f"/p{i:03d}" for i in range(120)]
+    rng.shuffle(chain)
+    edges = list(zip(chain, chain[1:]))
+    # a hub linked both ways to many pages, and a separate small cycle
+    edges += [("/hub", f"/h{i:02d}") for i in range(30)] + [(f"/h{i:02d}", "/hub") for i in range(0, 30, 3)]
+    edges += [("/c3", "/c1"), ("/c1", "/c2"), ("/c2", "/c3")]
+    # random sparse graph with several components and repeated edges
+    pool = [f"/r{i:02d}" for i in range(40)]
+    edges += [(rng.choice(pool), rng.choice(pool)) for _ in range(35)]
+    edges = [(a, b) for a, b in edges if a != b]
+    names = sorted({n for e in edges for n in e} | {"/alone"})
+    _component_case(spark, names, edges)

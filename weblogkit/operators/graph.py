@@ -2,8 +2,8 @@
 
 Nodes are endpoints; a directed edge a -> b carries the number of times a session moved
 from a to b (a != b). Each iteration is one join of the edge table with the current
-node values and one grouped aggregate, so the work per step is proportional to the
-edges and is spread by endpoint across the cluster. Iterations are persisted and the
+node values (or with per-node minima) and one grouped aggregate, so the work per step is
+proportional to the edges and is spread by endpoint across the cluster. Iterations are persisted and the
 lineage is cut with ``checkpoint()`` every few steps (in the cluster's checkpoint
 folder), so a lost executor recomputes at most a few steps.
 """
@@ -110,31 +110,67 @@ def pagerank(
     return rank.select("node", "rank")
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """``u, v`` for every undirected edge ``{a, b}`` of ``pairs (a, b)``, in both directions."""
+    return pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest of the node and its neighbours."""
+    both = _both_ways(pairs)
+    low = both.groupBy("u").agg(F.min("v").alias("_m"))
+    return (
+        both.where(F.col("v") > F.col("u"))
+        .join(low, "u")
+        .select(F.least("u", "_m").alias("a"), F.col("v").alias("b"))
+        .distinct()
+    )
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smaller = _both_ways(pairs).where(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("_m"))
+    moved = smaller.join(low, "u").where(F.col("v") != F.col("_m")).select(F.col("_m").alias("a"), F.col("v").alias("b"))
+    return moved.unionByName(low.select(F.col("_m").alias("a"), F.col("u").alias("b"))).distinct()
+
+
+def _stars_only(pairs: DataFrame) -> bool:
+    """True when every edge joins a leaf to its component's centre: no node has two smaller
+    neighbours, or a smaller and a larger one."""
+    sides = _both_ways(pairs).groupBy("u").agg(
+        F.count_if(F.col("v") < F.col("u")).alias("_lo"), F.count_if(F.col("v") > F.col("u")).alias("_hi")
+    )
+    return sides.where((F.col("_lo") > 1) | ((F.col("_lo") > 0) & (F.col("_hi") > 0))).limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """``node, component``: the smallest node (by code point) reachable over undirected edges.
 
-    Min-label propagation: every node repeatedly takes the smallest label among itself and
-    its neighbours until no label changes (as many steps as the longest shortest path).
-    Each step is checkpointed, since it reads the previous labels twice.
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014). Both steps keep every component connected while pulling
+    its nodes towards its smallest node, until each component is a star around that node.
+    The number of rounds grows with the logarithm of the component size, not with its
+    diameter as it does for label propagation, so long click chains do not mean long jobs.
+    Each step is a grouped minimum over the edges and one join of the edges with it, so a
+    hub endpoint is combined map-side; every step's edges are checkpointed, since the next
+    step reads them twice and a lost executor must not replay the whole loop.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    pairs = edges.select("src", "dst")
-    undirected = (
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint(eager=True)
+    pairs = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .distinct()
+        .checkpoint(eager=True)
     )
-    label = nodes.select("node", F.col("node").alias("component")).checkpoint(eager=True)
     for _ in range(max_iterations):
-        best = (
-            undirected.join(label.select(F.col("node").alias("dst"), "component"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("component").alias("_m"))
-        )
-        new = label.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("_m", F.col("component"))).alias("component"),
-            (F.col("_m") < F.col("component")).alias("_moved"),
-        ).checkpoint(eager=True)
-        label = new.drop("_moved")
-        if new.where("_moved").limit(1).count() == 0:
+        pairs = _small_star(_large_star(pairs).checkpoint(eager=True)).checkpoint(eager=True)
+        if _stars_only(pairs):
             break
-    return label.select("node", "component")
+    else:
+        raise RuntimeError(f"components did not settle within {max_iterations} rounds")
+    leaves = pairs.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    return nodes.join(leaves, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
