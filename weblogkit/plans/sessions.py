@@ -47,19 +47,14 @@ def session_events(sessions: DataFrame) -> DataFrame:
 def session_preview(keyed_requests: DataFrame, n: int = 5, timeout_minutes: int = 30, dedupe_keys: Sequence[str] | None = None) -> DataFrame:
     """The ``n`` sessions with the smallest (ip, session_id), with their event lists.
 
-    The keys come from the cheap summary path (a top-n, not a sort of all sessions); event
-    lists are then built only for the at most ``n`` clients involved.
+    Every client's sessions are numbered 1, 2, ..., so the first ``n`` sessions belong to
+    at most the ``n`` smallest addresses. Those are a top-``n`` over the distinct addresses
+    (combined map-side, no sessionizing), and only their requests are sessionized; the
+    semi-join broadcasts at most ``n`` addresses.
     """
-    keys = (
-        session_summaries(keyed_requests, timeout_minutes, dedupe_keys=dedupe_keys)
-        .orderBy("ip", "session_id")
-        .limit(n)
-        .select("ip", "session_id")
-    )
-    clients = keys.select("ip").distinct()
+    clients = keyed_requests.select("ip").distinct().orderBy("ip").limit(n)
     few = keyed_requests.join(F.broadcast(clients), "ip", "left_semi")
-    sessions = sessionize(few, timeout_minutes, dedupe_keys=dedupe_keys)
-    return sessions.join(F.broadcast(keys), ["ip", "session_id"], "left_semi").orderBy("ip", "session_id")
+    return sessionize(few, timeout_minutes, dedupe_keys=dedupe_keys).orderBy("ip", "session_id").limit(n)
 
 
 def session_length_histogram(summaries: DataFrame) -> DataFrame:
