@@ -1,4 +1,4 @@
-"""Bandwidth per endpoint, per-client peak request rate and rolling active clients, on hand-built log lines.
+"""Bandwidth per endpoint, per-client peak request rate, rolling active clients and error spikes, on hand-built log lines.
 
 Addresses, paths and sizes below are made up for the test.
 """
@@ -10,11 +10,11 @@ import pytest
 
 from helpers import lines_df
 from weblogkit.operators.parse import parse_lines
-from weblogkit.plans.traffic import client_peak_rate, endpoint_bandwidth, rolling_active_clients
+from weblogkit.plans.traffic import client_peak_rate, endpoint_bandwidth, error_spikes_hourly, rolling_active_clients
 
 
-def _line(ip, hms, path, size, day="05/Mar/2024", zone="+0000"):
-    return f'{ip} - - [{day}:{hms} {zone}] "GET {path} HTTP/1.1" 200 {size}'
+def _line(ip, hms, path, size, day="05/Mar/2024", zone="+0000", status=200):
+    return f'{ip} - - [{day}:{hms} {zone}] "GET {path} HTTP/1.1" {status} {size}'
 
 
 def _at(h, m):
@@ -115,3 +115,31 @@ def test_rolling_windows_must_be_positive(spark):
     requests = parse_lines(lines_df(spark, [_line("10.0.0.1", "10:00:00", "/a", 1)]))
     with pytest.raises(ValueError):
         rolling_active_clients(requests, widths=(0, 7))
+
+
+def test_error_spikes_against_the_trailing_day(spark):
+    def hour(day, h, ok, errors):
+        stamp = f"{day:02d}/Mar/2024"
+        return ([_line("10.0.0.1", f"{h:02d}:10:00", "/a", 1, day=stamp) for _ in range(ok)]
+                + [_line("10.0.0.2", f"{h:02d}:20:00", "/a", 1, day=stamp, status=503) for _ in range(errors)])
+
+    texts = hour(4, 10, 99, 1)  # baseline: 1 error in 100 requests
+    texts += hour(5, 10, 90, 10)  # exactly 24 hours later: the 4th's hour is still in its baseline
+    texts += hour(5, 11, 6, 4)  # high rate but fewer than 5 errors
+    texts += hour(5, 12, 0, 5)  # every request an error
+    texts += hour(9, 0, 10, 10)  # after a gap of more than a day: no baseline
+    texts.append(_line("10.0.0.3", "10:00:00", "/a", 1, day="31/Feb/2024", status=500))  # no time: left out
+    got = {(r.hour.day, r.hour.hour): r for r in error_spikes_hourly(parse_lines(lines_df(spark, texts))).collect()}
+    assert sorted(got) == [(4, 10), (5, 10), (5, 11), (5, 12), (9, 0)]
+    first, day, few, all_errors, gap = (got[k] for k in sorted(got))
+    assert (first.requests, first.errors, first.baseline_rate, first.spike) == (100, 1, None, None)
+    assert (day.errors, day.error_rate, day.baseline_rate, day.spike) == (10, 0.1, 0.01, True)
+    # the 4th's hour is 25 hours back here; the rate is above three times the baseline, the count too low
+    assert (few.error_rate, few.baseline_rate, few.spike) == (0.4, 0.1, False)
+    assert abs(all_errors.baseline_rate - 14 / 110) < 1e-12 and all_errors.spike is True
+    assert (gap.baseline_rate, gap.spike) == (None, None)
+
+
+def test_error_spike_baseline_must_be_positive(spark):
+    with pytest.raises(ValueError):
+        error_spikes_hourly(parse_lines(lines_df(spark, [_line("10.0.0.1", "10:00:00", "/a", 1)])), baseline_hours=0)

@@ -163,6 +163,10 @@ def error_rate_by_endpoint(spark: SparkSession, d: str) -> DataFrame:
     return T.error_rate_by_endpoint(_requests(spark, d))
 
 
+def error_spikes_hourly(spark: SparkSession, d: str) -> DataFrame:
+    return T.error_spikes_hourly(_requests(spark, d))
+
+
 def client_status_profile(spark: SparkSession, d: str) -> DataFrame:
     return T.client_status_profile(_requests(spark, d))
 

@@ -132,6 +132,19 @@ SQL["status_daily"] = _with(_REQUESTS) + """SELECT CAST("timestamp" AS DATE) AS
 SQL["error_rate_by_endpoint"] = _with(_REQUESTS) + """SELECT endpoint, count(*) AS requests,
   count_if(status BETWEEN 500 AND 599) AS errors,
   count_if(status BETWEEN 500 AND 599) / count(*) AS error_rate FROM requests GROUP BY endpoint"""
+SQL["error_spikes_hourly"] = _with(_REQUESTS) + """SELECT h.hour, h.requests, h.errors, h.errors / h.requests AS error_rate,
+  b.errors / b.requests AS baseline_rate,
+  CASE WHEN b.requests IS NULL THEN NULL ELSE h.errors >= 5 AND h.errors / h.requests > 3.0 * (b.errors / b.requests) END AS spike
+FROM (SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS requests,
+             count_if(status BETWEEN 500 AND 599) AS errors
+      FROM requests WHERE "timestamp" IS NOT NULL GROUP BY 1) h
+LEFT JOIN LATERAL (
+  SELECT sum(requests) AS requests, sum(errors) AS errors
+  FROM (SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS requests,
+               count_if(status BETWEEN 500 AND 599) AS errors
+        FROM requests WHERE "timestamp" IS NOT NULL GROUP BY 1) p
+  WHERE p.hour >= h.hour - INTERVAL 24 HOUR AND p.hour < h.hour
+) b ON true"""
 SQL["client_status_profile"] = _with(_REQUESTS) + """SELECT ip, count(*) AS requests,
   count_if(status BETWEEN 200 AND 299) AS s2xx, count_if(status BETWEEN 300 AND 399) AS s3xx,
   count_if(status BETWEEN 400 AND 499) AS s4xx, count_if(status BETWEEN 500 AND 599) AS s5xx,

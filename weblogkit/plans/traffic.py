@@ -19,6 +19,8 @@ from ..operators.sessionize import event_struct, session_summaries, tag_requests
 # Inactivity timeouts, in minutes, compared by the timeout sweep.
 SWEEP_TIMEOUTS = (0, 1, 5, 10, 15, 30, 60, 120, 240)
 
+HOUR_SECONDS = 3600
+
 # Trailing windows, in days, of the rolling active-client counts (daily, weekly, monthly).
 ROLLING_WINDOWS = (1, 7, 28)
 
@@ -71,6 +73,37 @@ def error_rate_by_endpoint(requests: DataFrame) -> DataFrame:
     )
 
 
+def error_spikes_hourly(
+    requests: DataFrame, baseline_hours: int = 24, factor: float = 3.0, min_errors: int = 5
+) -> DataFrame:
+    """Per UTC hour with requests: server errors (5xx), their rate, the baseline rate and a spike flag.
+
+    ``baseline_rate`` pools the errors and requests of the ``baseline_hours`` clock hours
+    before the hour (NULL when none of them had traffic). ``spike`` is true when the hour has
+    at least ``min_errors`` errors and a rate above ``factor`` times the baseline, NULL when
+    there is no baseline. Requests are first reduced to one row per hour; the trailing window
+    then runs over hours, so its single ordered partition holds one row per hour of the span.
+    """
+    if baseline_hours < 1:
+        raise ValueError(f"baseline_hours must be positive, got {baseline_hours!r}")
+    hourly = (
+        requests.where(F.col("timestamp").isNotNull())
+        .groupBy(utc_hour("timestamp").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_is_5xx()).alias("errors"))
+    )
+    before = Window.orderBy(F.unix_seconds("hour")).rangeBetween(-baseline_hours * HOUR_SECONDS, -HOUR_SECONDS)
+    base = F.sum("errors").over(before) / F.sum("requests").over(before)
+    rate = F.col("errors") / F.col("requests")
+    return (
+        hourly.withColumn("baseline_rate", base)
+        .select(
+            "hour", "requests", "errors", rate.alias("error_rate"), "baseline_rate",
+            F.when(F.col("baseline_rate").isNotNull(),
+                   (F.col("errors") >= min_errors) & (rate > F.lit(factor) * F.col("baseline_rate"))).alias("spike"),
+        )
+    )
+
+
 def client_status_profile(requests: DataFrame) -> DataFrame:
     """Per client: requests by status class 2xx, 3xx, 4xx, 5xx and other."""
     s = F.col("status")
