@@ -166,9 +166,10 @@ def client_peak_rate(requests: DataFrame) -> DataFrame:
 def top_by_count(counts: DataFrame, count_col: str, k: int) -> DataFrame:
     """Rows whose competition rank on ``count_col`` (1 + rows with more) is at most ``k``.
 
-    The rank is computed over the distinct count values, of which there are few, then
-    joined back; at most ``k`` count values can rank within ``k``, so that side is
-    broadcast with a proven bound.
+    The rank is computed over the distinct count values, then joined back. Distinct
+    positive counts that add up to N rows number at most about sqrt(2N) (some 1.5 million
+    for 10^12 requests), so their one ordered window fits a single task; at most ``k``
+    count values can rank within ``k``, so that side is broadcast with a proven bound.
     """
     values = counts.groupBy(count_col).agg(F.count(F.lit(1)).alias("_n"))
     above = Window.orderBy(F.col(count_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
