@@ -237,11 +237,12 @@ def rolling_active_clients(requests: DataFrame, widths: Sequence[int] = ROLLING_
         raise ValueError(f"window widths must be positive, got {widths!r}")
     days = _client_days(requests, utc_date("timestamp")).withColumnRenamed("period", "day")
     by_client = Window.partitionBy("ip").orderBy("day")
-    gap = F.col("_gap")
     so_far = by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = days.withColumn("_gap", F.datediff("day", F.lag("day").over(by_client))).select("ip", "day", F.array(*[
-        F.struct(F.lit(w).alias("w"), F.sum(F.when(gap.isNull() | (gap > w), 1).otherwise(0)).over(so_far).alias("island"))
-        for w in widths
+    gapped = days.withColumn("_gap", F.datediff("day", F.lag("day").over(by_client)))
+    # a day opens a new island of width w when the client was idle for w days or more before it
+    opens = {w: F.when(F.col("_gap").isNull() | (F.col("_gap") > w), 1).otherwise(0) for w in widths}
+    tagged = gapped.select("ip", "day", F.array(*[
+        F.struct(F.lit(w).alias("w"), F.sum(opens[w]).over(so_far).alias("island")) for w in widths
     ]).alias("_islands"))
     islands = (
         tagged.select("ip", "day", F.explode("_islands").alias("_i"))
