@@ -1,10 +1,13 @@
 import datetime as dt
+import os
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from helpers import exchange_inputs
+from helpers import exchange_inputs, rows as row_counter
+from weblogkit import tables
 from weblogkit.operators.sessionize import session_count, session_summaries, sessionize, tag_requests
 
 EPOCH = dt.datetime(2024, 3, 1)
@@ -159,3 +162,19 @@ def test_sessionize_shuffles_request_rows_once(spark):
     # raw request rows cross the network once; event lists cross once more as partial buffers
     assert sum("endpoint" in i for i in inputs) == 1
     assert sum("buf" in i for i in inputs) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_timed_sessions_equal_spark_session_windows(spark, data_root, folder):
+    # Spark's session window merges an event that falls at or before the end of the open
+    # window, so a gap equal to its duration continues the session, as the timeout does
+    # here. NULL-time sessions have no counterpart and are left out.
+    d = os.path.join(data_root, folder)
+    ours = sessionize(tables.keyed_requests(spark, d), 30, dedupe_keys=tables.LINE_KEY, with_events=False)
+    ours = ours.where(F.col("session_start").isNotNull()).select("ip", "session_start", "session_end", "events_count")
+    timed = tables.requests(spark, d).where(F.col("timestamp").isNotNull())
+    spark_windows = timed.groupBy("ip", F.session_window("timestamp", "30 minutes").alias("w")).agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("events_count"),
+    ).select("ip", "session_start", "session_end", "events_count")
+    assert row_counter(ours) == row_counter(spark_windows)
