@@ -1,7 +1,8 @@
 """Command line: ``analyze INPUT OUTPUT [--timeout MINUTES] [--table]``.
 
 ``INPUT`` is a directory of log files, or with ``--table`` a Parquet line table
-``(file_path, line_no, value)``. Sessions are written as Parquet at ``OUTPUT``.
+``(file_path, line_no, value)``. Sessions are written as Parquet in a new committed
+version folder under ``OUTPUT`` (printed at the end); earlier runs' folders are kept.
 
 Run as ``python -m weblogkit ...`` locally, or on a cluster with
 ``spark-submit --py-files weblogkit.zip weblogkit/cli.py analyze ...``.
