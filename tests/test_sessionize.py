@@ -1,3 +1,4 @@
+import collections
 import datetime as dt
 import os
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from helpers import exchange_inputs, rows as row_counter
 from weblogkit import tables
-from weblogkit.operators.sessionize import session_count, session_summaries, sessionize, tag_requests
+from weblogkit.operators.sessionize import event_positions, session_count, session_summaries, sessionize, tag_requests
+from weblogkit.plans.sessions import endpoint_paths
 
 EPOCH = dt.datetime(2024, 3, 1)
 SCHEMA = "ip string, timestamp timestamp, method string, endpoint string, status int"
@@ -178,3 +180,36 @@ def test_timed_sessions_equal_spark_session_windows(spark, data_root, folder):
         F.count(F.lit(1)).alias("events_count"),
     ).select("ip", "session_start", "session_end", "events_count")
     assert row_counter(ours) == row_counter(spark_windows)
+
+
+# Made-up traffic with three pages, so that paths differ.
+page_traffic = st.lists(
+    st.tuples(st.sampled_from(["a", "b"]),
+              st.one_of(st.none(), st.integers(0, 30).map(lambda k: k * 450)),
+              st.sampled_from(["/", "/x", "/y"])),
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(page_traffic, st.sampled_from([None, 1, 450]))
+def test_paths_follow_the_event_lists(spark, rows, bucket_seconds):
+    df = requests_df(spark, rows)
+    occurrences, sessions = collections.Counter(), collections.defaultdict(set)
+    for r in sessionize(df, 30).collect():
+        pages = [e.endpoint for e in r.events]
+        for i in range(len(pages) - 2):
+            occurrences[tuple(pages[i:i + 3])] += 1
+            sessions[tuple(pages[i:i + 3])].add((r.ip, r.session_id))
+    positions = event_positions(df, 30, bucket_seconds=bucket_seconds)
+    per_client = collections.defaultdict(list)
+    for r in positions.collect():
+        per_client[r.ip].append(r.position)
+    assert all(sorted(p) == list(range(1, len(p) + 1)) for p in per_client.values())
+    got = {(r.step1, r.step2, r.step3): (r.occurrences, r.sessions) for r in endpoint_paths(positions).collect()}
+    assert got == {k: (n, len(sessions[k])) for k, n in occurrences.items()}
+
+
+def test_path_length_must_be_at_least_two(spark):
+    with pytest.raises(ValueError):
+        endpoint_paths(event_positions(requests_df(spark, [("a", 0, "/")]), 30), 1)

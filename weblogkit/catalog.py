@@ -16,7 +16,7 @@ from . import tables
 from .functions.frames import with_one_row
 from .operators import graph as G
 from .operators.parse import parse_lines
-from .operators.sessionize import event_transitions, session_count, session_summaries, sessionize
+from .operators.sessionize import event_positions, event_transitions, session_count, session_summaries, sessionize
 from .plans import audience as A
 from .plans import job as J
 from .plans import lines as L
@@ -293,6 +293,11 @@ def page_transitions(spark: SparkSession, d: str) -> DataFrame:
     return S.page_transitions(event_transitions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY))
 
 
+def path_triples(spark: SparkSession, d: str) -> DataFrame:
+    """Three-step endpoint paths inside 30-minute sessions, with occurrences, sessions and clients."""
+    return S.endpoint_paths(event_positions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY), 3)
+
+
 def active_sessions_hourly(spark: SparkSession, d: str) -> DataFrame:
     return S.active_sessions_hourly(_summaries(spark, d))
 

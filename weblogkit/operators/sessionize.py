@@ -304,6 +304,42 @@ def event_transitions(
     ).where("_has_prev").drop("_has_prev")
 
 
+def event_positions(
+    requests: DataFrame,
+    timeout_minutes: int = 30,
+    key: str = "ip",
+    time: str = "timestamp",
+    dedupe_keys: Sequence[str] | None = None,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """Every request as ``ip, session_id, position, event``: its session and its place in the client's events.
+
+    Positions count from 1 through all of a client's events in (timestamp, method,
+    endpoint, status) order, NULLs first, so consecutive events of a session have
+    consecutive positions. A position is the event's rank inside its (client, bucket)
+    window plus the requests of the client's earlier buckets, a running sum over the
+    per-bucket summary; no window ever spans a whole client, so a hot client is spread
+    over its buckets. Identical copies of one event take adjacent positions in any order.
+    """
+    timeout_minutes = _check_timeout(timeout_minutes)
+    width = bucket_width_seconds(timeout_minutes, bucket_seconds)
+    bucketed = _with_bucket(requests, time, width)
+    summary = bucket_summary(bucketed, timeout_minutes, key, time, dedupe_keys, count_requests=True)
+    earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(key, _B, "_sid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    rows = bucketed.repartition(key, _B)
+    if dedupe_keys:
+        rows = rows.dropDuplicates([key, _B, *dedupe_keys])
+    w = Window.partitionBy(key, _B).orderBy("_ev")
+    ranked = rows.select(key, _B, event_struct(time).alias("_ev")).withColumn("_r", F.row_number().over(w))
+    return ranked.join(offsets, [key, _B]).select(
+        F.col(key).alias("ip"),
+        F.col("_sid").alias("session_id"),
+        (F.col("_off") + F.col("_r")).alias("position"),
+        F.col("_ev").alias("event"),
+    )
+
+
 def session_preview(sessions: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` sessions with the smallest (ip, session_id): a top-n, not a full sort."""
     return sessions.orderBy("ip", "session_id").limit(n)

@@ -238,6 +238,12 @@ SQL["page_transitions"] = _with(_REQUESTS, _SESSIONS) + """SELECT from_endpoint,
 FROM (SELECT ip, session_id, events[i].endpoint AS from_endpoint, events[i + 1].endpoint AS to_endpoint
       FROM (SELECT ip, session_id, events, unnest(range(1, CAST(len(events) AS BIGINT))) AS i FROM sessions))
 GROUP BY 1, 2"""
+SQL["path_triples"] = _with(_REQUESTS, _SESSIONS) + """SELECT step1, step2, step3, count(*) AS occurrences,
+  count(DISTINCT (ip, session_id)) AS sessions, count(DISTINCT ip) AS clients
+FROM (SELECT ip, session_id, events[i].endpoint AS step1, events[i + 1].endpoint AS step2,
+             events[i + 2].endpoint AS step3
+      FROM (SELECT ip, session_id, events, unnest(range(1, CAST(len(events) - 1 AS BIGINT))) AS i FROM sessions))
+GROUP BY 1, 2, 3"""
 SQL["active_sessions_hourly"] = _with(_REQUESTS, _SESSIONS) + """SELECT h.hour,
   (SELECT count(*) FROM sessions s WHERE s.session_start < h.hour + INTERVAL 1 HOUR AND s.session_end >= h.hour) AS active,
   (SELECT count(*) FROM sessions s WHERE date_trunc('hour', s.session_start) = h.hour) AS started

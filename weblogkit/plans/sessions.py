@@ -167,6 +167,38 @@ def page_transitions(transitions: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_paths(positions: DataFrame, length: int = 3) -> DataFrame:
+    """Per path of ``length`` consecutive endpoints inside a session: occurrences, sessions and clients.
+
+    Columns ``step1 .. step<length>``, ``occurrences``, ``sessions``, ``clients``. From
+    ``event_positions``: each event is sent to the paths starting at its own position and
+    the ``length - 1`` before it, and the rows are grouped by (client, start position).
+    Positions are unique per client, so the grouping spreads a hot client evenly, and each
+    group holds at most ``length`` rows; a group is a path when it is full and lies in one
+    session.
+    """
+    if int(length) != length or length < 2:
+        raise ValueError(f"length must be an integer of at least 2, got {length!r}")
+    steps = [f"step{i + 1}" for i in range(length)]
+    spread = positions.select(
+        "ip", "session_id", F.col("event.endpoint").alias("_endpoint"), "position",
+        F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("_k"),
+    )
+    groups = spread.groupBy("ip", (F.col("position") - F.col("_k")).alias("_start")).agg(
+        F.count(F.lit(1)).alias("_len"),
+        F.min("session_id").alias("_first_sid"),
+        F.max("session_id").alias("_last_sid"),
+        *[F.max(F.when(F.col("_k") == i, F.col("_endpoint"))).alias(name) for i, name in enumerate(steps)],
+    )
+    paths = groups.where((F.col("_len") == length) & (F.col("_first_sid") == F.col("_last_sid")))
+    per_session = paths.groupBy(*steps, "ip", F.col("_first_sid").alias("session_id")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_session.groupBy(*steps).agg(
+        F.sum("_n").alias("occurrences"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("ip").alias("clients"),
+    )
+
+
 def active_sessions_hourly(summaries: DataFrame) -> DataFrame:
     """Sessions open during each UTC hour (every hour of the span listed) and sessions started.
 
