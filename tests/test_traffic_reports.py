@@ -1,4 +1,4 @@
-"""Bandwidth per endpoint, per-client peak request rate, rolling active clients and error spikes, on hand-built log lines.
+"""Bandwidth, peak request rate, rolling active clients, error spikes and the client-day rollup, on hand-built log lines.
 
 Addresses, paths and sizes below are made up for the test.
 """
@@ -10,7 +10,10 @@ import pytest
 
 from helpers import lines_df
 from weblogkit.operators.parse import parse_lines
-from weblogkit.plans.traffic import client_peak_rate, endpoint_bandwidth, error_spikes_hourly, rolling_active_clients
+from weblogkit.operators.sessionize import session_summaries
+from weblogkit.plans.traffic import (
+    client_daily_rollup, client_peak_rate, endpoint_bandwidth, error_spikes_hourly, rolling_active_clients,
+)
 
 
 def _line(ip, hms, path, size, day="05/Mar/2024", zone="+0000", status=200):
@@ -143,3 +146,23 @@ def test_error_spikes_against_the_trailing_day(spark):
 def test_error_spike_baseline_must_be_positive(spark):
     with pytest.raises(ValueError):
         error_spikes_hourly(parse_lines(lines_df(spark, [_line("10.0.0.1", "10:00:00", "/a", 1)])), baseline_hours=0)
+
+
+def test_client_day_rollup_counts_sessions_on_their_first_day(spark):
+    texts = [
+        # a session from 23:50 on the 5th that runs past midnight, then a new one on the 6th
+        _line("10.0.0.1", "23:50:00", "/a", 100, day="05/Mar/2024"),
+        _line("10.0.0.1", "00:10:00", "/b", 50, day="06/Mar/2024", status=404),
+        _line("10.0.0.1", "09:00:00", "/b", 99999999999999999999, day="06/Mar/2024", status=503),
+        _line("10.0.0.1", "10:00:00", "/a", 1, day="31/Feb/2024"),  # no time: not in any day
+        _line("10.0.0.2", "12:00:00", "/a", 5, day="06/Mar/2024", status=301),
+    ]
+    requests = parse_lines(lines_df(spark, texts))
+    got = {(r.ip, r.day.day): r for r in client_daily_rollup(requests, session_summaries(requests, 30)).collect()}
+    assert sorted(got) == [("10.0.0.1", 5), ("10.0.0.1", 6), ("10.0.0.2", 6)]
+    first, second, other = got[("10.0.0.1", 5)], got[("10.0.0.1", 6)], got[("10.0.0.2", 6)]
+    assert (first.requests, first.sessions_started, first.total_bytes, first.s2xx) == (1, 1, 100, 1)
+    assert (second.requests, second.sessions_started, second.total_bytes, second.distinct_endpoints) == (2, 1, 50, 1)
+    assert (second.s4xx, second.s5xx, second.first_seen, second.last_seen) == (
+        1, 1, datetime.datetime(2024, 3, 6, 0, 10), datetime.datetime(2024, 3, 6, 9, 0))
+    assert (other.requests, other.sessions_started, other.s3xx, other.other) == (1, 1, 1, 0)

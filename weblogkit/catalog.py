@@ -175,6 +175,10 @@ def endpoint_bandwidth(spark: SparkSession, d: str) -> DataFrame:
     return T.endpoint_bandwidth(_requests(spark, d))
 
 
+def client_daily_rollup(spark: SparkSession, d: str) -> DataFrame:
+    return T.client_daily_rollup(_requests(spark, d), _summaries(spark, d))
+
+
 def client_peak_rate(spark: SparkSession, d: str) -> DataFrame:
     return T.client_peak_rate(_requests(spark, d))
 

@@ -244,6 +244,18 @@ FROM (SELECT ip, session_id, events[i].endpoint AS step1, events[i + 1].endpoint
              events[i + 2].endpoint AS step3
       FROM (SELECT ip, session_id, events, unnest(range(1, CAST(len(events) - 1 AS BIGINT))) AS i FROM sessions))
 GROUP BY 1, 2, 3"""
+SQL["client_daily_rollup"] = _with(_REQUESTS, _SESSIONS) + """SELECT r.ip, r.day, r.requests,
+  coalesce(s.started, 0) AS sessions_started, r.total_bytes, r.distinct_endpoints,
+  r.s2xx, r.s3xx, r.s4xx, r.s5xx, r.other, r.first_seen, r.last_seen
+FROM (SELECT ip, CAST("timestamp" AS DATE) AS day, count(*) AS requests, sum(bytes) AS total_bytes,
+             count(DISTINCT endpoint) AS distinct_endpoints,
+             count_if(status BETWEEN 200 AND 299) AS s2xx, count_if(status BETWEEN 300 AND 399) AS s3xx,
+             count_if(status BETWEEN 400 AND 499) AS s4xx, count_if(status BETWEEN 500 AND 599) AS s5xx,
+             count_if(NOT status BETWEEN 200 AND 599) AS other,
+             min("timestamp") AS first_seen, max("timestamp") AS last_seen
+      FROM requests WHERE "timestamp" IS NOT NULL GROUP BY 1, 2) r
+LEFT JOIN (SELECT ip, CAST(session_start AS DATE) AS day, count(*) AS started
+           FROM sessions WHERE session_start IS NOT NULL GROUP BY 1, 2) s USING (ip, day)"""
 SQL["active_sessions_hourly"] = _with(_REQUESTS, _SESSIONS) + """SELECT h.hour,
   (SELECT count(*) FROM sessions s WHERE s.session_start < h.hour + INTERVAL 1 HOUR AND s.session_end >= h.hour) AS active,
   (SELECT count(*) FROM sessions s WHERE date_trunc('hour', s.session_start) = h.hour) AS started

@@ -163,6 +163,44 @@ def client_peak_rate(requests: DataFrame) -> DataFrame:
     ).withColumn("mean_per_active_minute", F.col("requests") / F.col("active_minutes"))
 
 
+def client_daily_rollup(requests: DataFrame, summaries: DataFrame) -> DataFrame:
+    """One row per client and UTC day with timed requests: a compact table for later reports.
+
+    Columns ``ip, day, requests, sessions_started, total_bytes, distinct_endpoints,
+    s2xx, s3xx, s4xx, s5xx, other, first_seen, last_seen``. ``sessions_started`` counts the
+    sessions (from ``summaries``) whose first request falls on that day, so it sums to the
+    timed sessions. Both sides are aggregated to one row per (ip, day) before they are
+    joined, so the join moves per-client-day rows, never request rows.
+    """
+    s = F.col("status")
+    classes = {
+        "s2xx": s.between(200, 299), "s3xx": s.between(300, 399),
+        "s4xx": s.between(400, 499), "s5xx": s.between(500, 599),
+    }
+    per_day = (
+        requests.where(F.col("timestamp").isNotNull())
+        .groupBy("ip", utc_date("timestamp").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum("bytes").alias("total_bytes"),
+            F.count_distinct("endpoint").alias("distinct_endpoints"),
+            *[F.count_if(c).alias(n) for n, c in classes.items()],
+            F.count_if(~s.between(200, 599) | s.isNull()).alias("other"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+    started = (
+        summaries.where(F.col("session_start").isNotNull())
+        .groupBy("ip", utc_date("session_start").alias("day"))
+        .agg(F.count(F.lit(1)).alias("sessions_started"))
+    )
+    return per_day.join(started, ["ip", "day"], "left").select(
+        "ip", "day", "requests", F.coalesce("sessions_started", F.lit(0)).alias("sessions_started"),
+        "total_bytes", "distinct_endpoints", *classes, "other", "first_seen", "last_seen",
+    )
+
+
 def top_by_count(counts: DataFrame, count_col: str, k: int) -> DataFrame:
     """Rows whose competition rank on ``count_col`` (1 + rows with more) is at most ``k``.
 
