@@ -73,24 +73,26 @@ def error_rate_by_endpoint(requests: DataFrame) -> DataFrame:
     )
 
 
-def error_spikes_hourly(
-    requests: DataFrame, baseline_hours: int = 24, factor: float = 3.0, min_errors: int = 5
-) -> DataFrame:
-    """Per UTC hour with requests: server errors (5xx), their rate, the baseline rate and a spike flag.
+def hourly_errors(requests: DataFrame) -> DataFrame:
+    """Per UTC hour with timed requests: ``hour, requests, errors`` (server errors, 5xx)."""
+    return (
+        requests.where(F.col("timestamp").isNotNull())
+        .groupBy(utc_hour("timestamp").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_is_5xx()).alias("errors"))
+    )
+
+
+def spikes_over_hours(hourly: DataFrame, baseline_hours: int = 24, factor: float = 3.0, min_errors: int = 5) -> DataFrame:
+    """Error rate, baseline rate and spike flag for hourly ``hour, requests, errors`` rows.
 
     ``baseline_rate`` pools the errors and requests of the ``baseline_hours`` clock hours
     before the hour (NULL when none of them had traffic). ``spike`` is true when the hour has
     at least ``min_errors`` errors and a rate above ``factor`` times the baseline, NULL when
-    there is no baseline. Requests are first reduced to one row per hour; the trailing window
-    then runs over hours, so its single ordered partition holds one row per hour of the span.
+    there is no baseline. The trailing window runs over hours, so its single ordered
+    partition holds one row per hour of the span, whatever the traffic.
     """
     if baseline_hours < 1:
         raise ValueError(f"baseline_hours must be positive, got {baseline_hours!r}")
-    hourly = (
-        requests.where(F.col("timestamp").isNotNull())
-        .groupBy(utc_hour("timestamp").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_is_5xx()).alias("errors"))
-    )
     before = Window.orderBy(F.unix_seconds("hour")).rangeBetween(-baseline_hours * HOUR_SECONDS, -HOUR_SECONDS)
     base = F.sum("errors").over(before) / F.sum("requests").over(before)
     rate = F.col("errors") / F.col("requests")
@@ -104,6 +106,17 @@ def error_spikes_hourly(
     )
 
 
+def error_spikes_hourly(
+    requests: DataFrame, baseline_hours: int = 24, factor: float = 3.0, min_errors: int = 5
+) -> DataFrame:
+    """Per UTC hour with requests: server errors (5xx), their rate, the trailing-day baseline and a spike flag.
+
+    Requests are first reduced to one row per hour (``hourly_errors``); ``spikes_over_hours``
+    then compares each hour with the hours before it.
+    """
+    return spikes_over_hours(hourly_errors(requests), baseline_hours, factor, min_errors)
+
+
 def client_status_profile(requests: DataFrame) -> DataFrame:
     """Per client: requests by status class 2xx, 3xx, 4xx, 5xx and other."""
     s = F.col("status")
