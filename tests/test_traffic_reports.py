@@ -1,4 +1,4 @@
-"""Bandwidth, peak request rate, rolling active clients, error spikes and the client-day rollup, on hand-built log lines.
+"""Bandwidth, peak request rate, rolling active clients, error spikes, the client-day rollup and site search, on hand-built log lines.
 
 Addresses, paths and sizes below are made up for the test.
 """
@@ -10,7 +10,8 @@ import pytest
 
 from helpers import lines_df
 from weblogkit.operators.parse import parse_lines
-from weblogkit.operators.sessionize import session_summaries
+from weblogkit.operators.sessionize import event_positions, session_summaries
+from weblogkit.plans.sessions import site_search_terms
 from weblogkit.plans.traffic import (
     client_daily_rollup, client_peak_rate, endpoint_bandwidth, error_spikes_hourly, rolling_active_clients,
 )
@@ -166,3 +167,25 @@ def test_client_day_rollup_counts_sessions_on_their_first_day(spark):
     assert (second.s4xx, second.s5xx, second.first_seen, second.last_seen) == (
         1, 1, datetime.datetime(2024, 3, 6, 0, 10), datetime.datetime(2024, 3, 6, 9, 0))
     assert (other.requests, other.sessions_started, other.s3xx, other.other) == (1, 1, 1, 0)
+
+
+def test_search_terms_decoding_depth_and_follow_through(spark):
+    texts = [
+        _line("10.0.0.1", "10:00:00", "/search?q=Red+Shoes&page=1", 1),
+        _line("10.0.0.1", "10:00:30", "/products/7", 1),  # follows the search in the same session
+        _line("10.0.0.1", "10:01:00", "/search?page=3&q=red%20shoes", 1),
+        _line("10.0.0.1", "11:30:00", "/products/8", 1),  # next session: not a follow-through
+        _line("10.0.0.2", "10:00:00", "/search?q=bad%zz", 1),  # malformed escape: no usable term
+        _line("10.0.0.2", "10:00:10", "/search", 1),  # no term at all
+        _line("10.0.0.2", "10:00:20", "/search?q=caf%C3%A9&page=99999999999", 1),  # page too large for an int
+        _line("10.0.0.2", "10:00:30", "/products", 1),
+        _line("10.0.0.3", "10:00:00", "/searching?q=x", 1),  # another path
+    ]
+    positions = event_positions(parse_lines(lines_df(spark, texts)), 30)
+    got = {r.term: (r.searches, r.clients, r.sessions, r.deepest_page, r.later_page_searches, r.followed_by_product)
+           for r in site_search_terms(positions).collect()}
+    assert got == {
+        "red shoes": (2, 1, 1, 3, 1, 1),
+        None: (2, 1, 1, 1, 0, 0),
+        "caf\u00e9": (1, 1, 1, None, 0, 1),
+    }

@@ -302,6 +302,11 @@ def path_triples(spark: SparkSession, d: str) -> DataFrame:
     return S.endpoint_paths(event_positions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY), 3)
 
 
+def site_search_terms(spark: SparkSession, d: str) -> DataFrame:
+    """Site-search terms with their searches, clients, sessions, result depth and product follow-through."""
+    return S.site_search_terms(event_positions(_keyed(spark, d), TIMEOUT, dedupe_keys=LINE_KEY))
+
+
 def active_sessions_hourly(spark: SparkSession, d: str) -> DataFrame:
     return S.active_sessions_hourly(_summaries(spark, d))
 

@@ -256,6 +256,20 @@ FROM (SELECT ip, CAST("timestamp" AS DATE) AS day, count(*) AS requests, sum(byt
       FROM requests WHERE "timestamp" IS NOT NULL GROUP BY 1, 2) r
 LEFT JOIN (SELECT ip, CAST(session_start AS DATE) AS day, count(*) AS started
            FROM sessions WHERE session_start IS NOT NULL GROUP BY 1, 2) s USING (ip, day)"""
+SQL["site_search_terms"] = _with(_REQUESTS, _SESSIONS) + """SELECT term, count(*) AS searches, count(DISTINCT ip) AS clients,
+  count(DISTINCT (ip, session_id)) AS sessions, max(page) AS deepest_page, count_if(page > 1) AS later_page_searches,
+  count_if(next_ep = '/products' OR starts_with(next_ep, '/products/') OR starts_with(next_ep, '/products?'))
+    AS followed_by_product
+FROM (SELECT ip, session_id, next_ep,
+             CASE WHEN q = '' OR regexp_matches(q, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') THEN NULL
+                  ELSE nullif(lower(trim(url_decode(replace(q, '+', ' ')))), '') END AS term,
+             CASE WHEN pg = '' THEN 1 ELSE TRY_CAST(pg AS INTEGER) END AS page
+      FROM (SELECT ip, session_id, events[i].endpoint AS ep, events[i + 1].endpoint AS next_ep,
+                   regexp_extract(events[i].endpoint, '[?&]q=([^&#]*)', 1) AS q,
+                   regexp_extract(events[i].endpoint, '[?&]page=([0-9]+)', 1) AS pg
+            FROM (SELECT ip, session_id, events, unnest(range(1, CAST(len(events) + 1 AS BIGINT))) AS i FROM sessions))
+      WHERE split_part(ep, '?', 1) = '/search')
+GROUP BY term"""
 SQL["active_sessions_hourly"] = _with(_REQUESTS, _SESSIONS) + """SELECT h.hour,
   (SELECT count(*) FROM sessions s WHERE s.session_start < h.hour + INTERVAL 1 HOUR AND s.session_end >= h.hour) AS active,
   (SELECT count(*) FROM sessions s WHERE date_trunc('hour', s.session_start) = h.hour) AS started

@@ -235,6 +235,48 @@ def under_path(endpoint: str, path: str):
     return (e == path) | e.startswith(path.rstrip("/") + "/") | e.startswith(path + "?")
 
 
+def search_term(endpoint: str = "endpoint", parameter: str = "q"):
+    """The site-search term of an endpoint: its ``parameter`` value, URL-decoded (``+`` is a
+    space), trimmed and lower-cased; NULL when absent, empty or not validly encoded."""
+    raw = F.regexp_extract(F.col(endpoint), rf"[?&]{parameter}=([^&#]*)", 1)
+    return F.when(raw != "", F.nullif(F.lower(F.trim(F.try_url_decode(raw))), F.lit("")))
+
+
+def result_page(endpoint: str = "endpoint", parameter: str = "page"):
+    """The result page asked for: 1 without a ``parameter``, NULL when it is not an int."""
+    raw = F.regexp_extract(F.col(endpoint), rf"[?&]{parameter}=([0-9]+)", 1)
+    return F.when(raw == "", F.lit(1)).otherwise(raw.try_cast("int"))
+
+
+def site_search_terms(positions: DataFrame, search_path: str = "/search", next_path: str = "/products") -> DataFrame:
+    """Per site-search term: searches, clients, sessions, deepest result page, searches of a
+    later page, and searches whose next request in the session is a product page.
+
+    Columns ``term, searches, clients, sessions, deepest_page, later_page_searches,
+    followed_by_product``; searches without a usable term share the NULL term. From
+    ``event_positions``: a search's next request is the event at the next position of the
+    same client and session, found by a join on (client, position). Positions are unique,
+    so the join spreads a hot client evenly.
+    """
+    ep = F.col("event.endpoint")
+    searches = positions.where(F.split(ep, r"\?", 2).getItem(0) == search_path).select(
+        "ip", "session_id", "position",
+        search_term("event.endpoint").alias("term"), result_page("event.endpoint").alias("page"),
+    )
+    following = positions.select(
+        "ip", "session_id", (F.col("position") - 1).alias("position"), F.col("event.endpoint").alias("_next")
+    )
+    joined = searches.join(following, ["ip", "session_id", "position"], "left")
+    return joined.groupBy("term").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_distinct("ip").alias("clients"),
+        F.count_distinct("ip", "session_id").alias("sessions"),
+        F.max("page").alias("deepest_page"),
+        F.count_if(F.col("page") > 1).alias("later_page_searches"),
+        F.count_if(F.coalesce(under_path("_next", next_path), F.lit(False))).alias("followed_by_product"),
+    )
+
+
 def session_funnel(
     keyed_requests: DataFrame,
     steps: Sequence[str] = FUNNEL_STEPS,
