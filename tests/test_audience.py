@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import lines_df
 from weblogkit.functions.combined import agent_family, referrer_host, referrer_kind, referrer_path
-from weblogkit.plans.audience import agent_families, combined_requests, referrer_traffic
+from weblogkit.plans.audience import agent_families, combined_requests, not_found_links, referrer_traffic
 
 HEAD = '10.0.0.1 - - [05/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 512'
 
@@ -118,3 +118,24 @@ def test_reports_count_repeated_lines_once(spark):
         ("feed", "script", 1, 1),
         ("feed", "unknown", 1, 1),
     }
+
+
+def test_not_found_links_by_referrer(spark):
+    texts = [
+        '10.0.0.1 - - [05/Mar/2024:10:00:00 +0000] "GET /gone HTTP/1.1" 404 5 "https://Blog.example.com/post?id=1" "Mozilla/5.0"',
+        '10.0.0.2 - - [05/Mar/2024:10:00:01 +0000] "GET /gone HTTP/1.1" 404 5 "https://blog.example.com/post" "curl/8"',
+        '10.0.0.2 - - [05/Mar/2024:10:00:02 +0000] "GET /gone HTTP/1.1" 404 5 "-" "curl/8"',
+        '10.0.0.3 - - [05/Mar/2024:10:00:03 +0000] "GET /.env HTTP/1.1" 404 9',  # no referrer field
+        '10.0.0.3 - - [31/Feb/2024:10:00:03 +0000] "GET /.env HTTP/1.1" 404 9',  # impossible date, still a 404
+        '10.0.0.4 - - [05/Mar/2024:10:00:04 +0000] "GET /gone HTTP/1.1" 200 5 "-" "curl/8"',
+        '10.0.0.4 - - [05/Mar/2024:10:00:05 +0000] "GET /gone HTTP/1.1" 4040 5 "-" "curl/8"',
+        "not a log line 404",
+    ]
+    lines = lines_df(spark, texts)
+    twice = lines.unionByName(lines)  # the same file loaded twice
+    got = {tuple(r) for r in not_found_links(twice).collect()}
+    assert got == {
+        ("/gone", "url", "blog.example.com", "/post", 2, 2),
+        ("/gone", "none", None, None, 1, 1),
+        ("/.env", "unknown", None, None, 2, 1),
+    }

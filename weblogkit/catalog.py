@@ -121,6 +121,11 @@ def agent_families(spark: SparkSession, d: str) -> DataFrame:
     return A.agent_families(tables.access_lines(spark, d), tables.request_records(spark, d))
 
 
+def not_found_links(spark: SparkSession, d: str) -> DataFrame:
+    """Requests and distinct clients per endpoint answering 404 and per referrer."""
+    return A.not_found_links(tables.access_lines(spark, d))
+
+
 def input_status(spark: SparkSession, d: str) -> DataFrame:
     return L.input_status(tables.access_lines(spark, d))
 

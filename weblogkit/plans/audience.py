@@ -1,6 +1,7 @@
-"""Where traffic comes from and what sends it: referrers and user-agent families.
+"""Where traffic comes from and what sends it: referrers, user-agent families and the
+links that lead to missing pages.
 
-Both reports read the combined-format tail of landed lines (see
+The reports read the combined-format tail of landed lines (see
 ``weblogkit.functions.combined``); the agent report also reads the edge feed, whose
 records carry the agent as a column. Each is one partially aggregated ``groupBy`` over
 narrow rows, so a hot referrer or agent is combined map-side before the shuffle; the
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clf import clf_tokens, is_clf
+from ..functions.clf import clf_tokens, is_clf, status_int, token_fields
 from ..functions.combined import agent_family, referrer, referrer_host, referrer_kind, referrer_path, user_agent
 from ..sources.landing import LINE_KEY, distinct_lines, landed_lines
 from .records import dedup_request_records, normalise_client
@@ -77,4 +78,34 @@ def agent_families(access_lines: DataFrame, request_records: DataFrame) -> DataF
     )
 
 
-__all__ = ["agent_families", "combined_requests", "referrer_traffic"]
+def not_found_links(access_lines: DataFrame) -> DataFrame:
+    """Per endpoint that answered 404 and per referrer: ``endpoint, referrer_kind,
+    referrer_host, referrer_path, requests, clients``.
+
+    The broken-link report: a ``url`` referrer names the page holding a link to a missing
+    endpoint, while ``none`` (no referrer) mostly marks typed or probed addresses.
+    Referrer parts are those of ``referrer_traffic``; a line without a combined-format tail
+    is counted with ``referrer_kind`` ``unknown``. Repeated loads of a line count once;
+    the 404 lines are picked and cut to narrow fields before that deduplicating shuffle,
+    and a hot missing endpoint is combined map-side.
+    """
+    v = F.col("value")
+    fields = token_fields(clf_tokens(v))
+    lines = landed_lines(access_lines, dedupe=False).where(is_clf(v))
+    missing = lines.where(status_int(fields["status_text"]) == 404).select(
+        *LINE_KEY, fields["ip"].alias("ip"), fields["endpoint"].alias("endpoint"), referrer(v).alias("referrer")
+    )
+    ref = F.col("referrer")
+    return (
+        distinct_lines(missing)
+        .groupBy(
+            "endpoint",
+            F.coalesce(referrer_kind(ref), F.lit("unknown")).alias("referrer_kind"),
+            referrer_host(ref).alias("referrer_host"),
+            referrer_path(ref).alias("referrer_path"),
+        )
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients"))
+    )
+
+
+__all__ = ["agent_families", "combined_requests", "not_found_links", "referrer_traffic"]

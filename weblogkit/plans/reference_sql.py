@@ -329,7 +329,7 @@ SQL["exit_page_counts"] = _with(_REQUESTS, _SESSIONS) + """SELECT events[len(eve
   count(*) AS sessions, count_if(events_count = 1) AS bounces FROM sessions GROUP BY 1"""
 
 _COMBINED = r"""combined AS (
-  SELECT file_path, line_no, m.ip AS ip,
+  SELECT file_path, line_no, m.ip AS ip, m.endpoint AS endpoint, CAST(m.status AS INT) AS status,
          CASE WHEN regexp_matches(value, '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"')
               THEN regexp_extract(value, '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"',
                                   ['g1', 'g2', 'g3', 'g4', 'g5', 'g6', 'g7', 'g8', 'g9', 'ref', 'agent']) END AS tail
@@ -354,6 +354,13 @@ SQL["referrer_traffic"] = _with(_LINES, _MATCHED, _COMBINED) + rf"""SELECT
   CASE WHEN regexp_matches(tail.ref, {_URL}) THEN regexp_extract(tail.ref, {_URL}, 2) END AS referrer_path,
   count(*) AS requests, count(DISTINCT ip) AS clients
 FROM combined WHERE tail IS NOT NULL GROUP BY 1, 2, 3"""
+SQL["not_found_links"] = _with(_LINES, _MATCHED, _COMBINED) + rf"""SELECT endpoint,
+  CASE WHEN tail IS NULL THEN 'unknown' WHEN tail.ref IN ('', '-') THEN 'none'
+       WHEN regexp_matches(tail.ref, {_URL}) THEN 'url' ELSE 'other' END AS referrer_kind,
+  CASE WHEN regexp_matches(tail.ref, {_URL}) THEN lower(regexp_extract(tail.ref, {_URL}, 1)) END AS referrer_host,
+  CASE WHEN regexp_matches(tail.ref, {_URL}) THEN regexp_extract(tail.ref, {_URL}, 2) END AS referrer_path,
+  count(*) AS requests, count(DISTINCT ip) AS clients
+FROM combined WHERE status = 404 GROUP BY 1, 2, 3, 4"""
 SQL["agent_families"] = _with(_LINES, _MATCHED, _COMBINED, _REC_DEDUP) + f"""SELECT source, family,
   count(*) AS requests, count(DISTINCT ip) AS clients
 FROM (SELECT 'logs' AS source, {_family('tail.agent')} AS family, ip FROM combined
