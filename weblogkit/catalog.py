@@ -180,6 +180,10 @@ def endpoint_bandwidth(spark: SparkSession, d: str) -> DataFrame:
     return T.endpoint_bandwidth(_requests(spark, d))
 
 
+def client_network_traffic(spark: SparkSession, d: str) -> DataFrame:
+    return T.client_network_traffic(_requests(spark, d))
+
+
 def client_daily_rollup(spark: SparkSession, d: str) -> DataFrame:
     return T.client_daily_rollup(_requests(spark, d), _summaries(spark, d))
 

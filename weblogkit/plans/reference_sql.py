@@ -153,6 +153,45 @@ SQL["endpoint_bandwidth"] = _with(_REQUESTS) + """SELECT endpoint, count(*) AS r
   sum(bytes) AS total_bytes, avg(bytes) AS mean_bytes, max(bytes) AS max_bytes,
   sum(bytes) / (SELECT sum(bytes) FROM requests) AS bytes_share
 FROM requests GROUP BY endpoint"""
+_NETWORKS = r"""addr AS (SELECT *, lower(trim(ip)) AS a, string_split(lower(trim(ip)), '::') AS halves
+  FROM requests WHERE ip IS NOT NULL
+), parts AS (
+  SELECT *, CASE WHEN halves[1] = '' THEN []::VARCHAR[] ELSE string_split(halves[1], ':') END AS head,
+         CASE WHEN len(halves) = 2 AND halves[2] <> '' THEN string_split(halves[2], ':') ELSE []::VARCHAR[] END AS tail
+  FROM addr
+), expanded AS (
+  SELECT *, 8 - len(head) - len(tail) AS missing,
+         CASE WHEN len(halves) = 2
+              THEN list_concat(list_concat(head, list_transform(range(greatest(8 - len(head) - len(tail), 0)), lambda x: '0')), tail)
+              ELSE head END AS groups
+  FROM parts
+), kinds AS (
+  SELECT *, CASE
+    WHEN a LIKE '%:%' THEN CASE WHEN len(halves) <= 2 AND (len(halves) = 1 OR missing >= 1) AND len(groups) = 8
+                                     AND list_bool_and(list_transform(groups, lambda g: regexp_full_match(g, '[0-9a-f]{1,4}')))
+                                THEN 'ipv6' ELSE 'other' END
+    WHEN regexp_full_match(a, '[0-9]{1,3}(\.[0-9]{1,3}){3}')
+         AND list_bool_and(list_transform(string_split(a, '.'), lambda o: CAST(o AS INTEGER) <= 255)) THEN 'ipv4'
+    WHEN regexp_full_match(a, '([a-z0-9_-]+\.)+[0-9_-]*[a-z][a-z0-9_-]*') THEN 'host'
+    ELSE 'other' END AS kind
+  FROM expanded
+), networks AS (
+  SELECT *, CASE kind
+    WHEN 'ipv4' THEN regexp_replace(a, '\.[0-9]+$', '') || '.0/24'
+    WHEN 'ipv6' THEN array_to_string(list_transform(groups[1:4], lambda g: lpad(g, 4, '0')), ':') || '::/64'
+    WHEN 'host' THEN regexp_replace(a, '^[^.]+\.', '')
+    ELSE a END AS network
+  FROM kinds
+)"""
+# Requests per client network: IPv4 /24, IPv6 /64, parent domain of a host name, or the address itself.
+SQL["client_network_traffic"] = _with(_REQUESTS, _NETWORKS) + """SELECT kind, network, sum(n) AS requests,
+  count(*) AS clients, sum(e4) AS errors_4xx, sum(e5) AS errors_5xx, sum(b) AS total_bytes,
+  min(first_ts) AS first_seen, max(last_ts) AS last_seen
+FROM (SELECT kind, network, ip, count(*) AS n, count_if(status BETWEEN 400 AND 499) AS e4,
+             count_if(status BETWEEN 500 AND 599) AS e5, sum(bytes) AS b,
+             min("timestamp") AS first_ts, max("timestamp") AS last_ts
+      FROM networks GROUP BY kind, network, ip)
+GROUP BY kind, network"""
 SQL["client_peak_rate"] = _with(_REQUESTS) + """SELECT ip, total AS requests, minutes AS active_minutes, minute AS peak_minute,
   n AS peak_requests, total / minutes AS mean_per_active_minute
 FROM (SELECT ip, minute, n, sum(n) OVER (PARTITION BY ip) AS total, count(*) OVER (PARTITION BY ip) AS minutes,

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.address import address_network
 from ..functions.frames import with_one_row
 from ..functions.time import iso_week_monday, utc_date, utc_hour, utc_minute
 from ..operators.sessionize import event_struct, session_summaries, tag_requests
@@ -155,6 +156,39 @@ def endpoint_bandwidth(requests: DataFrame) -> DataFrame:
     )
 
 
+def client_network_traffic(requests: DataFrame) -> DataFrame:
+    """Per client network (IPv4 /24, IPv6 /64, parent domain of a host name, or other):
+    requests, distinct clients, 4xx and 5xx answers, bytes, first and last request.
+
+    Requests are first combined per (network, client) with a map-side partial aggregate,
+    so a hot client reaches the per-network step as a handful of partial rows; the
+    per-network step is partially aggregated again before its own shuffle, which makes a
+    network with many clients cheap as well. Requests with no address are left out.
+    """
+    per_client = (
+        requests.where(F.col("ip").isNotNull())
+        .withColumn("_net", address_network("ip"))
+        .groupBy(F.col("_net.kind").alias("kind"), F.col("_net.network").alias("network"), "ip")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("status").between(400, 499)).alias("e4"),
+            F.count_if(_is_5xx()).alias("e5"),
+            F.sum("bytes").alias("b"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+        )
+    )
+    return per_client.groupBy("kind", "network").agg(
+        F.sum("n").alias("requests"),
+        F.count(F.lit(1)).alias("clients"),
+        F.sum("e4").alias("errors_4xx"),
+        F.sum("e5").alias("errors_5xx"),
+        F.sum("b").alias("total_bytes"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+    )
+
+
 def client_peak_rate(requests: DataFrame) -> DataFrame:
     """Per client: timed requests, active UTC minutes, the busiest minute, its requests, mean per active minute.
 
