@@ -219,10 +219,9 @@ def _joined(cell: pa.Table) -> pa.Table:
     return pa.table({"set": sets, "to": [sets[i] for i in to], "n_set_links": texts, "n_links": documents})
 
 
-def near_duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per document row: ``key``, ``class_id`` (the smallest key of its class),
-    ``n_links`` (other documents at or above the threshold, copies counted) and
-    ``n_set_links`` (the same, counting documents with equal shingle sets once)."""
+def _classes(docs: DataFrame, key: str) -> DataFrame:
+    """``key, text_hash, set, class, class_id, n_links, n_set_links`` of each document row; the
+    last five are null for texts without words."""
     spark = docs.sparkSession
     keyed = docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
     kind = docs.schema[key].dataType.simpleString()
@@ -279,16 +278,36 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         .select("set", "low", F.coalesce("component", "set").alias("class"), F.coalesce("n_set_links", F.lit(0)).alias("n_set_links"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     lows = rated.groupBy("class").agg(F.min("low").alias("class_id"))
-    rated = rated.join(lows, "class").select("set", "class_id", "n_links", "n_set_links")
-    alone = F.col("set").isNull()
-    return sketches.select("key", "set").join(rated, "set", "left").select(
+    return sketches.select("key", "text_hash", "set").join(rated.join(lows, "class").drop("low"), "set", "left")
+
+
+def near_duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per document row: ``key``, ``class_id`` (the smallest key of its class),
+    ``n_links`` (other documents at or above the threshold, copies counted) and
+    ``n_set_links`` (the same, counting documents with equal shingle sets once)."""
+    return _classes(docs, key).select(
         F.col("key").alias(key),
-        F.when(alone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("n_set_links", F.lit(0)).cast("bigint").alias("n_set_links"),
+        F.when(F.col("set").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
+        *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_links", "n_set_links")),
     )
 
 
+def one_of_each_class(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One document of each class of near-duplicates, with its columns as they were.
+
+    The one with the smallest key stays; among rows that share this key, the one whose text has
+    the smallest hash. Rows without a key stay only in classes where no row has one.
+    """
+    classes = _classes(docs, key)
+    best = classes.where("set IS NOT NULL").groupBy("class").agg(F.min(F.struct(F.col("key").isNull().alias("none"), "key", "text_hash")).alias("one"))
+    chosen = best.select(F.col("one.key").alias("_key"), F.col("one.text_hash").alias("_hash"))
+    hashed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
+    has_word = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = hashed.where(has_word).join(chosen, (F.col("text_hash") == F.col("_hash")) & F.col("key").eqNullSafe(F.col("_key")))
+    first = kept.drop("text", "_key", "_hash").dropDuplicates(["key", "text_hash"])
+    return first.select("row.*").unionByName(hashed.where(~has_word).select("row.*"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
     return near_duplicate_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
