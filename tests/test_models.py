@@ -70,3 +70,22 @@ def test_forecast_no_worse_than_flat_mean_in_backtest(spark, data_root):
     mean = train.agg(F.avg("requests")).collect()[0][0]
     flat = test.agg(F.avg(F.abs(F.col("requests") - mean))).collect()[0][0]
     assert mean_absolute_error(hourly_traffic_forecast(train), test) <= 1.05 * flat
+
+
+def test_classifier_expression_equals_the_fitted_model(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from weblogkit.plans import models
+
+    names = models.CLASSIFIER_FEATURES
+    data = spark.range(60).select(
+        *(F.when(F.lit(i) == 0, F.lit(2.0)).otherwise(F.rand(i) * (i + 1)).alias(c) for i, c in enumerate(names)),
+        (F.col("id") % 3 == 0).cast("double").alias("_y"),
+    ).persist()
+    stages = [*models._scaled(names), LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.01)]
+    model = Pipeline(stages=stages).fit(data)
+    both = model.transform(data).select(vector_to_array("probability")[1].alias("a"), models._logistic(model).alias("b"))
+    assert all(abs(r.a - r.b) < 1e-9 for r in both.collect())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from helpers import rows
 from weblogkit import tables
 from weblogkit.cli import main
+from weblogkit.operators.parse import parse_lines
 from weblogkit.operators.sessionize import sessionize
 from weblogkit.plans.job import analyze_landed_lines, analyze_log_folder
 from weblogkit.schemas import SESSIONS
@@ -141,13 +142,13 @@ def test_folder_source_selects_files_and_sessions_span_them(spark, scratch_dir):
     lines = read_log_folder(spark, root)
     assert sorted(r.file_path for r in lines.select("file_path").distinct().collect()) == [
         "a.log", "b.CSV", "bad.log", "c.txt", "d.data"]
-    assert lines.count() == 5
+    assert lines.count() == 6  # the line with undecodable bytes too
     assert read_log_folder(spark, root, on_bad_encoding="skip_file").where("file_path = 'bad.log'").count() == 0
     out = os.path.join(scratch_dir, "out")
     report = analyze_log_folder(spark, root, out)
     got = {(r.ip, r.session_id): r.events_count for r in read_sessions(spark, out).collect()}
     assert got == {("10.0.0.1", 1): 4, ("10.0.0.3", 1): 1}
-    assert report.lines_read == 5
+    assert report.lines_read == 6
     with pytest.raises(ValueError):
         analyze_log_folder(spark, root, os.path.join(root, "inside"))
 
@@ -156,3 +157,28 @@ def test_command_line(spark, scratch_dir):
     root = os.path.join(scratch_dir, "landing")
     _write(os.path.join(root, "a.log"), LINE.format(n=1, m=0) + "\n")
     assert main(["analyze", root, os.path.join(scratch_dir, "out"), "--timeout", "30"]) == 0
+
+
+def test_folder_keeps_lines_with_undecodable_bytes_as_a_line_table_does(spark, scratch_dir):
+    # Made-up lines; the second has a byte that is not UTF-8 in its agent text.
+    good, bad = LINE.format(n=1, m=0), LINE.format(n=2, m=0) + ' "-" "agent'
+    root = os.path.join(scratch_dir, "landing")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.log"), "wb") as f:
+        f.write(good.encode() + b"\n" + bad.encode() + b'\xff"\n')
+    table = spark.createDataFrame([("a.log", 1, good), ("a.log", 2, bad + '�"')], "file_path string, line_no bigint, value string")
+    assert rows(parse_lines(read_log_folder(spark, root)).drop("line_no")) == rows(parse_lines(table).drop("line_no"))
+    assert analyze_log_folder(spark, root, os.path.join(scratch_dir, "out")).requests_parsed == 2
+    assert analyze_log_folder(spark, root, os.path.join(scratch_dir, "out2"), on_bad_encoding="skip_file").status == "no_lines"
+
+
+def test_text_summary_is_utc_while_clocks_are_set_back(spark, scratch_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        one = spark.sql("SELECT 'a' AS ip, 1L AS session_id, timestamp_seconds(1730615400) AS session_start, "
+                        "timestamp_seconds(1730615400) AS session_end, 1L AS events_count")
+        write_sessions(one, os.path.join(scratch_dir, "out"), "text")
+        got = read_sessions(spark, os.path.join(scratch_dir, "out"), "text").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got.session_start == "2024-11-03 06:30:00.0"

@@ -26,13 +26,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("--timeout", type=int, default=30, help="inactivity timeout in minutes")
     run.add_argument("--table", action="store_true", help="INPUT is a Parquet line table")
+    run.add_argument("--bad-encoding", choices=["replace", "drop_line", "skip_file"], default="replace",
+                     help="what to do about bytes that are not UTF-8 in log files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("weblogkit-analyze").getOrCreate()
     if args.table:
         report = analyze_landed_lines(spark.read.parquet(args.input), args.output, args.timeout)
     else:
-        report = analyze_log_folder(spark, args.input, args.output, args.timeout)
+        report = analyze_log_folder(spark, args.input, args.output, args.timeout, on_bad_encoding=args.bad_encoding)
     print(format_report(report))
     return 0 if report.written else 2
 

@@ -57,14 +57,14 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-9,
     max_iterations: int = 1000,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank ``node, rank`` with teleport (1 - damping)/N and dangling mass spread evenly.
 
-    Power iteration until the L1 change of one step is below ``tolerance``; the remaining
-    error is then below ``tolerance * damping / (1 - damping)``. Each step reads the
+    Power iteration until no node's rank changes by more than ``tolerance`` of itself in one
+    step, whatever the number of nodes; raises if that takes over ``max_iterations``. Each step reads the
     previous ranks once (the dangling mass is a scalar aggregate of them), so the plan
     grows linearly until the next checkpoint.
     """
@@ -99,13 +99,15 @@ def pagerank(
         if i % checkpoint_every == 0 or i == max_iterations:
             delta = (
                 new.alias("a").join(rank.alias("b"), "node")
-                .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).collect()[0][0]
+                .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank"))).collect()[0][0]
             )
             rank = new
             if delta is not None and delta < tolerance:
                 break
         else:
             rank = new
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
     steps.release()
     return rank.select("node", "rank")
 

@@ -80,11 +80,12 @@ def analyze_landed_lines(
 
 
 def analyze_log_folder(
-    spark: SparkSession, input_path: str, output_path: str, timeout_minutes: int = 30, preview_rows: int = 5
+    spark: SparkSession, input_path: str, output_path: str, timeout_minutes: int = 30, preview_rows: int = 5,
+    on_bad_encoding: str = "replace",
 ) -> RunReport:
     """The job over a directory of log files (the command-line entry point)."""
     _check_output(input_path, output_path)
-    lines = read_log_folder(spark, input_path)
+    lines = read_log_folder(spark, input_path, on_bad_encoding)
     return _run(status_of_lines(lines), lines, output_path, timeout_minutes, None, preview_rows)
 
 

@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,6 +123,16 @@ def _holdout(ip: Column, share: float) -> Column:
     return F.pmod(F.xxhash64(ip, F.lit("holdout")), F.lit(1000)) < F.lit(int(share * 1000))
 
 
+def _logistic(model) -> Column:
+    """The fitted pipeline's probability as a plain expression, so that no model object is shipped to tasks."""
+    scaler, regression = model.stages[-2:]
+    margin = F.lit(float(regression.intercept))
+    for name, weight, mean, std in zip(CLASSIFIER_FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if std > 0:  # a constant feature is scaled to zero
+            margin = margin + F.lit(float(weight)) * (F.col(name) - F.lit(float(mean))) / F.lit(float(std))
+    return 1 / (1 + F.exp(-margin))
+
+
 def bot_client_classifier(
     features: DataFrame, records: DataFrame, labels: DataFrame, holdout_share: float = 0.2
 ) -> DataFrame:
@@ -156,9 +165,8 @@ def bot_client_classifier(
         *_scaled(CLASSIFIER_FEATURES),
         LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.01, maxIter=100),
     ]).fit(train)
-    scored = model.transform(data)
-    p = vector_to_array("probability")[1]
-    return scored.select(
+    p = _logistic(model)
+    return data.select(
         "ip", p.alias("bot_probability"), (p >= 0.5).alias("is_bot_predicted"), "is_bot_label",
         (F.col("held_out") & F.col("is_bot_label").isNotNull()).alias("held_out"),
     )

@@ -259,9 +259,9 @@ def top_by_count(counts: DataFrame, count_col: str, k: int) -> DataFrame:
     values = counts.groupBy(count_col).agg(F.count(F.lit(1)).alias("_n"))
     above = Window.orderBy(F.col(count_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
-        values.withColumn("rank", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
+        values.withColumn("rank", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1))
         .where(F.col("rank") <= k)
-        .select(count_col, "rank")
+        .select(count_col, F.col("rank").cast("int").alias("rank"))
     )
     return counts.join(F.broadcast(ranks), count_col)
 

@@ -34,8 +34,6 @@ SUFFIX = {"parquet": "", "json": "_json", "csv": "_csv", "text": "_text"}
 
 # Instant text with microseconds and the zone offset, so a read-back gives the same instant.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# Readable UTC time of the text summary: tenths of a second, so whole seconds end in '.0'.
-SUMMARY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
 
 CSV_SCHEMA = T.StructType([f for f in SESSION_SUMMARY.fields] + [T.StructField("events_json", T.StringType())])
 TEXT_SCHEMA = T.StructType([
@@ -92,7 +90,13 @@ def read_version(spark: SparkSession, p: str, fmt: str = "parquet") -> DataFrame
 
 
 def _utc_text(c: str):
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col(c)), SUMMARY_TIME_FORMAT)
+    """Readable UTC time with tenths of a second, so whole seconds end in '.0'."""
+    # Built from the instant itself: a local time is ambiguous when clocks are set back.
+    micros = F.unix_micros(c)
+    day = F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
+    tenths = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / 100_000)
+    parts = [F.floor(tenths / 36_000), F.floor(tenths / 600) % 60, F.floor(tenths / 10) % 60, tenths % 10]
+    return F.when(micros.isNotNull(), F.format_string("%s %02d:%02d:%02d.%d", day.cast("string"), *parts))
 
 
 def events_json(events: str = "events"):

@@ -72,13 +72,13 @@ def drop_undecodable_files(lines: DataFrame) -> DataFrame:
     return lines.join(undecodable_files(lines), "file_path", "left_anti")
 
 
-def read_log_folder(spark: SparkSession, path: str | list[str], on_bad_encoding: str = "drop_line") -> DataFrame:
+def read_log_folder(spark: SparkSession, path: str | list[str], on_bad_encoding: str = "replace") -> DataFrame:
     """Read the log files of a landing directory as cleaned lines ``(file_path, value)``.
 
     Only top-level files with a served-log extension (any case) are read; Spark itself
     skips names starting with ``_`` or ``.``. Every line is a row, blank lines included.
-    ``on_bad_encoding`` is ``"drop_line"`` (drop lines that are not valid UTF-8),
-    ``"skip_file"`` (drop the whole file) or ``"keep"``.
+    ``on_bad_encoding`` is ``"replace"`` (keep every line, with U+FFFD for bytes that are not
+    UTF-8, as in a line table), ``"drop_line"`` or ``"skip_file"`` (drop the whole file).
     """
     raw = (
         spark.read.option("pathGlobFilter", LOG_GLOB)
@@ -87,12 +87,14 @@ def read_log_folder(spark: SparkSession, path: str | list[str], on_bad_encoding:
         .text(path)
         .select(F.col("_metadata.file_name").alias("file_path"), F.col("value"))
     )
-    valid = F.is_valid_utf8(F.col("value").cast("binary"))
-    if on_bad_encoding == "drop_line":
+    valid = F.is_valid_utf8("value")
+    if on_bad_encoding == "replace":
+        raw = raw.withColumn("value", F.make_valid_utf8("value"))
+    elif on_bad_encoding == "drop_line":
         raw = raw.where(valid)
     elif on_bad_encoding == "skip_file":
         bad = raw.where(~valid).select("file_path").distinct()
         raw = raw.join(bad, "file_path", "left_anti")
-    elif on_bad_encoding != "keep":
+    else:
         raise ValueError(f"unknown on_bad_encoding: {on_bad_encoding!r}")
     return cleaned(raw)
