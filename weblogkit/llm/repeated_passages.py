@@ -3,42 +3,46 @@
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a document with a
 smaller id. To find equal strings without comparing everything, texts are cut by *minimizers*:
 the smallest hash among the ``GRAM``-byte strings of a window depends on the window's bytes alone,
-so equal windows have equal minimizers and meet in one shard. Neighbouring windows with one
-minimizer form a piece of at most ``2 * LENGTH - GRAM`` bytes.
+so equal windows have equal minimizers. Neighbouring windows with one minimizer form a piece,
+which is at most ``2 * LENGTH - GRAM`` bytes long unless its text repeats itself.
 
-1. Minimizers that occur in one document only are set aside; what may repeat passes a bit table of
+1. Minimizers that occur in one document only are set aside; what may repeat passes a table of
    fixed size. A fuller table lets more through and never less.
-2. Equal pieces collapse into one with the smallest id, counted map-side.
-3. Each shard builds the suffix array of its pieces by induced sorting, marks the suffixes that
-   share ``LENGTH`` bytes with the one before them, and so finds the smallest id of each string.
-4. These ids meet the pieces' documents again, whose overlapping strings merge into spans.
-
-Matches never cross documents, and strings are judged on the input, not on what is left. Null and
-empty texts and rows without an id lose nothing. Rows that share an id are the same document. An
-empty table gives no rows.
+2. Where all pieces of a minimizer are equal, the smallest id among them settles the matter.
+3. Other pieces may share a part. Each different one goes once, with its smallest id, to a shard,
+   whose suffix array is built by induced sorting. Neighbouring suffixes that share ``LENGTH``
+   bytes are one string, whose smallest id shows where a piece repeats an earlier document.
+4. The findings meet the pieces' documents again, whose overlapping strings merge into spans.
+
+Pieces are told apart by two 64-bit hashes. Matches never cross documents, and strings are judged
+on the input, not on what is left. Null and empty texts and rows without an id lose nothing. Rows
+that share an id are the same document. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..workspace import materialized
+from ..workspace import run_dir
 from .words import Words, mix, slices
 
 LENGTH = 50
 GRAM = 16
-#: Bits of the table of repeated minimizers, as a power of two.
+#: Entries of the table of repeated minimizers, as a power of two.
 TABLE_BITS = 26
 #: Bytes of pieces in one shard's suffix array, about.
 SHARD_BYTES = 4 << 20
 
 _U = np.uint64
+#: A hash for each byte value.
+_BYTE = mix(np.arange(1, 257, dtype=_U))
 
 
 def induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -131,49 +135,84 @@ def _minimizers(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return low[inside], start[inside]
 
 
-def _pieces(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Words]:
-    """Minimizer, first byte, end and text of each piece."""
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, which make sums over bytes independent of their place."""
+    base = 0x9E3779B97F4A7C15
+    return np.cumprod(np.full(n, base, _U)), np.cumprod(np.full(n, pow(base, -1, 2**64), _U))
+
+
+def _pieces(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, Words]:
+    """Minimizer, hash, first byte, end and text of each piece."""
     words = Words(part.column("text"))
     low, start = _minimizers(words.bytes, words.text_at)
     new = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (start[1:] != start[:-1] + 1))) if len(low) else start
-    last = np.append(new[1:], len(low)) - 1
-    text = np.searchsorted(words.text_at, start[new], "right") - 1
-    return low[new], start[new], start[last] + LENGTH, text, words
+    a, b = start[new], start[np.append(new[1:], len(low)) - 1] + LENGTH if len(low) else start
+    up, down = _powers(1 << len(words.bytes).bit_length())
+    total = np.append(_U(0), np.cumsum(_BYTE[words.bytes] * up[: len(words.bytes)]))
+    mark = mix((total[b] - total[a]) * down[a])
+    return low[new], mark, a, b, np.searchsorted(words.text_at, a, "right") - 1, words
 
 
 def _anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece's minimizer, and half of its hash with half of a hash of its document."""
+    half = _U(32)
     for part in slices(batches):
-        low, _, _, text, _ = _pieces(part)
-        doc = part.column("doc").to_numpy()[text]
-        order = np.lexsort((doc, low))
-        low, doc = low[order], doc[order]
-        first = np.flatnonzero(np.append(True, low[1:] != low[:-1])) if len(low) else order
-        last = np.append(first[1:], len(low)) - 1 if len(low) else order
-        yield pa.RecordBatch.from_arrays([pa.array(low[first].view(np.int64)), pa.array(doc[first]), pa.array(doc[last])], ["low", "least", "most"])
-
-
-def _sharded(batches: Iterable[pa.Table]) -> pa.Table:
-    """For each piece of a shard, the smallest document id of every string that starts in it."""
-    pieces = batches.column("piece").to_pylist()
-    size = np.array([len(p) for p in pieces])
-    raw = np.frombuffer(b"\0".join(pieces) + b"\0" * 9, np.uint8)
-    text = raw[: size.sum() + len(size)].astype(np.int64) + 2
-    begin = np.cumsum(size + 1) - size - 1
-    text[begin + size] = 1
-    text = np.append(text, 0)
-    sa = suffix_array(text)
-    owner = np.repeat(np.arange(len(size)), size + 1)
-    sa = sa[sa < len(owner)]
-    sa = sa[sa + LENGTH <= (begin + size)[owner[sa]]]
-    eight = np.ndarray(len(raw) - 7, "<u8", buffer=raw, strides=(1,))
-    common = np.ones(len(sa) - 1, bool)
-    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-        common &= eight[sa[1:] + k] == eight[sa[:-1] + k]
-    first = np.flatnonzero(np.append(True, ~common))
-    least = np.minimum.reduceat(batches.column("least").to_numpy()[owner[sa]], first)
-    found = np.zeros(len(owner), np.int64)
-    found[sa] = np.repeat(least, np.diff(np.append(first, len(sa))))
-    return pa.table({"piece": pieces, "firsts": [found[b : b + n - LENGTH + 1] for b, n in zip(begin, size)]})
+        low, mark, _, _, text, _ = _pieces(part)
+        doc = part.column("doc").to_numpy().view(_U)
+        doc = (doc + (doc >> half) * _U(0x9E3779B1)) & _U(2**32 - 1)
+        seen = (mark >> half << half) | doc[text]
+        yield pa.RecordBatch.from_arrays([pa.array((low & _U(2**48 - 1)).view(np.int64)), pa.array(seen.view(np.int64))], ["anchor", "seen"])
+
+
+def _by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted pieces in tables of about ``SHARD_BYTES``, with all pieces of a minimizer in one table."""
+    held, size, limit = [], 0, SHARD_BYTES
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            table = pa.Table.from_batches(held)
+            low = table.column("low").to_numpy()
+            cut = int(np.searchsorted(low, low[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held = table.slice(cut).to_batches()
+            size = sum(b.nbytes for b in held)
+            limit = SHARD_BYTES + 2 * size
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each piece, the runs of strings in it that also start in a document before its own first one."""
+    for shard in _by_anchor(batches):
+        pieces = shard.column("piece").to_pylist()
+        size = np.array([len(p) for p in pieces])
+        raw = np.frombuffer(b"\0".join(pieces) + b"\0" * 9, np.uint8)
+        text = raw[: size.sum() + len(size)].astype(np.int64) + 2
+        begin = np.cumsum(size + 1) - size - 1
+        text[begin + size] = 1
+        sa = suffix_array(np.append(text, 0))
+        owner = np.repeat(np.arange(len(size)), size + 1)
+        sa = sa[sa < len(owner)]
+        sa = sa[sa + LENGTH <= (begin + size)[owner[sa]]]
+        eight = np.ndarray(len(raw) - 7, "<u8", buffer=raw, strides=(1,))
+        common = np.ones(len(sa) - 1, bool)
+        for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            common &= eight[sa[1:] + k] == eight[sa[:-1] + k]
+        first = np.flatnonzero(np.append(True, ~common))
+        own = shard.column("least").to_numpy()[owner[sa]]
+        earlier = np.zeros(len(owner) + 2, bool)
+        earlier[sa + 1] = np.repeat(np.minimum.reduceat(own, first), np.diff(np.append(first, len(sa)))) < own
+        a = np.flatnonzero(earlier[1:-1] & ~earlier[:-2])
+        b = np.flatnonzero(earlier[1:-1] & ~earlier[2:]) + LENGTH
+        at = begin[owner[a]]
+        runs = pa.StructArray.from_arrays([pa.array(a - at, pa.int32()), pa.array(b - at, pa.int32())], ["a", "b"])
+        edges = np.searchsorted(owner[a], np.arange(len(size) + 1)).astype(np.int32)
+        found = pa.ListArray.from_arrays(pa.array(edges), runs)
+        names = ["low", "mark", "least"]
+        yield pa.RecordBatch.from_arrays([*(shard.column(c).combine_chunks() for c in names), found], [*names, "runs"])
 
 
 def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,34 +239,56 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the ``kept`` bytes of each document row."""
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.xxhash64("text").alias("text_hash"), "text")
     known = rows.where("doc IS NOT NULL AND text IS NOT NULL")
-    anchors = known.select("doc", "text").mapInArrow(_anchored, "low bigint, least bigint, most bigint")
-    repeated = anchors.groupBy("low").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
-    bit = F.shiftrightunsigned("low", 64 - TABLE_BITS)
-    table = np.zeros(1 << TABLE_BITS - 6, np.int64)  # the table has this size whatever the input
-    words = repeated.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(low, {64 - TABLE_BITS}) & 63 AS INT))")).alias("bits")).toPandas()
+    anchors = known.select("doc", "text").mapInArrow(_anchored, "anchor bigint, seen bigint")
+    repeated = anchors.groupBy("anchor").agg(F.min("seen").alias("x"), F.max("seen").alias("y")).where("x != y")
+    # Two bits an entry: the minimizer repeats, and its pieces differ. The table has this size whatever the input.
+    # Minimizers are small numbers, so only their last bits spread evenly.
+    entry = F.pmod("anchor", F.lit(1 << TABLE_BITS))
+    kind = F.when(F.shiftright("x", 32) == F.shiftright("y", 32), 1).otherwise(3).cast("bigint")
+    place = (F.pmod(entry, F.lit(32)) * 2).cast("int")
+    words = repeated.select(F.shiftright(entry, 5).alias("at"), F.call_function("shiftleft", kind, place).alias("bits"))
+    words = words.groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    table = np.zeros(1 << TABLE_BITS - 5, np.int64)
     table[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
+    shared = docs.sparkSession.sparkContext.broadcast(table.view(_U))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            low, a, b, text, words = _pieces(part)
-            some = np.flatnonzero(shared.value[low >> _U(64 - TABLE_BITS)])
-            data, rows = words.bytes.tobytes(), pa.array(text[some])
+            low, mark, a, b, text, words = _pieces(part)
+            entry = low & _U((1 << TABLE_BITS) - 1)
+            kind = shared.value[entry >> _U(5)] >> (entry & _U(31)) * _U(2) & _U(3)
+            some = np.flatnonzero(kind)
+            low, mark, a, b, text, mixed = low[some], mark[some], a[some], b[some], text[some], kind[some] > 1
+            doc = part.column("doc").to_numpy()[text]
+            # A piece's bytes go along once a slice, with its smallest document.
+            order = np.flatnonzero(mixed)
+            order = order[np.lexsort((doc[order], mark[order], low[order]))]
+            new = np.append(True, (low[order][1:] != low[order][:-1]) | (mark[order][1:] != mark[order][:-1]))[: len(order)]
+            data, pieces = words.bytes.tobytes(), np.full(len(some), None, object)
+            for i in order[new]:
+                pieces[i] = data[a[i] : b[i]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(low[some].view(np.int64)), part.column("doc").take(rows), part.column("text_hash").take(rows),
-                 pa.array(a[some] - words.text_at[text[some]]), pa.array([data[x:y] for x, y in zip(a[some], b[some])], pa.binary())],
-                ["low", "doc", "text_hash", "at", "piece"],
+                [pa.array(low.view(np.int64)), pa.array(mark.view(np.int64)), pa.array(doc), part.column("text_hash").take(pa.array(text)),
+                 pa.array(a - words.text_at[text], pa.int32()), pa.array(b - a, pa.int32()), pa.array(mixed), pa.array(pieces, pa.binary())],
+                ["low", "mark", "doc", "text_hash", "at", "n", "mixed", "piece"],
             )
 
-    pieces = materialized(known.mapInArrow(cut, "low bigint, doc bigint, text_hash bigint, at bigint, piece binary"))
-    distinct = materialized(pieces.groupBy("low", "piece").agg(F.min("doc").alias("least")))
-    shards = (distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) // SHARD_BYTES + 1
-    firsts = distinct.groupBy(F.pmod("low", F.lit(shards)).alias("shard")).applyInArrow(_sharded, "piece binary, firsts array<bigint>")
-    # Runs of strings that start in an earlier document, as byte spans of the text.
-    edge = "filter(transform(firsts, (f, i) -> IF(f < doc AND coalesce(get(firsts, i {}) >= doc, true), i, NULL)), i -> i IS NOT NULL)"
-    runs = F.expr(f"zip_with({edge.format('- 1')}, {edge.format('+ 1')}, (x, y) -> struct(at + x AS a, at + y + {LENGTH} AS b))")
+    folder = run_dir(docs.sparkSession, "passages")
+    known.mapInArrow(
+        cut, "low bigint, mark bigint, doc bigint, text_hash bigint, at int, n int, mixed boolean, piece binary"
+    ).write.option("compression", "zstd").parquet(folder)
+    pieces = docs.sparkSession.read.parquet(folder)
+    least = F.min("doc").alias("least")
+    runs = "array<struct<a: int, b: int>>"
+    equal = pieces.where("NOT mixed").groupBy("low", "mark").agg(least, F.max("doc").alias("most")).where("least < most")
+    different = pieces.where("piece IS NOT NULL").groupBy("low", "mark").agg(least, F.min("piece").alias("piece"))
+    compared = different.repartition("low").sortWithinPartitions("low").mapInArrow(_compared, f"low bigint, mark bigint, least bigint, runs {runs}")
+    found = equal.select("low", "mark", "least", F.lit(None).cast(runs).alias("runs")).union(compared)
+    # A piece whose first document is an earlier one goes whole.
+    whole, parts = "array(struct(at AS a, at + n AS b))", "transform(runs, r -> struct(at + r.a AS a, at + r.b AS b))"
     spans = (
-        pieces.join(firsts, "piece").select("doc", "text_hash", runs.alias("runs")).where("size(runs) > 0")
+        pieces.drop("piece", "mixed").join(found, ["low", "mark"]).where("doc > least OR size(runs) > 0")
+        .select("doc", "text_hash", F.expr(f"IF(doc > least, {whole}, {parts})").alias("runs"))
         .groupBy("doc", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("spans"))
     )
     cleaned = rows.join(spans, ["doc", "text_hash"], "left").select("doc", "text", "spans").mapInArrow(
