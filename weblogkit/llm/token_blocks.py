@@ -118,21 +118,23 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         tokenizer, part = _tokenizer(tokenizer_json.value), TaskContext.get().partitionId()
-        for number, rows in enumerate(slices(batches)):
+        before = 0
+        for rows in slices(batches):
             ids, lengths = encode(tokenizer, rows.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64()),
+                    pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(ids)], pa.int64()),
                     pa.array([rows.column("key").to_pylist()], pa.list_(rows.column("key").type)),
                     pa.array([lengths], pa.list_(pa.int64())), pa.array([pack(ids)], pa.binary()),
                 ],
-                ["part", "number", "n_ids", "keys", "lengths", "ids"],
+                ["part", "before", "n_ids", "keys", "lengths", "ids"],
             )
+            before += len(ids)
 
     ordered = docs.select(F.col(key).alias("key"), "text").repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", "text")
     kind = docs.schema[key].dataType.simpleString()
     ordered.mapInArrow(
-        segments, f"part int, number int, n_ids bigint, keys array<{kind}>, lengths array<bigint>, ids binary"
+        segments, f"part int, before bigint, n_ids bigint, keys array<{kind}>, lengths array<bigint>, ids binary"
     ).write.parquet(folder)
 
 
@@ -158,13 +160,10 @@ def _checked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_index(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
     """Per document of a written stream: its key, the ids before it, its number of ids and their CRC-32."""
     segments = spark.read.parquet(folder)
-    # Sums per part first: the one window over all of them has a row for each part only.
-    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    inside = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("part", "number", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("inner")).join(parts, "part")
-    placed = segments.join(starts, ["part", "number"]).select("keys", "lengths", "ids", (F.col("part_start") + F.col("inner")).alias("start"))
+    # A segment knows the ids before it in its part, so only parts, as few as the writing tasks, are summed and sent around.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"))
+    placed = segments.join(F.broadcast(parts), "part").select("keys", "lengths", "ids", (F.col("part_start") + F.col("before")).alias("start"))
     kind = segments.schema["keys"].dataType.elementType.simpleString()
     return placed.mapInArrow(_checked, f"key {kind}, start bigint, n_tokens bigint, ids_crc32 bigint").withColumnRenamed("key", key)
 
