@@ -13,7 +13,8 @@ from weblogkit.operators.parse import parse_lines
 from weblogkit.operators.sessionize import event_positions, session_summaries
 from weblogkit.plans.sessions import site_search_terms
 from weblogkit.plans.traffic import (
-    client_daily_rollup, client_peak_rate, endpoint_bandwidth, error_spikes_hourly, rolling_active_clients,
+    client_daily_rollup, client_network_traffic, client_peak_rate, endpoint_bandwidth, error_spikes_hourly, hourly_traffic,
+    rolling_active_clients, status_daily, top_clients,
 )
 
 
@@ -189,3 +190,21 @@ def test_search_terms_decoding_depth_and_follow_through(spark):
         None: (2, 1, 1, 1, 0, 0),
         "caf\u00e9": (1, 1, 1, None, 0, 1),
     }
+
+
+def test_byte_totals_beyond_a_long_are_unknown(spark):
+    largest = 2**63 - 1
+    texts = [_line("10.0.0.1", "10:00:00", "/a", largest), _line("10.0.0.2", "10:00:05", "/a", largest), _line("10.0.0.1", "11:00:00", "/b", 5)]
+    requests = parse_lines(lines_df(spark, texts))
+    assert {r.endpoint: r.total_bytes for r in endpoint_bandwidth(requests).collect()} == {"/a": None, "/b": 5}
+    assert {r.hour.hour: r.bytes for r in hourly_traffic(requests).collect()} == {10: None, 11: 5}
+    assert [r.bytes for r in status_daily(requests).collect()] == [None]
+    assert [r.total_bytes for r in client_network_traffic(requests).collect()] == [None]
+
+
+def test_top_clients_keep_ties_at_the_cut(spark):
+    # Made up: one client with three requests, then 20 with two, which all share second place; those with one miss the cut.
+    counts = {"10.0.0.1": 3, **{f"10.0.1.{i}": 2 for i in range(18)}, "10.0.2.1": 2, "10.0.2.2": 2, "10.0.3.1": 1, "10.0.3.2": 1}
+    texts = [_line(ip, f"10:00:0{k}", "/a", 1) for ip, n in counts.items() for k in range(n)]
+    got = {r.ip for r in top_clients(parse_lines(lines_df(spark, texts))).collect()}
+    assert got == {ip for ip, n in counts.items() if n > 1}

@@ -53,7 +53,7 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_distinct("ip").alias("distinct_clients"),
-            F.sum("bytes").alias("bytes"),
+            F.try_sum("bytes").alias("bytes"),
         )
     )
 
@@ -61,7 +61,7 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
 def status_daily(requests: DataFrame) -> DataFrame:
     """Requests and bytes per UTC day (NULL for unknown times) and status."""
     return requests.groupBy(utc_date("timestamp").alias("day"), "status").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")
+        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("bytes")
     )
 
 
@@ -138,21 +138,21 @@ def client_status_profile(requests: DataFrame) -> DataFrame:
 def endpoint_bandwidth(requests: DataFrame) -> DataFrame:
     """Per endpoint: requests, requests with a known size, total, mean and largest bytes, share of all bytes.
 
-    A size too large for a long is NULL and counts as unknown. The grand total is summed
+    A size too large for a long is NULL and counts as unknown; so is a total. The grand total is summed
     from the per-endpoint rows (the same exchange, reused) and attached as a one-row
     broadcast; the share is NULL when no size is known at all.
     """
     per = requests.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("bytes").alias("sized_requests"),
-        F.sum("bytes").alias("total_bytes"),
+        F.try_sum("bytes").alias("total_bytes"),
         F.avg("bytes").alias("mean_bytes"),
         F.max("bytes").alias("max_bytes"),
     )
-    total = per.agg(F.sum("total_bytes").alias("_all"))
+    total = per.agg(F.sum(F.col("mean_bytes") * F.col("sized_requests")).alias("_all"))
     return with_one_row(per, total).select(
         "endpoint", "requests", "sized_requests", "total_bytes", "mean_bytes", "max_bytes",
-        F.try_divide(F.col("total_bytes").cast("double"), F.col("_all").cast("double")).alias("bytes_share"),
+        F.try_divide(F.col("total_bytes").cast("double"), F.col("_all")).alias("bytes_share"),
     )
 
 
@@ -173,7 +173,7 @@ def client_network_traffic(requests: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("status").between(400, 499)).alias("e4"),
             F.count_if(_is_5xx()).alias("e5"),
-            F.sum("bytes").alias("b"),
+            F.sum(F.col("bytes").cast("decimal(20,0)")).alias("b"),
             F.min("timestamp").alias("first"),
             F.max("timestamp").alias("last"),
         )
@@ -183,7 +183,7 @@ def client_network_traffic(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clients"),
         F.sum("e4").alias("errors_4xx"),
         F.sum("e5").alias("errors_5xx"),
-        F.sum("b").alias("total_bytes"),
+        F.sum("b").try_cast("bigint").alias("total_bytes"),
         F.min("first").alias("first_seen"),
         F.max("last").alias("last_seen"),
     )
@@ -229,7 +229,7 @@ def client_daily_rollup(requests: DataFrame, summaries: DataFrame) -> DataFrame:
         .groupBy("ip", utc_date("timestamp").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.sum("bytes").alias("total_bytes"),
+            F.try_sum("bytes").alias("total_bytes"),
             F.count_distinct("endpoint").alias("distinct_endpoints"),
             *[F.count_if(c).alias(n) for n, c in classes.items()],
             F.count_if(~s.between(200, 599) | s.isNull()).alias("other"),
@@ -466,7 +466,7 @@ def client_activity(requests: DataFrame, keyed_requests: DataFrame, dedupe_keys:
         F.count(F.lit(1)).alias("requests"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.sum("bytes").alias("total_bytes"),
+        F.try_sum("bytes").alias("total_bytes"),
         F.count_distinct("endpoint").alias("distinct_endpoints"),
     )
     sessions = (
