@@ -6,7 +6,6 @@ without one; it then gets a fresh folder of its own, made once per session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,15 +34,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` computed once, written to the shared checkpoint folder and read back.
 
