@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from weblogkit.llm import (
@@ -121,6 +122,15 @@ def test_language_model_sums_to_one(docs, empty):
     assert maxent_lm.score(empty, model, counts).count() == 0
 
 
+def test_language_model_fits_every_training_document(spark):
+    # Made-up texts: each has a word that no other text has.
+    texts = [f"only{i} same" for i in range(3000)]
+    model, _ = maxent_lm.train(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    tokens, at = maxent_lm._tokens(pa.array(texts))
+    _, _, rows, _, _ = next(model._steps(maxent_lm._features(tokens, at), model.find(tokens)[1]))
+    assert model.weights[0][rows].any(-1).all()
+
+
 def test_token_blocks(spark, docs, texts, scratch_dir):
     for n in (0, 1, 1023, 1025, 5000):
         ids = np.random.default_rng(n).integers(0, 2**32 - 1 if n % 2 else 90, n).astype(np.uint32)
