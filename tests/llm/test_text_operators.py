@@ -131,6 +131,21 @@ def test_language_model_fits_every_training_document(spark):
     assert model.weights[0][rows].any(-1).all()
 
 
+def test_language_model_tells_rare_words_apart(spark):
+    # Made-up pairs: each of 1,500 words is always followed by a partner of its own.
+    pairs = [f"a{i} b{i}" for i in range(1500)]
+    rows = [(i, " ".join(pairs[(7 * i + k) % 1500] for k in range(30))) for i in range(4000)]
+    model, _ = maxent_lm.train(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert len(model.leaves) > 1000
+    tokens, at = maxent_lm._tokens(pa.array(pairs))
+    features, places = maxent_lm._features(tokens, at), model.find(tokens)[1]
+    right = model.log10(features[1::3], places[1::3])
+    wrong = model.log10(features[1::3], np.roll(places[1::3], 1))
+    assert (right > wrong).mean() > 0.95
+    every = np.arange(maxent_lm.CLASSES * maxent_lm.MEMBERS + len(model.leaves))
+    assert (10 ** model.log10(np.repeat(features[1:2], len(every), 0), every)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_token_blocks(spark, docs, texts, scratch_dir):
     for n in (0, 1, 1023, 1025, 5000):
         ids = np.random.default_rng(n).integers(0, 2**32 - 1 if n % 2 else 90, n).astype(np.uint32)
