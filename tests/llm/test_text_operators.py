@@ -1,6 +1,7 @@
 """The text operators against brute force, on small made-up texts with odd rows among them."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -73,6 +74,18 @@ def test_decontamination_finds_substituted_passages(spark, docs, texts, empty):
     assert decontaminate.matches(empty, items).count() == decontaminate.matches(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", range(5, 15))
+def test_decontamination_finds_every_allowed_substitution(n):
+    item = [f"w{i}" for i in range(n)]
+    # Made-up documents: the item with every choice of up to three words replaced, between other words.
+    changes = [c for k in range(4) for c in itertools.combinations(range(n), k)]
+    texts = [" ".join(["before", *("other" if i in c else w for i, w in enumerate(item)), "after"]) for c in changes]
+    found = {text for text, _ in decontaminate._Seeds([1], [" ".join(item)]).found_in(pa.array(texts))}
+    size = min(n, decontaminate.WINDOW)
+    fewest = [min(sum(lo <= i < lo + size for i in c) for lo in range(n - size + 1)) for c in changes]
+    assert found == {i for i, k in enumerate(fewest) if size - k >= decontaminate.SIMILARITY * size}
+
+
 def test_repeated_passages(docs, texts, empty):
     got = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
     seen = set()

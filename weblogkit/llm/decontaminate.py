@@ -6,7 +6,9 @@ are hashed under the same masks; where hashes meet, the item is laid along the d
 that offset and the words around the hit are compared. A document is contaminated when, in
 some window of ``WINDOW`` aligned words (the whole item if it is shorter), at least
 ``SIMILARITY`` of the words agree. The masks hit every such window with up to two
-substitutions.
+substitutions. Items too short for them have masks of their own length: the item is cut into
+blocks, and each mask leaves out as many of them as the item may have substituted words, so one
+mask always misses all substitutions.
 
 The benchmark is read in blocks of bounded size, each broadcast to one pass over the
 documents; ordinary benchmarks fit one block, and a larger one costs more passes, not more
@@ -20,6 +22,7 @@ are each reported, and an empty table on either side gives no matches.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from .words import Words, slices
 
 MASKS = ("11001011", "11010011")
+#: Words from which on an item is searched with ``MASKS``.
+MASKED_WORDS = 12
 WINDOW = 13
 SIMILARITY = 0.8
 #: Shorter items are too common as phrases to show that a document holds them.
@@ -45,6 +50,14 @@ def _places(mask: str) -> list[int]:
     return [i for i, c in enumerate(mask) if c == "1"]
 
 
+def _short_masks(n: int) -> list[list[int]]:
+    """Places of masks for items of ``n`` words, of which one is intact whatever allowed words are substituted."""
+    allowed = next(k for k in range(n) if n - k - 1 < SIMILARITY * n)
+    # Few blocks need few masks, but a seed of under four words would hit too often.
+    blocks = next(b for b in range(allowed + 2, n + 1) if b == n or n - allowed * -(-n // b) >= 4)
+    return [[i for i in range(n) if i * blocks // n not in out] for out in combinations(range(blocks), allowed)]
+
+
 class _Seeds:
     """The benchmark items of one block: their words, and a sorted table of their seed hashes."""
 
@@ -52,16 +65,15 @@ class _Seeds:
         words = Words(pc.utf8_lower(pa.array(texts, pa.string())))
         self.ids = ids
         self.items = [words.hashes[a:b] for a, b in zip(words.word_at[:-1], words.word_at[1:])]
-        # An item shorter than a mask is looked for as one unbroken run of its own length.
-        span = len(MASKS[0])
-        short = {n for n in words.counts.tolist() if LEAST_WORDS <= n < span}
-        self.patterns = [(_places(m), None) for m in MASKS] + [(list(range(n)), n) for n in sorted(short)]
+        short = {n for n in words.counts.tolist() if LEAST_WORDS <= n < MASKED_WORDS}
+        self.patterns = [(_places(m), None) for m in MASKS] + [(m, n) for n in sorted(short) for m in _short_masks(n)]
         self.tables = []
         for places, only in self.patterns:
             h, first = words.picked(places)
             item = words.text_of[first] if len(first) else first
-            fits = words.counts[item] == only if only else words.counts[item] >= span
-            h, item, at = h[fits], item[fits], (first - words.word_at[item])[fits]
+            at = first - words.word_at[item]
+            fits = (words.counts[item] == only) & (at == 0) if only else words.counts[item] >= MASKED_WORDS
+            h, item, at = h[fits], item[fits], at[fits]
             order = np.argsort(h, kind="stable")
             known = np.zeros(1 << _FILTER_BITS, bool)
             known[h >> np.uint64(64 - _FILTER_BITS)] = True
