@@ -111,6 +111,16 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mixed_documents_hold_the_words_counted(spark):
+    # Made-up texts: one is far longer than its source's other ones.
+    texts = ["\n a  b\tc " * n for n in (1, 2, 900, 3, 1, 40, 7, 5)]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    counted = mixing.mix(mixing.with_sizes(docs)).groupBy("source").agg({"taken": "sum"}).collect()
+    mixed = mixing.mixed_documents(docs).collect()
+    assert dict(counted) == {s: sum(len(r.text.split()) for r in mixed if r.source == s) for s in "ab"}
+    assert all(texts[r.doc_id].startswith(r.text) for r in mixed)
+
+
 def test_shards_are_even_and_gapless(docs, empty):
     rows = sharding.shard_documents(docs.where("doc_id < 43"), 3).toPandas()
     assert rows.groupby("shard")["size"].sum().max() < 1.3 * rows["size"].sum() / 3

@@ -40,6 +40,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its n-th word."""
+    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), n.cast("int")), "")
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """``source, source_size, all_size, target`` from per-source sums ``source, source_size``.
 
@@ -114,10 +119,10 @@ def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
         blocks, F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") == F.col("_block"))
     )
     again = F.greatest(F.lit(0), F.least(F.col("more") - F.col("before"), F.col("size")))
-    whole = F.col("times") + F.when(2 * again >= F.greatest("size", F.lit(1)), 1).otherwise(0)
+    takings = F.col("times") + F.when(again > 0, 1).otherwise(0)
     return placed.select(
         *sized.columns, "source_size", "target", (F.col("times") * F.col("size") + again).alias("taken"),
-        F.slice("shards", F.lit(1), whole.cast("int")).alias("shards"),
+        F.slice("shards", F.lit(1), takings.cast("int")).alias("shards"),
     )
 
 
@@ -125,13 +130,15 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", seed: int = 17) -> Dat
     """The mix as documents: one row for each time a document is taken, with its columns, its
     output ``shard`` and the ``shuffle_key`` to sort the shard by.
 
-    Texts stay whole, so the one document per source that is taken in part counts as taken if
-    at least half of it is. Clashing input columns are replaced.
+    The one document per source that is taken in part has its text cut after the words taken, so
+    that the mix holds exactly the words that ``mix`` counts. Clashing input columns are replaced.
     """
-    rows = mix(with_sizes(docs, key, seed), seed).select("row", "draw", F.posexplode("shards").alias("taking", "_shard"))
+    rows = mix(with_sizes(docs, key, seed), seed).select("row", "draw", "size", "taken", F.posexplode("shards").alias("taking", "_shard"))
+    words = F.col("taken") - F.col("taking") * F.col("size")
+    text = F.when(words < F.col("size"), first_words(F.col("row.text"), words)).otherwise(F.col("row.text"))
     names = [c for c in docs.columns if c not in ("shard", "shuffle_key")]
     return rows.select(
-        *(F.col("row")[c].alias(c) for c in names), F.col("_shard").alias("shard"), F.xxhash64("draw", "taking").alias("shuffle_key")
+        *((text if c == "text" else F.col("row")[c]).alias(c) for c in names), F.col("_shard").alias("shard"), F.xxhash64("draw", "taking").alias("shuffle_key")
     )
 
 
