@@ -33,8 +33,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats and leaves out documents so that sources meet their target weights."""
-    return mixed_documents(docs).select(*docs.columns)
+    """Repeats and leaves out documents so that sources meet their target weights; each shard of the mix is shuffled."""
+    return mixed_documents(docs).orderBy("shard", "shuffle_key").select(*docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

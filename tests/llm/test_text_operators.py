@@ -8,7 +8,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weblogkit.llm import (
     chat, decontaminate, language_id, maxent_lm, mixing, near_duplicates, quality, repeated_passages, sharding, token_blocks,
 )
@@ -111,6 +113,23 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_deals_used_takings_evenly(spark):
+    # Made-up texts of one word each, one source; every block is taken once or twice.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'w' AS text", "'a' AS source")
+    sized = mixing.with_sizes(docs).withColumn("block", F.pmod("draw", F.lit(500)))
+    sources = mixing.source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    blocks = mixing._blocks(sized, sources, 17).collect()
+    assert all(len(r.shards) == r.times + (r.more > 0) for r in blocks)
+    dealt = [sum(r.shards.count(s) for r in blocks) for s in range(2**mixing.LEVELS)]
+    assert max(dealt) - min(dealt) <= 1
+
+
+def test_written_mix_is_shuffled_by_shard(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'w' AS text", "'a' AS source")
+    wanted = [r.doc_id for r in mixing.mixed_documents(docs).orderBy("shard", "shuffle_key").collect()]
+    assert [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()] == wanted
+
+
 def test_mixed_documents_hold_the_words_counted(spark):
     # Made-up texts: one is far longer than its source's other ones.
     texts = ["\n a  b\tc " * n for n in (1, 2, 900, 3, 1, 40, 7, 5)]

@@ -71,7 +71,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Per block: ``times`` that all of it is taken, ``more`` words taken once again, and the
+    """Per block that is taken: ``times`` that all of it is, ``more`` words taken once again, and the
     output shard of each taking (``shards``)."""
     in_source = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     words = docs.groupBy("source", "block").agg(F.sum("size").alias("words"))
@@ -80,8 +80,9 @@ def _blocks(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         F.round("target").cast("bigint").alias("goal"), "source_size",
     )
     rest = F.col("goal") - F.col("times") * F.col("source_size") - F.coalesce(F.sum("words").over(in_source), F.lit(0))
+    takings = F.col("times") + F.when(F.col("more") > 0, 1).otherwise(0)
     drawn = quota.withColumn("more", F.greatest(F.lit(0), F.least(rest, F.col("words")))).withColumn(
-        "taking", F.explode(F.sequence(F.lit(0), F.col("times") + F.when(F.col("more") > 0, 1).otherwise(0)))
+        "taking", F.explode(F.when(takings > 0, F.sequence(F.lit(0), takings - 1)))
     )
     node = drawn.withColumn("shard", F.lit(0))
     for level in range(LEVELS):
@@ -116,13 +117,13 @@ def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
     blocks = blocks.withColumnsRenamed({"source": "_of", "block": "_block"})
     before = Window.partitionBy("source", "block").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).join(
-        blocks, F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") == F.col("_block"))
-    )
+        blocks, F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") == F.col("_block")), "left"
+    ).fillna(0, ["times", "more"])
     again = F.greatest(F.lit(0), F.least(F.col("more") - F.col("before"), F.col("size")))
     takings = F.col("times") + F.when(again > 0, 1).otherwise(0)
     return placed.select(
         *sized.columns, "source_size", "target", (F.col("times") * F.col("size") + again).alias("taken"),
-        F.slice("shards", F.lit(1), takings.cast("int")).alias("shards"),
+        F.coalesce(F.slice("shards", F.lit(1), takings.cast("int")), F.array().cast("array<int>")).alias("shards"),
     )
 
 
