@@ -5,7 +5,7 @@ import datetime
 
 import duckdb
 
-TABLES = ["access_lines", "log_files", "request_records", "session_store", "client_labels"]
+TABLES = ["access_lines", "log_files", "request_records", "session_store", "client_labels", "label_history", "request_timings"]
 
 
 def norm(v):

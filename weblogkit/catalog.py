@@ -18,10 +18,14 @@ from .operators import graph as G
 from .operators.parse import parse_lines
 from .operators.sessionize import event_positions, event_transitions, session_count, session_summaries, sessionize
 from .plans import audience as A
+from .plans import bans as B
+from .plans import campaigns as C
 from .plans import job as J
+from .plans import latency as LT
 from .plans import lines as L
 from .plans import models as M
 from .plans import records as R
+from .plans import renumbering as N
 from .plans import sessions as S
 from .plans import store as ST
 from .plans import traffic as T
@@ -330,6 +334,25 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
     return with_one_row(counts, sessions).select("lines_read", "requests_parsed", "sessions")
 
 
+def session_id_map(spark: SparkSession, d: str, landed_before: str = "2024-03-15") -> DataFrame:
+    """Session ids of a run over the files landed before a UTC date, and those of a run over all files."""
+    keyed = _keyed(spark, d)
+    cutoff = F.lit(f"{landed_before} 00:00:00+00:00").cast("timestamp")
+    landed = tables.log_files(spark, d).where(F.col("landed_at") < cutoff).select("file_path")
+    earlier = session_summaries(keyed.join(landed, "file_path", "left_semi"), TIMEOUT, dedupe_keys=LINE_KEY)
+    return N.session_id_map(earlier, session_summaries(keyed, TIMEOUT, dedupe_keys=LINE_KEY))
+
+
+def client_bans(spark: SparkSession, d: str) -> DataFrame:
+    """Bans that five failed requests within ten minutes would have caused, and what each would have blocked."""
+    return B.client_bans(_requests(spark, d))
+
+
+def campaign_attribution(spark: SparkSession, d: str) -> DataFrame:
+    """Touches of each campaign link and the checkouts within seven days that followed it last."""
+    return C.campaign_attribution(_requests(spark, d))
+
+
 # ---- edge feed ----------------------------------------------------------------------------
 
 def dedup_request_records(spark: SparkSession, d: str) -> DataFrame:
@@ -340,6 +363,14 @@ def late_request_records(spark: SparkSession, d: str) -> DataFrame:
     return R.late_request_records(tables.request_records(spark, d))
 
 
+def endpoint_latency(spark: SparkSession, d: str) -> DataFrame:
+    return LT.endpoint_latency(tables.request_records(spark, d), tables.request_timings(spark, d))
+
+
+def client_latency(spark: SparkSession, d: str) -> DataFrame:
+    return LT.client_latency(tables.request_records(spark, d), tables.request_timings(spark, d))
+
+
 def sessionize_records(spark: SparkSession, d: str) -> DataFrame:
     return R.sessionize_records(tables.request_records(spark, d), TIMEOUT)
 

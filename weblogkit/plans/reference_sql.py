@@ -428,3 +428,45 @@ SQL["session_funnel"] = _with(
   CASE s.step WHEN 1 THEN n1 WHEN 2 THEN n2 ELSE n3 END / nullif(total, 0) AS share_of_sessions,
   CASE s.step WHEN 1 THEN n1 / nullif(total, 0) WHEN 2 THEN n2 / nullif(n1, 0) ELSE n3 / nullif(n2, 0) END AS step_conversion
 FROM steps s, n"""
+
+SQL["campaign_attribution"] = _with(
+    _REQUESTS,
+    """found AS (
+  SELECT row_number() OVER () AS id, ip, "timestamp" AS ts,
+         status < 400 AND split_part(endpoint, '?', 1) = '/checkout' AS checkout,
+         list_filter(CASE WHEN contains(endpoint, '?') THEN string_split(substr(endpoint, instr(endpoint, '?') + 1), '&') ELSE [] END,
+                     lambda p: starts_with(p, 'utm_source=') AND length(p) > 11)[1][12:] AS campaign
+  FROM requests WHERE "timestamp" IS NOT NULL
+)""",
+    """credited AS (
+  SELECT c.id, arg_min(t.campaign, {'ago': epoch_us(c.ts) - epoch_us(t.ts), 'campaign': t.campaign}) AS campaign
+  FROM found c LEFT JOIN found t
+    ON t.ip = c.ip AND t.campaign IS NOT NULL AND t.ts <= c.ts AND t.ts >= c.ts - INTERVAL 7 DAY
+  WHERE c.checkout GROUP BY c.id
+)""",
+) + """SELECT campaign, CAST(sum(touch) AS BIGINT) AS touches, CAST(sum(1 - touch) AS BIGINT) AS checkouts
+FROM (SELECT campaign, 1 AS touch FROM found WHERE campaign IS NOT NULL UNION ALL SELECT campaign, 0 FROM credited)
+GROUP BY campaign"""
+SQL["session_id_map"] = _with(
+    _REQUESTS,
+    """early_requests AS (SELECT r.* FROM requests r JOIN log_files f USING (file_path)
+  WHERE timezone('UTC', f.landed_at) < TIMESTAMP '2024-03-15')""",
+    _SESSIONS,
+    f"old_run AS (SELECT * FROM ({SESSIONS_SQL_TEMPLATE.format(timeout_s=1800).replace('FROM requests', 'FROM early_requests', 1)}))",
+    """mapped AS (
+  SELECT o.ip, o.session_id AS old_id, n.session_id AS new_id, o.events_count AS old_n, n.events_count AS new_n
+  FROM old_run o JOIN sessions n
+    ON n.ip = o.ip AND (o.session_start BETWEEN n.session_start AND n.session_end
+                        OR o.session_start IS NULL AND n.session_start IS NULL)
+)""",
+) + """SELECT ip, old_id, new_id,
+  CASE WHEN count(*) OVER (PARTITION BY ip, new_id) > 1 THEN 'merged' WHEN old_n = new_n THEN 'same' ELSE 'grown' END AS change
+FROM mapped"""
+SQL["endpoint_latency"] = _with(_REC_DEDUP) + """SELECT split_part(endpoint, '?', 1) AS path, count(*) AS requests,
+  count(total_ms) AS timed, quantile_disc(total_ms, 0.5) AS p50_ms, quantile_disc(total_ms, 0.95) AS p95_ms,
+  quantile_disc(total_ms, 0.99) AS p99_ms, coalesce(sum(upstream_ms), 0) / 1000 AS server_s
+FROM recs LEFT JOIN request_timings USING (seq) GROUP BY 1"""
+SQL["client_latency"] = _with(_REC_DEDUP) + r"""SELECT lower(regexp_replace(ip, '^\s+|\s+$', '', 'g')) AS ip, count(*) AS timed,
+  quantile_disc(total_ms, 0.95) AS p95_ms, quantile_disc(coalesce(upstream_ms, 0), 0.95) AS server_p95_ms,
+  quantile_disc(total_ms - coalesce(upstream_ms, 0), 0.95) AS delivery_p95_ms
+FROM recs JOIN request_timings USING (seq) WHERE total_ms IS NOT NULL GROUP BY 1"""

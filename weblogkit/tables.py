@@ -7,6 +7,8 @@ A table folder holds one Parquet dataset per table, named ``<table>.parquet``:
 * ``request_records`` -- typed requests delivered by the edge tier
 * ``session_store`` -- sessions saved by an earlier run
 * ``client_labels`` -- clients labelled bot or human
+* ``label_history`` -- every version of those labels
+* ``request_timings`` -- response times of the edge tier's records
 """
 
 from __future__ import annotations
@@ -41,6 +43,14 @@ def client_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "client_labels")
 
 
+def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "label_history")
+
+
+def request_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "request_timings")
+
+
 def keyed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed requests of eligible lines, still carrying ``file_path, line_no``.
 
@@ -60,9 +70,11 @@ __all__ = [
     "access_lines",
     "client_labels",
     "keyed_requests",
+    "label_history",
     "log_files",
     "read_table",
     "request_records",
+    "request_timings",
     "requests",
     "session_store",
 ]
