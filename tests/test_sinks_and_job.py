@@ -13,7 +13,7 @@ from weblogkit.plans.job import analyze_landed_lines, analyze_log_folder
 from weblogkit.schemas import SESSIONS
 from weblogkit.sinks import writers
 from weblogkit.sinks.writers import parse_events_json, read_sessions, write_sessions, write_with_fallback
-from weblogkit.sources.landing import read_log_folder
+from weblogkit.sources.landing import log_folder_report, read_log_folder
 
 T0 = dt.datetime(2024, 3, 5, 10, 0, 0, 123456)
 
@@ -46,8 +46,7 @@ def test_text_summary_format(spark, scratch_dir):
     got = {r.session_id: (r.ip, r.session_start, r.session_end) for r in read_sessions(spark, out, "text").collect()}
     assert got[1] == ("1.2.3.4", "2024-03-05 10:00:00.1", "2024-03-05 10:00:00.1")
     assert got[2] == ('h,"x"', None, None)
-    version = writers.written_version(spark, out, "text")
-    parts = [os.path.join(version, f) for f in sorted(os.listdir(version)) if f.startswith("part-")]
+    parts = [os.path.join(f"{out}_text", f) for f in sorted(os.listdir(f"{out}_text")) if f.startswith("part-")]
     texts = [open(p).read() for p in parts]
     assert all(t.startswith("ip,session_id,session_start,session_end,events_count") for t in texts)
     assert '"h,""x""",2,null,null,1' in "".join(texts)
@@ -63,8 +62,7 @@ def test_fallback_skips_a_failing_format(spark, scratch_dir, monkeypatch):
 
     monkeypatch.setattr(writers, "write_sessions", failing_parquet)
     r = write_with_fallback(odd_sessions(spark), os.path.join(scratch_dir, "out")).collect()[0]
-    assert (r.format, r.sessions) == ("json", 3) and os.path.dirname(r.path).endswith("out_json")
-    assert r.path == writers.written_version(spark, os.path.join(scratch_dir, "out"), "json")
+    assert (r.format, r.path, r.sessions) == ("json", os.path.join(scratch_dir, "out_json"), 3)
 
 
 def test_fallback_fails_when_every_format_fails(spark, scratch_dir, monkeypatch):
@@ -76,27 +74,54 @@ def test_fallback_fails_when_every_format_fails(spark, scratch_dir, monkeypatch)
         write_with_fallback(odd_sessions(spark), os.path.join(scratch_dir, "out"))
 
 
-def test_overwrite_leaves_only_new_rows(spark, scratch_dir):
-    out = os.path.join(scratch_dir, "out")
-    write_sessions(odd_sessions(spark).repartition(3), out)
-    new = odd_sessions(spark).where("session_id = 1")
-    write_sessions(new, out)
-    assert rows(read_sessions(spark, out)) == rows(new)
+def _plain(spark, out, fmt):
+    """(ip, session id) of everything that Spark finds at a format's path, without the library's reader."""
+    reader = {"parquet": spark.read.parquet, "json": spark.read.json}.get(fmt, spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv)
+    return sorted((r.ip, int(r.session_id)) for r in reader(writers.output_path(out, fmt)).collect())
 
 
-def test_a_write_never_deletes_and_a_stopped_write_stays_invisible(spark, scratch_dir):
+@pytest.mark.parametrize("fmt", writers.FORMATS)
+def test_each_write_replaces_the_last(spark, scratch_dir, fmt):
     out = os.path.join(scratch_dir, "out")
-    first = write_sessions(odd_sessions(spark), out)
-    before = sorted(os.listdir(first))
+    write_sessions(odd_sessions(spark).repartition(3), out, fmt)
     stopped = odd_sessions(spark).withColumn(
         "events_count", F.when(F.col("session_id") == 2, F.raise_error(F.lit("stopped on purpose"))).otherwise(F.col("events_count"))
     )
     with pytest.raises(Exception):
-        write_sessions(stopped, out)
-    assert rows(read_sessions(spark, out)) == rows(odd_sessions(spark))
-    second = write_sessions(odd_sessions(spark).where("session_id = 1"), out)
-    assert second != first and sorted(os.listdir(first)) == before
-    assert rows(read_sessions(spark, out)) == rows(odd_sessions(spark).where("session_id = 1"))
+        write_sessions(stopped, out, fmt)
+    assert len(_plain(spark, out, fmt)) == 3
+    new = odd_sessions(spark).where("session_id = 1")
+    assert write_sessions(new, out, fmt) == writers.output_path(out, fmt)
+    assert _plain(spark, out, fmt) == [("1.2.3.4", 1)]
+    # The earlier output is kept beside the path, the stopped attempt is not.
+    beside = sorted(os.listdir(scratch_dir))
+    assert [".replaced-" in name for name in beside] == [True, False] and beside[0].startswith("_out")
+
+
+def test_other_files_at_the_path_are_left_alone(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    _write(os.path.join(out, "letter.txt"), "made-up text that no job wrote")
+    with pytest.raises(FileExistsError):
+        write_sessions(odd_sessions(spark), out)
+    assert os.listdir(scratch_dir) == ["out"] and os.listdir(out) == ["letter.txt"]
+
+
+def test_folder_report_and_skipped_files(spark, scratch_dir, capsys):
+    root, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _write(os.path.join(root, "a.log"), LINE.format(n=1, m=0) + "\r\n\n" + LINE.format(n=1, m=1))
+    for name in ["empty.TXT", "_part.log", ".hidden.log", "notes.md", "sub/b.log"]:
+        _write(os.path.join(root, name), "")
+    with open(os.path.join(root, "bad.csv"), "wb") as f:
+        f.write(LINE.format(n=2, m=0).encode() + b"\n\xff\n")
+    size = {n: os.path.getsize(os.path.join(root, n)) for n in ("a.log", "bad.csv")}
+    assert sorted(map(tuple, log_folder_report(spark, root).collect())) == [
+        ("a.log", size["a.log"], 3, "ok"), ("bad.csv", size["bad.csv"], 0, "undecodable"), ("empty.TXT", 0, 0, "empty")]
+    report = analyze_log_folder(spark, root, out, on_bad_encoding="skip_file", fmt="csv")
+    assert (report.lines_read, report.requests_parsed, report.sessions, report.output_format, report.output_path) == (3, 2, 1, "csv", out + "_csv")
+    assert main(["analyze", root, out, "--format", "json", "--bad-encoding", "skip_file"]) == 0
+    said = capsys.readouterr().out
+    assert f"{out}_json (json)" in said and "bad.csv" in said and "undecodable (skipped)" in said
+    assert len(_plain(spark, out, "json")) == 1
 
 
 def test_job_stops_on_bad_input_and_keeps_earlier_output(spark, scratch_dir):

@@ -391,7 +391,7 @@ def analyze_logs(spark: SparkSession, d: str) -> DataFrame:
     report = J.analyze_landed_lines(tables.access_lines(spark, d), out, TIMEOUT)
     if not report.written:
         return spark.createDataFrame([], SESSIONS)
-    return W.read_sessions(spark, out, "parquet")
+    return W.read_sessions(spark, out, report.output_format)
 
 
 def _sink(spark: SparkSession, d: str, fmt: str) -> DataFrame:

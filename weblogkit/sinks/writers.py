@@ -11,13 +11,9 @@ csv         ``<out>_csv``    header row; ``events`` carried as JSON text in ``ev
 text        ``<out>_text``   header row; no events; UTC times as ``yyyy-MM-dd HH:mm:ss.S``
 ==========  ===============  ==============================================================
 
-Each format's path holds numbered, committed versions (``weblogkit.sinks.versioned``).
-A write goes to a fresh version folder, is confirmed by reading it back (data files must
-exist) and is then committed; ``read_sessions`` reads the newest committed version. So a
-new write replaces what readers see, a write that stops halfway is never visible, and
-nothing already at the path is ever deleted: older versions stay until the storage's
-retention removes them. Times keep microseconds in every format that carries full
-instants.
+Each write replaces the earlier output at its path (``weblogkit.sinks.replace``), so a plain Spark
+read of the path gives the newest sessions only. It takes effect once it is complete and confirmed by
+reading it back (data files must exist). Times keep microseconds in every format that carries full instants.
 """
 
 from __future__ import annotations
@@ -27,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import EVENT, SESSION_SUMMARY, SESSIONS
-from . import versioned
+from .replace import replace_output
 
 FORMATS = ("parquet", "json", "csv", "text")
 SUFFIX = {"parquet": "", "json": "_json", "csv": "_csv", "text": "_text"}
@@ -58,22 +54,12 @@ def _confirm(reader: DataFrame, path: str) -> DataFrame:
     return reader
 
 
-def written_version(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
-    """Folder of the newest committed write of ``fmt`` under the base output path ``path``."""
-    root = output_path(path, fmt)
-    version = versioned.latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed {fmt} output under {root}")
-    return version
-
-
 def read_sessions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the sessions of the newest committed ``write_sessions`` in ``fmt`` at ``path``."""
-    return read_version(spark, written_version(spark, path, fmt), fmt)
+    """Read the sessions that ``write_sessions`` left in ``fmt`` at the base output path ``path``."""
+    return _read(spark, output_path(path, fmt), fmt)
 
 
-def read_version(spark: SparkSession, p: str, fmt: str = "parquet") -> DataFrame:
-    """Read sessions from one written version folder ``p``."""
+def _read(spark: SparkSession, p: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return _confirm(spark.read.schema(SESSIONS).parquet(p), p)
     if fmt == "json":
@@ -109,12 +95,7 @@ def parse_events_json(c: str = "events_json"):
     return F.from_json(F.col(c), T.ArrayType(EVENT), {"timestampFormat": INSTANT_FORMAT})
 
 
-def write_sessions(sessions: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write sessions in one format as a new committed version at its path; returns the version folder."""
-    if fmt not in SUFFIX:
-        raise ValueError(f"unknown format {fmt!r}")
-    spark = sessions.sparkSession
-    p = versioned.new_version(spark, output_path(path, fmt))
+def _write(sessions: DataFrame, p: str, fmt: str) -> None:
     if fmt == "parquet":
         sessions.write.option("compression", "snappy").parquet(p)
     elif fmt == "json":
@@ -128,27 +109,36 @@ def write_sessions(sessions: DataFrame, path: str, fmt: str = "parquet") -> str:
             _utc_text("session_end").alias("session_end"), "events_count",
         )
         flat.write.options(header="true", quote='"', escape='"', nullValue="null").csv(p)
-    read_version(spark, p, fmt)
-    versioned.commit(spark, p)
+    _read(sessions.sparkSession, p, fmt)
+
+
+def write_sessions(sessions: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write sessions in one format, replacing earlier output at its path; returns that path."""
+    if fmt not in SUFFIX:
+        raise ValueError(f"unknown format {fmt!r}")
+    p = output_path(path, fmt)
+    replace_output(sessions.sparkSession, p, lambda fresh: _write(sessions, fresh, fmt))
     return p
 
 
-def write_with_fallback(sessions: DataFrame, path: str, formats: tuple[str, ...] = FORMATS) -> DataFrame:
-    """Write in the first format that succeeds; one row ``format, path, sessions``.
+def write_in_first_format(sessions: DataFrame, path: str, formats: tuple[str, ...] = FORMATS) -> tuple[str, str]:
+    """Write in the first format that succeeds; returns the format and where it wrote.
 
     Formats are tried in order and the first complete write wins; no later one runs. If
     every format fails, the last error is raised: success is never reported without a
-    complete write. ``path`` is the committed version folder that was written; another
-    format's path may hold older output.
+    complete write.
     """
-    spark = sessions.sparkSession
     error: Exception | None = None
     for fmt in formats:
         try:
-            written = write_sessions(sessions, path, fmt)
+            return fmt, write_sessions(sessions, path, fmt)
         except Exception as exc:  # any failure of this format moves on to the next one
             error = exc
-            continue
-        count = read_version(spark, written, fmt).agg(F.count(F.lit(1)).alias("sessions"))
-        return count.select(F.lit(fmt).alias("format"), F.lit(written).alias("path"), "sessions")
     raise RuntimeError(f"every format failed for {path}") from error
+
+
+def write_with_fallback(sessions: DataFrame, path: str, formats: tuple[str, ...] = FORMATS) -> DataFrame:
+    """As ``write_in_first_format``; gives one row ``format, path, sessions``."""
+    fmt, written = write_in_first_format(sessions, path, formats)
+    count = read_sessions(sessions.sparkSession, path, fmt).agg(F.count(F.lit(1)).alias("sessions"))
+    return count.select(F.lit(fmt).alias("format"), F.lit(written).alias("path"), "sessions")

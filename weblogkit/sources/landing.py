@@ -13,6 +13,8 @@ was used.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def read_log_folder(spark: SparkSession, path: str | list[str], on_bad_encoding:
     raw = (
         spark.read.option("pathGlobFilter", LOG_GLOB)
         .option("recursiveFileLookup", "false")
-        .option("wholetext", "false")
+        .option("lineSep", "\n")  # a carriage return alone ends no line; one before the line feed is cleaned away
         .text(path)
         .select(F.col("_metadata.file_name").alias("file_path"), F.col("value"))
     )
@@ -98,3 +100,26 @@ def read_log_folder(spark: SparkSession, path: str | list[str], on_bad_encoding:
     else:
         raise ValueError(f"unknown on_bad_encoding: {on_bad_encoding!r}")
     return cleaned(raw)
+
+
+def log_folder_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per eligible file of a landing directory: ``file_name``, ``byte_size`` in storage, ``line_count`` and ``state``.
+
+    ``state`` is ``undecodable`` for a file with bytes that are not UTF-8 (its ``line_count`` is 0, as it gives no lines
+    when such files are skipped), ``empty`` for one without a line, else ``ok``. Spark's readers pass over files
+    without bytes, so names come from the listing that Spark makes of the folder; the text is read once, for the counts.
+    """
+    found = spark.read.format("binaryFile").option("pathGlobFilter", LOG_GLOB).load(path)
+    names = [unquote(file.rsplit("/", 1)[-1]) for file in found.inputFiles()]
+    listed = spark.createDataFrame([(n,) for n in names if not n.startswith(("_", "."))], "file_name string")
+    sizes = found.select(F.col("_metadata.file_name").alias("file_name"), F.col("length").alias("byte_size"))
+    files = listed.join(sizes, "file_name", "left").fillna(0, "byte_size")
+    text = spark.read.option("pathGlobFilter", LOG_GLOB).option("lineSep", "\n").text(path)
+    counts = text.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("lines"), F.bool_or(~F.is_valid_utf8("value")).alias("bad")
+    )
+    bad, lines = F.coalesce("bad", F.lit(False)), F.coalesce("lines", F.lit(0))
+    return files.join(counts, "file_name", "left").select(
+        "file_name", "byte_size", F.when(bad, 0).otherwise(lines).alias("line_count"),
+        F.when(bad, "undecodable").when(lines == 0, "empty").otherwise("ok").alias("state"),
+    )
