@@ -1,11 +1,13 @@
 import datetime as dt
+import os
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from helpers import lines_df
+from helpers import exchange_inputs, lines_df
+from weblogkit import catalog
 from weblogkit.functions.clf import CLF_PATTERN, GROUPS, clf_tokens, token_fields
 from weblogkit.operators.parse import parse_access_log, parse_lines, parse_rejects
 from weblogkit.plans.lines import input_status, log_file_select, parse_quality_by_file
@@ -124,3 +126,9 @@ def test_input_status_values(spark):
 def test_parse_keeps_line_identity(spark):
     out = parse_lines(lines_df(spark, [BASE, "x"])).collect()
     assert [(r.file_path, r.line_no) for r in out] == [("a.log", 1)]
+
+
+@pytest.mark.parametrize("job", ["clf_extract", "clf_numeric_cast", "strip_brackets", "clf_timestamp"])
+def test_field_jobs_shuffle_no_line_text(spark, data_root, job):
+    inputs = exchange_inputs(getattr(catalog, job)(spark, os.path.join(data_root, "sf0.001")))
+    assert inputs and not any("value#" in line for line in inputs)

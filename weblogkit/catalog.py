@@ -9,6 +9,8 @@ Jobs that write output use a fresh folder under the cluster's shared checkpoint
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,18 @@ from .functions.frames import with_one_row
 from .operators import graph as G
 from .operators.parse import parse_lines
 from .operators.sessionize import event_positions, event_transitions, session_count, session_summaries, sessionize
+from .plans import archive as AR
 from .plans import audience as A
+from .plans import backtest as BT
 from .plans import bans as B
 from .plans import campaigns as C
+from .plans import completeness as DC
 from .plans import job as J
 from .plans import latency as LT
 from .plans import lines as L
 from .plans import models as M
+from .plans import pseudonyms as P
+from .plans import recommend as RC
 from .plans import records as R
 from .plans import renumbering as N
 from .plans import sessions as S
@@ -334,6 +341,24 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
     return with_one_row(counts, sessions).select("lines_read", "requests_parsed", "sessions")
 
 
+def request_archive_load(spark: SparkSession, d: str) -> DataFrame:
+    """Load the landed lines into a fresh day-partitioned request archive and return it."""
+    root = run_dir(spark, "request-archive")
+    AR.load_archive(tables.access_lines(spark, d), root)
+    return AR.read_archive(spark, root)
+
+
+def day_completeness(spark: SparkSession, d: str) -> DataFrame:
+    return DC.day_completeness(tables.requests(spark, d), tables.log_files(spark, d))
+
+
+def pseudonymize_logs(spark: SparkSession, d: str, key: bytes | None = None) -> DataFrame:
+    """Write the parsed lines as a log to share and return them; without a key, pseudonyms hold for this run only."""
+    lines = P.pseudonymized_lines(tables.access_lines(spark, d), key or secrets.token_bytes(32))
+    P.write_shared_log(lines, run_dir(spark, "shared-log") + "/log")
+    return lines
+
+
 def session_id_map(spark: SparkSession, d: str, landed_before: str = "2024-03-15") -> DataFrame:
     """Session ids of a run over the files landed before a UTC date, and those of a run over all files."""
     keyed = _keyed(spark, d)
@@ -490,3 +515,22 @@ def session_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
 def hourly_traffic_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Requests per hour for the week after the last observed hour."""
     return M.hourly_traffic_forecast(materialized(M.hourly_counts(_requests(spark, d))))
+
+
+def bot_classifier_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """How well the bot classifier would have judged newly labelled clients at three earlier dates."""
+    return BT.bot_classifier_backtest(_requests(spark, d), tables.label_history(spark, d))
+
+
+def _product_views(spark: SparkSession, d: str) -> DataFrame:
+    return RC.product_views(_requests(spark, d), tables.client_labels(spark, d))
+
+
+def product_recommendations(spark: SparkSession, d: str) -> DataFrame:
+    """Ten products for every client, learned from product page views."""
+    return RC.recommend(_product_views(spark, d))
+
+
+def product_recommendation_quality(spark: SparkSession, d: str) -> DataFrame:
+    """How often held-out views are among a client's ten recommendations, and among the ten most viewed products."""
+    return RC.hit_rates(_product_views(spark, d))

@@ -7,7 +7,7 @@ join only ever sees one row per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clf import bytes_long, clf_field, clf_timestamp, is_clf, is_eligible_path, status_int, strip_brackets
@@ -40,34 +40,34 @@ def matching_lines(access_lines: DataFrame) -> DataFrame:
     return clf_filter(landed_lines(access_lines))
 
 
+def _matching_fields(access_lines: DataFrame, *fields: Column) -> DataFrame:
+    """``file_path, line_no`` and fields of matching lines, cut out before repeated loads are removed, so that no
+    line text is shuffled."""
+    return distinct_lines(clf_filter(landed_lines(access_lines, dedupe=False)).select(*LINE_KEY, *fields))
+
+
 def extracted_fields(access_lines: DataFrame) -> DataFrame:
     """Matching lines split into ``ip, time_text, method, endpoint, protocol, status_text, bytes_text``."""
-    return clf_extract(landed_lines(access_lines))
+    return distinct_lines(clf_extract(landed_lines(access_lines, dedupe=False)))
 
 
 def numeric_fields(access_lines: DataFrame) -> DataFrame:
     """``file_path, line_no, status, bytes`` of matching lines (NULL bytes on overflow)."""
     v = F.col("value")
-    return matching_lines(access_lines).select(
-        *LINE_KEY,
-        status_int(clf_field(v, "status_text")).alias("status"),
-        bytes_long(clf_field(v, "bytes_text")).alias("bytes"),
+    return _matching_fields(
+        access_lines, status_int(clf_field(v, "status_text")).alias("status"), bytes_long(clf_field(v, "bytes_text")).alias("bytes")
     )
 
 
 def bracket_free_time(access_lines: DataFrame) -> DataFrame:
     """``file_path, line_no, time_text``: the time field with its brackets removed."""
-    return matching_lines(access_lines).select(
-        *LINE_KEY, strip_brackets(clf_field("value", "time_text")).alias("time_text")
-    )
+    return _matching_fields(access_lines, strip_brackets(clf_field("value", "time_text")).alias("time_text"))
 
 
 def parsed_times(access_lines: DataFrame) -> DataFrame:
     """``file_path, line_no, time_text, timestamp`` (NULL when no real instant)."""
     text = strip_brackets(clf_field("value", "time_text"))
-    return matching_lines(access_lines).select(
-        *LINE_KEY, text.alias("time_text"), clf_timestamp(text).alias("timestamp")
-    )
+    return _matching_fields(access_lines, text.alias("time_text"), clf_timestamp(text).alias("timestamp"))
 
 
 def rejected_lines(access_lines: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def client_features(requests: DataFrame, keyed_requests: DataFrame, dedupe_keys:
     )
 
 
-def _scaled(features: Sequence[str]) -> list:
+def scaled(features: Sequence[str]) -> list:
     return [
         VectorAssembler(inputCols=list(features), outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
@@ -79,7 +79,7 @@ def client_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     the most endpoint-diverse heavy cluster is ``crawler``, the one with the most requests
     per session and least diversity is ``probe``, and the remainder are ``browser``.
     """
-    model = Pipeline(stages=[*_scaled(CLIENT_FEATURES), KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed)])
+    model = Pipeline(stages=[*scaled(CLIENT_FEATURES), KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed)])
     fitted = model.fit(features)
     clustered = fitted.transform(features).drop("_raw", "_x")
     profile = clustered.groupBy("cluster").agg(
@@ -123,11 +123,11 @@ def _holdout(ip: Column, share: float) -> Column:
     return F.pmod(F.xxhash64(ip, F.lit("holdout")), F.lit(1000)) < F.lit(int(share * 1000))
 
 
-def _logistic(model) -> Column:
+def logistic_probability(model, features: Sequence[str]) -> Column:
     """The fitted pipeline's probability as a plain expression, so that no model object is shipped to tasks."""
     scaler, regression = model.stages[-2:]
     margin = F.lit(float(regression.intercept))
-    for name, weight, mean, std in zip(CLASSIFIER_FEATURES, regression.coefficients, scaler.mean, scaler.std):
+    for name, weight, mean, std in zip(features, regression.coefficients, scaler.mean, scaler.std):
         if std > 0:  # a constant feature is scaled to zero
             margin = margin + F.lit(float(weight)) * (F.col(name) - F.lit(float(mean))) / F.lit(float(std))
     return 1 / (1 + F.exp(-margin))
@@ -162,10 +162,10 @@ def bot_client_classifier(
         "_y", F.col("is_bot_label").cast("double")
     )
     model = Pipeline(stages=[
-        *_scaled(CLASSIFIER_FEATURES),
+        *scaled(CLASSIFIER_FEATURES),
         LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.01, maxIter=100),
     ]).fit(train)
-    p = _logistic(model)
+    p = logistic_probability(model, CLASSIFIER_FEATURES)
     return data.select(
         "ip", p.alias("bot_probability"), (p >= 0.5).alias("is_bot_predicted"), "is_bot_label",
         (F.col("held_out") & F.col("is_bot_label").isNotNull()).alias("held_out"),

@@ -470,3 +470,32 @@ SQL["client_latency"] = _with(_REC_DEDUP) + r"""SELECT lower(regexp_replace(ip,
   quantile_disc(total_ms, 0.95) AS p95_ms, quantile_disc(coalesce(upstream_ms, 0), 0.95) AS server_p95_ms,
   quantile_disc(total_ms - coalesce(upstream_ms, 0), 0.95) AS delivery_p95_ms
 FROM recs JOIN request_timings USING (seq) WHERE total_ms IS NOT NULL GROUP BY 1"""
+
+_TAIL = r"""'^\S+ \S+ \S+ \[[\w:/]+\s[+\-]\d{4}\] "\S+ \S+ \S+" \d{3} (?:\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"'"""
+SQL["request_archive_load"] = (
+    "WITH kept AS ("
+    + PARSED_REQUESTS_SQL.replace(r"(\d{3}) (\d+)'", r"(\d{3}) (\d+|-)'").replace(
+        "SELECT file_path, line_no, m.t AS time_text,", "SELECT file_path, line_no, value, m.ident AS ident, m.usr AS usr,"
+    )
+    + rf""")
+SELECT file_path, line_no, CAST("timestamp" AS DATE) AS day, ip, nullif(ident, '-') AS ident, nullif(usr, '-') AS "user",
+       "timestamp", method, endpoint, protocol, status, bytes,
+       CASE WHEN regexp_matches(value, {_TAIL}) THEN nullif(regexp_extract(value, {_TAIL}, 1), '-') END AS referrer,
+       CASE WHEN regexp_matches(value, {_TAIL}) THEN nullif(regexp_extract(value, {_TAIL}, 2), '-') END AS user_agent
+FROM kept"""
+)
+SQL["day_completeness"] = _with(
+    _REQUESTS,
+    """landed AS (
+  SELECT CAST(r."timestamp" AS DATE) AS day, timezone('UTC', f.landed_at) AS landed_at
+  FROM requests r LEFT JOIN log_files f USING (file_path) WHERE r."timestamp" IS NOT NULL
+)""",
+    """ranked AS (
+  SELECT *, count(landed_at) OVER (PARTITION BY day ORDER BY landed_at NULLS FIRST) AS upto, count(*) OVER (PARTITION BY day) AS total
+  FROM landed
+)""",
+) + """SELECT day, count(*) AS requests,
+  count(*) FILTER (landed_at <= day + INTERVAL 25 HOUR) AS by_1h, count(*) FILTER (landed_at <= day + INTERVAL 30 HOUR) AS by_6h,
+  count(*) FILTER (landed_at <= day + INTERVAL 48 HOUR) AS by_24h, count(*) - count(landed_at) AS unlisted,
+  min(landed_at) FILTER (upto * 100 >= total * 99) AS ready_at, max(landed_at) AS last_landed_at
+FROM ranked GROUP BY day"""
