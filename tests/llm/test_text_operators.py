@@ -76,6 +76,14 @@ def test_decontamination_finds_substituted_passages(spark, docs, texts, empty):
     assert decontaminate.matches(empty, items).count() == decontaminate.matches(docs, items.limit(0)).count() == 0
 
 
+def test_decontamination_finds_short_items_on_request(docs, spark):
+    items = spark.createDataFrame([(1, "one"), (2, "Other One two"), (3, "")], "item_id bigint, text string")
+    texts = spark.createDataFrame([(1, "so other one two it is"), (2, "other one too")], "doc_id bigint, text string")
+    assert decontaminate.matches(texts, items).count() == 0
+    assert [(r.doc_id, r.item_id) for r in decontaminate.matches(texts, items, least_words=3).collect()] == [(1, 2)]
+    assert decontaminate.decontaminate(texts, items, least_words=1).count() == 0
+
+
 @pytest.mark.parametrize("n", range(5, 15))
 def test_decontamination_finds_every_allowed_substitution(n):
     item = [f"w{i}" for i in range(n)]
@@ -113,6 +121,27 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_has_more_blocks_for_more_words(spark, monkeypatch):
+    # Made-up texts of one word each; a block may hold ten words, as if they were very many.
+    monkeypatch.setattr(mixing, "BLOCKS", 4)
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 10)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'w' AS text", "'a' AS source")
+    seen = []
+    real = mixing._blocks
+    monkeypatch.setattr(mixing, "_blocks", lambda dealt, *rest: seen.append(dealt.groupBy("block").count().count()) or real(dealt, *rest))
+    assert mixing.mix(mixing.with_sizes(docs)).agg({"taken": "sum"}).first()[0] == 4500 and seen[0] >= 290
+
+
+def test_language_limits_hold_for_new_texts(spark):
+    """Made-up languages: letters of their own. About one in 200 unseen texts may be refused, so hardly any of 400."""
+    pick = random.Random(4)
+    letters = {"a": "abcdefgh", "b": "mnopqrst"}
+    rows = [(i, " ".join("".join(pick.choices(letters[lang], k=5)) for _ in range(40)), lang) for i in range(1600) for lang in [pick.choice("ab")]]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_id.identify(table.where("doc_id >= 1200"), language_id.train(table.where("doc_id < 1200"))).toPandas()
+    assert found["accepted"].mean() > 0.97
+
+
 def test_mix_deals_used_takings_evenly(spark):
     # Made-up texts of one word each, one source; every block is taken once or twice.
     docs = spark.range(3000).selectExpr("id AS doc_id", "'w' AS text", "'a' AS source")
@@ -147,6 +176,29 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    """40 made-up groups of copies, each 5% of a shard, one of more than a shard, and many small texts."""
+    rows = [("g%d " % g + "x" * 990, c) for g in range(40) for c in range(20)] + [("huge " + "y" * 995, c) for c in range(900)]
+    rows += [("small %d " % i + "z" * (i % 300), 0) for i in range(9000)] + [(None, c) for c in range(50)]
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id bigint, text string").repartition(6)
+    found = sharding.shard_documents(table, 8).toPandas()
+    assert len(found) == len(rows) and found["shard"].between(0, 7).all()
+    homes = found.fillna({"text": "null"}).groupby("text")["shard"].nunique()
+    assert homes.drop("huge " + "y" * 995).max() == 1 < homes["huge " + "y" * 995]
+    sizes = found.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.03 * sizes.mean() and sizes.min() > 0.97 * sizes.mean()
+    assert all(sorted(g) == list(range(len(g))) for _, g in found.groupby("shard")["slot"])
+
+
+def test_ranges_stay_small_as_the_input_grows(spark, monkeypatch):
+    # Made-up texts; a range may hold 2,000 bytes, as if they were very many.
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 2000)
+    rows = sharding.with_keys(spark.range(20_000).selectExpr("id AS doc_id", "repeat(cast(id AS string), 5) AS text"))
+    edges, sums = sharding._cut(rows, 2000.0)
+    assert sums["bytes"].max() <= 6000 and sums["rows"].sum() == 20_000
+    assert sharding.shard_rows(rows, 2).groupBy("shard").count().count() == 2
+
+
 def test_languages(docs, texts, empty):
     models = language_id.train(docs)
     got = {r.doc_id: r for r in language_id.identify(docs, models).collect()}

@@ -14,8 +14,9 @@ The benchmark is read in blocks of bounded size, each broadcast to one pass over
 documents; ordinary benchmarks fit one block, and a larger one costs more passes, not more
 memory. Documents are never shuffled for the search.
 
-Words are compared without regard to case. Null and empty texts, and items of fewer than
-``LEAST_WORDS`` words, match nothing. Repeated documents are judged alike, repeated items
+Words are compared without regard to case. Null and empty texts match nothing. Items of fewer than
+``least_words`` words (``LEAST_WORDS`` unless asked otherwise) are not searched: such phrases are common
+in texts that never saw the benchmark. When they are, all their words must agree. Repeated documents are judged alike, repeated items
 are each reported, and an empty table on either side gives no matches.
 """
 
@@ -53,6 +54,8 @@ def _places(mask: str) -> list[int]:
 def _short_masks(n: int) -> list[list[int]]:
     """Places of masks for items of ``n`` words, of which one is intact whatever allowed words are substituted."""
     allowed = next(k for k in range(n) if n - k - 1 < SIMILARITY * n)
+    if not allowed:
+        return [list(range(n))]
     # Few blocks need few masks, but a seed of under four words would hit too often.
     blocks = next(b for b in range(allowed + 2, n + 1) if b == n or n - allowed * -(-n // b) >= 4)
     return [[i for i in range(n) if i * blocks // n not in out] for out in combinations(range(blocks), allowed)]
@@ -61,11 +64,11 @@ def _short_masks(n: int) -> list[list[int]]:
 class _Seeds:
     """The benchmark items of one block: their words, and a sorted table of their seed hashes."""
 
-    def __init__(self, ids: list[int], texts: list[str | None]):
+    def __init__(self, ids: list[int], texts: list[str | None], least_words: int = LEAST_WORDS):
         words = Words(pc.utf8_lower(pa.array(texts, pa.string())))
         self.ids = ids
         self.items = [words.hashes[a:b] for a, b in zip(words.word_at[:-1], words.word_at[1:])]
-        short = {n for n in words.counts.tolist() if LEAST_WORDS <= n < MASKED_WORDS}
+        short = {n for n in words.counts.tolist() if max(1, least_words) <= n < MASKED_WORDS}
         self.patterns = [(_places(m), None) for m in MASKS] + [(m, n) for n in sorted(short) for m in _short_masks(n)]
         self.tables = []
         for places, only in self.patterns:
@@ -114,7 +117,7 @@ class _Seeds:
         return int(sums[-1]) if (sums[size:] - sums[:-size]).max() >= SIMILARITY * size else 0
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Seeds]:
+def _blocks(benchmark: DataFrame, block_bytes: int, least_words: int) -> Iterator[_Seeds]:
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(total // block_bytes) + 1
@@ -122,17 +125,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Seeds]:
     for k in range(n):
         rows = (items if n == 1 else items.where(part == k)).collect()  # about block_bytes at most
         if rows:
-            yield _Seeds([r.id for r in rows], [r.text for r in rows])
+            yield _Seeds([r.id for r in rows], [r.text for r in rows], least_words)
 
 
-def matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def matches(
+    docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", block_bytes: int = BLOCK_BYTES, least_words: int = LEAST_WORDS
+) -> DataFrame:
     """One row per document row and benchmark item found in it: ``key``, ``item_id``,
     ``item_words`` and ``matched_words``, the most words that agree at one offset."""
     schema = StructType(
         [StructField(key, docs.schema[key].dataType), *(StructField(c, LongType()) for c in ("item_id", "item_words", "matched_words"))]
     )
     found = docs.sparkSession.createDataFrame([], schema)
-    for seeds in _blocks(benchmark, block_bytes):
+    for seeds in _blocks(benchmark, block_bytes, least_words):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -154,10 +159,12 @@ def matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", block_by
     return found
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, least_words: int = LEAST_WORDS
+) -> DataFrame:
     """The documents that hold no passage of the benchmark, with all their columns as they were."""
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    for seeds in _blocks(benchmark, block_bytes):
+    for seeds in _blocks(benchmark, block_bytes, least_words):
         shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
         def clean(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

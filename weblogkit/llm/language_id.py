@@ -9,7 +9,7 @@ seen falls back to its last two characters, then to its last one, with Kneser-Ne
 The language with the lowest cross-entropy per character wins. ``score`` is its probability among
 the learned languages, with the evidence of a text counted as at most ``EVIDENCE`` characters.
 ``accepted`` is false where the cross-entropy is higher than for nearly all labelled texts of that
-language, which a filter may treat as "none of the learned languages".
+language that the model was not trained on, which a filter may treat as "none of the learned languages".
 
 A text without letters (null and empty ones too) is ``und`` with score 0. Without any labelled
 text everything is ``und``. Repeated rows are judged alike; an empty table gives no rows.
@@ -31,6 +31,8 @@ from .words import mix, slices
 
 #: Labelled documents to learn from, for each language, about.
 SAMPLE = 1500
+#: Part of them that is kept out of the models and only sets what is accepted.
+CALIBRATION = 0.25
 DISCOUNT = 0.75
 EVIDENCE = 40
 #: Share of labelled texts whose cross-entropy is accepted.
@@ -169,13 +171,13 @@ def train(labelled: DataFrame, key: str = "doc_id") -> Models | None:
     share: Column = F.lit(0.0)
     for row in sizes:
         share = F.when(F.col("lang") == row["lang"], F.lit(SAMPLE / row["count"])).otherwise(share)
-    sample = known.where(part < share).select("text", "lang")
-    counts = sample.mapInArrow(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    sample, tuning = known.where(part < share * (1 - CALIBRATION)), known.where((part >= share * (1 - CALIBRATION)) & (part < share))
+    counts = sample.select("text", "lang").mapInArrow(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.toPandas()  # trigrams of the bounded sample
     if counts.empty:
         return None
     models = Models(counts)
-    entropy = _judged(sample.select(F.col("lang").alias("key"), "text"), models, StringType())
+    entropy = _judged(tuning.select(F.col("lang").alias("key"), "text"), models, StringType())
     limits = entropy.where("key = lang_pred").groupBy("key").agg(F.percentile_approx("entropy", ACCEPTED, 10_000).alias("most")).collect()
     for row in limits:
         models.limits[models.langs.index(row["key"])] = row["most"]

@@ -10,7 +10,7 @@ hypergeometric law and add up exactly. The leaves are the output shards, which a
 locally by ``shuffle_key``.
 
 Only sums per source and per block are ever gathered. A source of any size is spread over
-its blocks, and block counts follow the sources' sizes.
+its blocks, and their number follows the sources' sizes, so that no task sorts more than a block of bounded size.
 
 Null texts have no words and are never taken. Rows without a source form the last source.
 Repeated rows are separate documents; the same rows give the same mix in every run. An empty
@@ -30,8 +30,8 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 #: No source or document is taken more often than this.
 MOST_TIMES = 2
-#: Blocks that all documents are dealt into, about; each source has one at least.
-BLOCKS = 4096
+#: Blocks that all documents are dealt into at least, about, and the words of a block at most; each source has one at least.
+BLOCKS, BLOCK_WORDS = 4096, 1 << 26
 #: Levels of the splitting tree; the mix has 2 to this power shards.
 LEVELS = 3
 
@@ -111,7 +111,7 @@ def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
     sources = materialized(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     share = F.col("source_size") / F.greatest("all_size", F.lit(1))
     dealt = sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "block", F.pmod("draw", F.ceil(share * BLOCKS) + 1)
+        "block", F.pmod("draw", F.ceil(share * F.greatest(F.lit(BLOCKS), F.col("all_size") / BLOCK_WORDS)) + 1)
     )
     blocks = materialized(_blocks(dealt.select("source", "block", "size"), sources, seed))
     blocks = blocks.withColumnsRenamed({"source": "_of", "block": "_block"})
