@@ -147,4 +147,4 @@ def mixture_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's target."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     sized = materialized(with_sizes(docs).select("row.doc_id", "source", "size", "draw"))
-    return mix(sized).drop("draw")
+    return mix(sized).select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
