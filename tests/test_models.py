@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weblogkit import catalog
 from weblogkit.plans.models import (
+    client_clusters,
     SESSION_FEATURES,
     hourly_counts,
     hourly_traffic_forecast,
@@ -33,6 +34,16 @@ def test_clusters_cover_every_client_once(spark, data_root):
     assert {r.cluster_label for r in c.select("cluster_label").distinct().collect()} <= {"browser", "crawler", "probe", "scanner"}
 
 
+def test_clusters_tell_probe_crawler_and_scanner_from_browsers(spark):
+    # Made-up clients: 300 browsers, five scanners, one crawler and one probe.
+    kinds = [("browser", 20 + i % 60, 0.8, 0.03, 0.1 + i % 5 / 10) for i in range(300)] + [("scanner", 80, 0.9, 0.9, 0.1)] * 5
+    kinds += [("crawler", 9000, 0.3, 0.04, 1.0), ("probe", 2000, 0.0005, 0.0, 1.0)]
+    names = "ip string, requests bigint, endpoint_diversity double, share_4xx double, active_hours_share double"
+    clients = spark.createDataFrame([(f"{kind}-{i}", *rest) for i, (kind, *rest) in enumerate(kinds)], names)
+    found = client_clusters(clients.withColumn("log_requests", F.log1p("requests"))).collect()
+    assert len(found) == len(kinds) and all(r.cluster_label == r.ip.split("-")[0] for r in found)
+
+
 def test_anomaly_score_singles_out_an_extreme_session(spark):
     # made-up sessions: 200 ordinary ones and one with a burst of errors at high pace
     rows = [(f"10.0.0.{i % 50}", i, 5.0 + i % 3, 120.0 + i % 7, 0.0) for i in range(200)]

@@ -61,3 +61,16 @@ def test_hot_client_sessions_equal_the_textbook_plan(spark):
     assert all(r.n == r.events_count for r in full.collect())
     tags = tag_requests(df, 30, bucket_seconds=60).groupBy("ip", "session_id").count()
     assert rows(tags) == rows(textbook_sessions(df).select("ip", "session_id", F.col("events_count").alias("count")))
+
+
+def test_requests_without_a_time_are_spread(spark):
+    # Made-up client: 20,000 different requests whose time could not be read, and two with a time.
+    df = spark.range(20_002).select(
+        F.lit("203.0.113.7").alias("ip"), F.when(F.col("id") < 2, F.lit(T0)).alias("timestamp"),
+        F.lit("GET").alias("method"), F.concat(F.lit("/p"), "id").alias("endpoint"), F.lit(200).alias("status"),
+    )
+    part, _ = _partitioned_requests(df, 30, "ip", "timestamp", None)
+    assert part.select("_part").distinct().count() == 64
+    tags = tag_requests(df, 30)
+    assert tags.where("timestamp IS NULL AND prev_time IS NULL AND new_session = 1 AND session_id = 20000").count() == 20_000
+    assert tags.where("timestamp IS NOT NULL AND session_id = 20001").count() == 2

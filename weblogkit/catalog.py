@@ -33,6 +33,7 @@ from .plans import pseudonyms as P
 from .plans import recommend as RC
 from .plans import records as R
 from .plans import renumbering as N
+from .plans import servers as SV
 from .plans import sessions as S
 from .plans import store as ST
 from .plans import traffic as T
@@ -348,6 +349,11 @@ def request_archive_load(spark: SparkSession, d: str) -> DataFrame:
     return AR.read_archive(spark, root)
 
 
+def server_silences(spark: SparkSession, d: str) -> DataFrame:
+    """Ten minutes or more without a request on one server while the others had at least 50."""
+    return SV.server_silences(AR.archive_rows(tables.access_lines(spark, d)), tables.log_files(spark, d))
+
+
 def day_completeness(spark: SparkSession, d: str) -> DataFrame:
     return DC.day_completeness(tables.requests(spark, d), tables.log_files(spark, d))
 
@@ -392,6 +398,10 @@ def endpoint_latency(spark: SparkSession, d: str) -> DataFrame:
     return LT.endpoint_latency(tables.request_records(spark, d), tables.request_timings(spark, d))
 
 
+def server_concurrency_hourly(spark: SparkSession, d: str) -> DataFrame:
+    return SV.server_concurrency_hourly(LT.timed_records(tables.request_records(spark, d), tables.request_timings(spark, d)))
+
+
 def client_latency(spark: SparkSession, d: str) -> DataFrame:
     return LT.client_latency(tables.request_records(spark, d), tables.request_timings(spark, d))
 

@@ -23,7 +23,8 @@ bucket's first request can open one. That reduces numbering to a tiny per-``(cli
    joined to the summary on that same partitioning, and aggregated per session with a
    map-side partial aggregate, so the second shuffle moves one partial row per bucket.
 
-NULL-time requests use a sentinel bucket that sorts first; it opens ``k`` sessions at once.
+NULL-time requests use a sentinel bucket that sorts first; it opens ``k`` sessions at once. They have
+no neighbours in time, so a client's are spread over ``NULL_PARTS`` parts where single requests are tagged or gathered.
 
 When a line may be loaded more than once, ``dedupe_keys`` names its identity columns; the
 copies are dropped inside the (client, bucket) partitions, which costs no extra shuffle
@@ -45,6 +46,11 @@ NULL_BUCKET = -(2**63)
 
 _B = "_bucket"
 
+# Requests without a time need no neighbours: each client's are spread over this many parts.
+NULL_PARTS = 64
+
+_P = "_part"
+
 
 def _check_timeout(timeout_minutes: int) -> int:
     if timeout_minutes is None or int(timeout_minutes) != timeout_minutes or timeout_minutes < 0:
@@ -182,10 +188,13 @@ def _partitioned_requests(
     width = bucket_width_seconds(timeout_minutes, bucket_seconds)
     bucketed = _with_bucket(requests, time, width)
     summary = bucket_summary(bucketed, timeout_minutes, key, time, dedupe_keys)
-    rows = bucketed.repartition(key, _B)
+    timeless = F.col(_B) == F.lit(NULL_BUCKET)
+    part = F.when(timeless, F.pmod(F.xxhash64(*(dedupe_keys or requests.columns)), F.lit(NULL_PARTS)).cast("int")).otherwise(0)
+    parts = F.when(timeless, F.sequence(F.lit(0), F.lit(NULL_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    rows = bucketed.withColumn(_P, part).repartition(key, _B, _P)
     if dedupe_keys:
-        rows = rows.dropDuplicates([key, _B, *dedupe_keys])
-    return rows, summary
+        rows = rows.dropDuplicates([key, _B, _P, *dedupe_keys])
+    return rows, summary.withColumn(_P, F.explode(parts))
 
 
 def tag_requests(
@@ -204,12 +213,12 @@ def tag_requests(
     """
     timeout_minutes = _check_timeout(timeout_minutes)
     rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys, bucket_seconds)
-    w = Window.partitionBy(key, _B).orderBy(time)
+    w = Window.partitionBy(key, _B, _P).orderBy(time)
     rows = rows.withColumn("_lag", F.lag(time).over(w))
-    tagged = rows.join(summary.select(key, _B, "_prev_max", "_sid"), [key, _B])
+    tagged = rows.join(summary.select(key, _B, _P, "_prev_max", "_sid"), [key, _B, _P])
     prev = F.coalesce(F.col("_lag"), F.col("_prev_max"))
     gap_s = gap_seconds(time, "prev_time")
-    drop = [_B, "_lag", "_prev_max", "_sid"]
+    drop = [_B, _P, "_lag", "_prev_max", "_sid"]
     return (
         tagged.withColumn("prev_time", prev)
         .withColumn("gap_minutes", gap_s.cast("double") / 60.0)
@@ -250,7 +259,7 @@ def sessionize(
     if not with_events:
         return session_summaries(requests, timeout_minutes, key, time, dedupe_keys, bucket_seconds=bucket_seconds)
     rows, summary = _partitioned_requests(requests, timeout_minutes, key, time, dedupe_keys, bucket_seconds)
-    tagged = rows.join(summary.select(key, _B, "_sid"), [key, _B])
+    tagged = rows.join(summary.select(key, _B, _P, "_sid"), [key, _B, _P])
     aggs = [
         F.min(time).alias("session_start"),
         F.max(time).alias("session_end"),

@@ -72,35 +72,34 @@ def scaled(features: Sequence[str]) -> list:
     ]
 
 
-def client_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means on standardised client features; each cluster named by its profile.
-
-    Names: the cluster with the highest client-error share is ``scanner``; of the rest,
-    the most endpoint-diverse heavy cluster is ``crawler``, the one with the most requests
-    per session and least diversity is ``probe``, and the remainder are ``browser``.
+#: What tells the kinds of clients apart, each from 0 to about 1: how much a client asks for, how often the
+#: same endpoints, in how many hours of the day, and how often in vain.
+ROLE_FEATURES = {
+    "volume": "log_requests / 10",
+    "repetition": "-ln(endpoint_diversity) / 5",
+    "hours": "active_hours_share",
+    "misses": "share_4xx",
+}
+
+
+def client_clusters(features: DataFrame, k: int = 12, seeds: Sequence[int] = range(1, 6)) -> DataFrame:
+    """K-means clusters of clients (the tightest of several starts), each named by what its centre shows.
+
+    A client counts by its requests, so a crawler or a probe, a single client among thousands, gets a
+    cluster of its own instead of vanishing among browsers. ``scanner``: a third of the requests or more ask for what
+    is missing or forbidden. ``probe``: the same few endpoints over and over. ``crawler``: many endpoints around the
+    clock. All others are ``browser``, shared proxies included.
     """
-    model = Pipeline(stages=[*scaled(CLIENT_FEATURES), KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed)])
-    fitted = model.fit(features)
-    clustered = fitted.transform(features).drop("_raw", "_x")
-    profile = clustered.groupBy("cluster").agg(
-        F.avg("share_4xx").alias("e"), F.avg("endpoint_diversity").alias("div"),
-        F.avg("log_requests").alias("req"), F.avg("log_requests_per_session").alias("rps"),
-    ).collect()
-    names: dict[int, str] = {}
-    rest = sorted(profile, key=lambda r: -r.e)
-    if rest:
-        names[rest[0].cluster] = "scanner"
-        rest = rest[1:]
-    if rest:
-        crawler = max(rest, key=lambda r: r.req + 2 * r.div)
-        names[crawler.cluster] = "crawler"
-        rest = [r for r in rest if r.cluster != crawler.cluster]
-    if rest:
-        probe = max(rest, key=lambda r: r.rps - 2 * r.div)
-        names[probe.cluster] = "probe"
+    roles = features.withColumns({name: F.expr(rule) for name, rule in ROLE_FEATURES.items()})
+    placed = VectorAssembler(inputCols=list(ROLE_FEATURES), outputCol="_x").transform(roles)
+    kmeans = KMeans(featuresCol="_x", predictionCol="cluster", k=k, weightCol="requests", maxIter=50)
+    fitted = min((kmeans.copy({kmeans.seed: seed}).fit(placed) for seed in seeds), key=lambda model: model.summary.trainingCost)
     label = F.lit("browser")
-    for cid, name in names.items():
-        label = F.when(F.col("cluster") == cid, F.lit(name)).otherwise(label)
+    for cluster, (volume, repetition, hours, misses) in enumerate(fitted.clusterCenters()):
+        name = "scanner" if misses >= 1 / 3 else "probe" if repetition >= 0.6 else "crawler" if hours >= 0.95 and volume >= 0.7 else None
+        if name:
+            label = F.when(F.col("cluster") == cluster, F.lit(name)).otherwise(label)
+    clustered = fitted.transform(placed).drop("_x", *ROLE_FEATURES)
     return clustered.withColumn("cluster_label", label).withColumn("cluster", F.col("cluster").cast("int"))
 
 

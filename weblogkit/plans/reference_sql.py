@@ -499,3 +499,35 @@ SQL["day_completeness"] = _with(
   count(*) FILTER (landed_at <= day + INTERVAL 48 HOUR) AS by_24h, count(*) - count(landed_at) AS unlisted,
   min(landed_at) FILTER (upto * 100 >= total * 99) AS ready_at, max(landed_at) AS last_landed_at
 FROM ranked GROUP BY day"""
+
+SQL["server_concurrency_hourly"] = _with(
+    _REC_DEDUP,
+    """spans AS (
+  SELECT epoch_us("timestamp") AS a, epoch_us("timestamp") + upstream_ms * 1000 AS b
+  FROM recs JOIN request_timings USING (seq) WHERE upstream_ms > 0 AND "timestamp" IS NOT NULL
+)""",
+    """pieces AS (
+  SELECT h, greatest(a, h) AS a, least(b, h + 3600000000) AS b
+  FROM (SELECT a, b, unnest(range(a - a % 3600000000, b, 3600000000)) AS h FROM spans)
+)""",
+    """running AS (
+  SELECT h, t, sum(change) OVER (PARTITION BY h ORDER BY t) AS n
+  FROM (SELECT h, a AS t, 1 AS change FROM pieces UNION ALL SELECT h, b, -1 FROM pieces)
+)""",
+    "tops AS (SELECT h, max(n) AS peak FROM running GROUP BY h)",
+    "busy AS (SELECT h, sum(b - a) / 1e6 AS busy_s FROM pieces GROUP BY h)",
+) + """SELECT make_timestamp(h) AS hour, CAST(peak AS BIGINT) AS peak,
+  make_timestamp((SELECT min(t) FROM running r WHERE r.h = tops.h AND r.n = tops.peak)) AS peak_at, busy_s
+FROM tops JOIN busy USING (h)"""
+SQL["server_silences"] = (
+    "WITH archived AS (" + SQL["request_archive_load"] + """), timed AS (
+  SELECT f.server, a."timestamp" AS t FROM archived a JOIN log_files f USING (file_path)
+  WHERE a."timestamp" IS NOT NULL AND f.server IS NOT NULL
+), gaps AS (
+  SELECT server, t AS a, lead(t) OVER (PARTITION BY server ORDER BY t) AS b FROM (SELECT DISTINCT server, t FROM timed)
+)
+SELECT g.server, g.a AS silent_from, g.b AS silent_until, count(*) AS others
+FROM gaps g JOIN timed o ON o.server <> g.server AND o.t > g.a AND (g.b IS NULL OR o.t < g.b)
+WHERE coalesce(g.b, (SELECT max(t) FROM timed)) - g.a >= INTERVAL 10 MINUTE
+GROUP BY ALL HAVING count(*) >= 50"""
+)
