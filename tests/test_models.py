@@ -96,7 +96,7 @@ def test_classifier_expression_equals_the_fitted_model(spark):
         *(F.when(F.lit(i) == 0, F.lit(2.0)).otherwise(F.rand(i) * (i + 1)).alias(c) for i, c in enumerate(names)),
         (F.col("id") % 3 == 0).cast("double").alias("_y"),
     ).persist()
-    stages = [*models._scaled(names), LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.01)]
+    stages = [*models.scaled(names), LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.01)]
     model = Pipeline(stages=stages).fit(data)
-    both = model.transform(data).select(vector_to_array("probability")[1].alias("a"), models._logistic(model).alias("b"))
+    both = model.transform(data).select(vector_to_array("probability")[1].alias("a"), models.logistic_probability(model, names).alias("b"))
     assert all(abs(r.a - r.b) < 1e-9 for r in both.collect())
