@@ -52,19 +52,58 @@ def test_quality_rules(docs, texts, empty):
     assert quality.keep_good(empty).count() == 0
 
 
-def test_near_duplicates(docs, texts, empty):
+def similar_texts(texts):
+    """For each text, the places of the texts at or above the threshold and the least place of its class."""
+
     def shingles(text):
         w = (text or "").lower().split()
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
     sets = [shingles(t) for t in texts]
     linked = [[j for j, b in enumerate(sets) if i != j and a and b and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
+    least = list(range(len(texts)))
+    while (new := [min([least[i], *(least[j] for j in near)]) for i, near in enumerate(linked)]) != least:
+        least = new
+    return linked, least
+
+
+def test_near_duplicates(docs, texts, empty):
+    linked, least = similar_texts(texts)
     for r in near_duplicates.near_duplicate_classes(docs).collect():
-        assert r.n_links == len(linked[r.doc_id])
-        assert r.class_id <= min([r.doc_id, *linked[r.doc_id]])
+        assert (r.n_links, r.class_id) == (len(linked[r.doc_id]), least[r.doc_id])
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_one_of_each_class_stays(docs, texts):
+    kept = near_duplicates.one_of_each_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(similar_texts(texts)[1]))
+
+
+def test_repeated_and_missing_keys_are_documents_of_their_own(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (1, "another text"), (None, None)], "doc_id bigint, text string")
+    rows = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted((r.n_links, r.class_id is None) for r in rows) == [(0, False), (0, True), (2, False), (2, False), (2, False)]
+    assert sorted((r.doc_id or 0, r.text or "") for r in near_duplicates.one_of_each_class(docs).collect()) == [(0, ""), (1, "another text"), (1, text)]
+
+
+def test_texts_of_one_template_are_not_compared(spark, monkeypatch):
+    """Made-up texts that share half their words form one candidate group, of which only near copies stay."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    head = " ".join(f"form{i}" for i in range(60))
+    texts = [f"{head} " + " ".join(f"own{n}x{i}" for i in range(40)) for n in range(120)]
+    texts += [t.replace("own", "new", 2) for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    compared = []
+    found = near_duplicates.candidate_groups
+    monkeypatch.setattr(near_duplicates, "candidate_groups", lambda *given: compared.append(found(*given)) or compared[0])
+    linked, least = similar_texts(texts)
+    for r in near_duplicates.near_duplicate_classes(docs).collect():
+        assert (r.n_links, r.class_id) == (len(linked[r.doc_id]), least[r.doc_id])
+    assert compared[0].agg(F.max("n"), F.count("*")).first() == (2, 40)
+
+
 def test_decontamination_finds_substituted_passages(spark, docs, texts, empty):
     passage = texts[4].upper().split()[3:23]
     passage[6] = "other"

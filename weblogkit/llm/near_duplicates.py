@@ -8,7 +8,9 @@ similarity of at least ``SIMILARITY``. The join runs in four steps:
 2. Sets that agree on all values of a signature band are candidates. Bands have few rows, so
    a pair at the threshold is missed with a probability of about 3 in a million. Candidate
    groups are the connected components of these hits; only a star of links per band value
-   is built, never its pairs.
+   is built, never its pairs. Texts from one template meet in large groups without being
+   similar. Such a group is split exactly: two similar sets share one of their rarest
+   shingles, a fifth of each set, so sets that share none of those part.
 3. Inside a candidate group signatures are compared a few values at a time. After each round
    the posterior probability that the pair reaches the threshold (uniform prior) decides
    whether it stays. What is left is verified exactly on the shingle sets. A large group is
@@ -45,6 +47,8 @@ TOLERANCE = 1e-6
 ROUNDS = (16, 32, 64, BANDS * ROWS)
 #: Sets in a block of a large candidate group.
 BLOCK = 512
+#: Entries of the table that ranks shingles by how common they are, as a power of two.
+TALLY_BITS = 20
 
 _U = np.uint64
 _ODD = (mix(np.arange(1, BANDS * ROWS + 1, dtype=_U)) >> _U(32)).astype(np.uint32) | np.uint32(1)
@@ -104,7 +108,7 @@ def _banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint32).reshape(-1, BANDS, ROWS)
             keys = mix((rows.astype(_U) * turn).sum(2, dtype=_U) ^ mix(np.arange(BANDS, dtype=_U)))
             sets = part.column("set").take(pa.array(np.repeat(np.arange(part.num_rows), BANDS)))
-            yield pa.RecordBatch.from_arrays([sets, pa.array(keys.reshape(-1).view(np.int64))], ["set", "band"])
+            yield pa.RecordBatch.from_arrays([sets, pa.array(keys.reshape(-1).view(np.int64))], ["set", "mark"])
 
 
 def _with_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +119,35 @@ def _with_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), found], [*names, "shingles"])
 
 
+def _entries(h: np.ndarray) -> np.ndarray:
+    return (h & _U((1 << TALLY_BITS) - 1)).astype(np.int64)
+
+
+def _tallied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's shingles fall on each entry of the table of counts."""
+    total = np.zeros(1 << TALLY_BITS, np.int64)
+    for part in batches:
+        h = np.frombuffer(b"".join(part.column("shingles").to_pylist()), _U)
+        total += np.bincount(_entries(h), minlength=len(total))
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["entry", "n"])
+
+
+def rarest(shingles: list[bytes], tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set and the sets they belong to, enough that similar sets share one.
+
+    Similar sets have at least ``SIMILARITY`` of either set in common. In any order that is the same
+    for all sets, the first of their common shingles has that many behind it, itself included.
+    """
+    size = np.array([len(s) // 8 for s in shingles], np.int64)
+    h, owner = np.frombuffer(b"".join(shingles), _U), np.repeat(np.arange(len(size)), size)
+    order = np.lexsort((h, tally[_entries(h)], owner))
+    place = np.arange(len(h)) - np.repeat(np.cumsum(size) - size, size)
+    needed = size - np.ceil(SIMILARITY * size - 1e-6).astype(np.int64) + 1
+    first = order[place < np.repeat(needed, size)]
+    return h[first], owner[first]
+
+
 def least_matches(compared: int, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> int:
     """The fewest equal values out of ``compared`` that keep a pair alive.
 
@@ -219,40 +252,65 @@ def _joined(cell: pa.Table) -> pa.Table:
     return pa.table({"set": sets, "to": [sets[i] for i in to], "n_set_links": texts, "n_links": documents})
 
 
+def _groups(marks: DataFrame) -> DataFrame:
+    """``set, group, n``: sets that share a ``mark``, directly or through others, and the group's size.
+
+    Sets that share none are left out.
+    """
+    hubs = marks.groupBy("mark").agg(F.min("set").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    hits = marks.join(hubs, "mark").where("set != hub").select(F.col("set").alias("src"), F.col("hub").alias("dst")).distinct()
+    hits = materialized(hits)
+    ends = hits.select(F.col("src").alias("node")).union(hits.select("dst")).distinct()
+    groups = materialized(connected_components(ends, hits).select(F.col("node").alias("set"), F.col("component").alias("group")))
+    return groups.join(groups.groupBy("group").agg(F.count(F.lit(1)).alias("n")), "group")
+
+
+def _shingled(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with the shingles of their texts, found by ``text_hash`` and ``key``."""
+    same_row = (texts["text_hash"] == members["text_hash"]) & texts["key"].eqNullSafe(members["key"])
+    names = [c for c in members.columns if c not in ("text_hash", "key")]
+    found = texts.join(members, same_row).select(*(members[c] for c in names), "text")
+    kinds = ", ".join(f"{c} {members.schema[c].dataType.simpleString()}" for c in names)
+    return found.mapInArrow(_with_shingles, f"{kinds}, shingles binary").dropDuplicates(["set"])
+
+
+def candidate_groups(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set, group, n`` of all sets that may be similar to another one, which is then in their group."""
+    groups = materialized(_groups(sets.select("set", "one.signature").mapInArrow(_banded, "set binary, mark bigint")))
+    large = groups.where(F.col("n") > BLOCK)
+    if large.isEmpty():
+        return groups
+    shingled = materialized(_shingled(texts, large.join(sets, "set").select("set", "one.key", "one.text_hash")))
+    found = shingled.select("shingles").mapInArrow(_tallied, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
+    tally = np.zeros(1 << TALLY_BITS, np.int64)
+    tally[found["entry"].to_numpy()] = found["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(tally)
+
+    def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            h, owner = rarest(part.column("shingles").to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([part.column("set").take(pa.array(owner)), pa.array(h.view(np.int64))], ["set", "mark"])
+
+    split = _groups(shingled.select("set", "shingles").mapInArrow(marked, "set binary, mark bigint"))
+    return groups.where(F.col("n") <= BLOCK).unionByName(split)
+
+
 def _classes(docs: DataFrame, key: str) -> DataFrame:
     """``key, text_hash, set, class, class_id, n_links, n_set_links`` of each document row; the
     last five are null for texts without words."""
-    spark = docs.sparkSession
-    keyed = docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
     kind = docs.schema[key].dataType.simpleString()
-    sketches = materialized(keyed.mapInArrow(_sketched, f"key {kind}, text_hash bigint, set binary, signature binary"))
+    sketches = materialized(texts.mapInArrow(_sketched, f"key {kind}, text_hash bigint, set binary, signature binary"))
     sets = materialized(
         sketches.where("set IS NOT NULL")
         .groupBy("set")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("low"), F.min(F.struct("text_hash", "key", "signature")).alias("one"))
     )
-    banded = sets.select("set", "one.signature").mapInArrow(_banded, "set binary, band bigint")
-    hubs = banded.groupBy("band").agg(F.min("set").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    hits = banded.join(hubs, "band").where("set != hub").select(F.col("set").alias("src"), F.col("hub").alias("dst")).distinct()
-    hits = materialized(hits)
-    ends = hits.select(F.col("src").alias("node")).union(hits.select("dst")).distinct()
-    groups = connected_components(ends, hits).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
     members = materialized(
-        groups.join(sizes, "group")
-        .join(sets, "set")
-        .select("set", "group", "copies", "one.*", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        candidate_groups(texts, sets).join(sets, "set").select("set", "group", "copies", "one.*", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
     bundles = members.count() // BLOCK + 1
-    texts = docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
-    same_row = (texts["text_hash"] == members["text_hash"]) & texts["key"].eqNullSafe(members["key"])
-    chosen = (
-        texts.join(members, same_row)
-        .select("set", "group", "copies", "signature", "blocks", "text")
-        .mapInArrow(_with_shingles, "set binary, group binary, copies bigint, signature binary, blocks bigint, shingles binary")
-        .dropDuplicates(["set"])
-        .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
-    )
+    chosen = _shingled(texts, members).withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
     # Small groups share cells; a group of several blocks has a cell for each pair of blocks.
     cells = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {
