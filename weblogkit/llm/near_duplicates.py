@@ -49,6 +49,8 @@ ROUNDS = (16, 32, 64, BANDS * ROWS)
 BLOCK = 512
 #: Entries of the table that ranks shingles by how common they are, as a power of two.
 TALLY_BITS = 20
+#: Texts are looked up without a shuffle if at most so many are asked for: three fixed-size columns a row, about 20 MB.
+LOOKED_UP = 250_000
 
 _U = np.uint64
 _ODD = (mix(np.arange(1, BANDS * ROWS + 1, dtype=_U)) >> _U(32)).astype(np.uint32) | np.uint32(1)
@@ -265,13 +267,13 @@ def _groups(marks: DataFrame) -> DataFrame:
     return groups.join(groups.groupBy("group").agg(F.count(F.lit(1)).alias("n")), "group")
 
 
-def _shingled(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """``members`` with the shingles of their texts, found by ``text_hash`` and ``key``."""
-    same_row = (texts["text_hash"] == members["text_hash"]) & texts["key"].eqNullSafe(members["key"])
-    names = [c for c in members.columns if c not in ("text_hash", "key")]
-    found = texts.join(members, same_row).select(*(members[c] for c in names), "text")
-    kinds = ", ".join(f"{c} {members.schema[c].dataType.simpleString()}" for c in names)
-    return found.mapInArrow(_with_shingles, f"{kinds}, shingles binary").dropDuplicates(["set"])
+def _shingled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set, shingles`` of the ``wanted`` sets, whose texts are found by ``text_hash`` and ``key``. Repeated rows give a set again."""
+    row = F.struct("text_hash", F.xxhash64("key").alias("key_hash")).alias("row")
+    wanted = wanted.select("set", row)
+    if wanted.count() <= LOOKED_UP:
+        wanted = F.broadcast(wanted)
+    return texts.select(row, "text").join(wanted, "row").select("set", "text").mapInArrow(_with_shingles, "set binary, shingles binary")
 
 
 def candidate_groups(texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -280,7 +282,7 @@ def candidate_groups(texts: DataFrame, sets: DataFrame) -> DataFrame:
     large = groups.where(F.col("n") > BLOCK)
     if large.isEmpty():
         return groups
-    shingled = materialized(_shingled(texts, large.join(sets, "set").select("set", "one.key", "one.text_hash")))
+    shingled = _shingled(texts, materialized(large.join(sets, "set").select("set", "one.key", "one.text_hash")))
     found = shingled.select("shingles").mapInArrow(_tallied, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
     tally = np.zeros(1 << TALLY_BITS, np.int64)
     tally[found["entry"].to_numpy()] = found["n"].to_numpy()
@@ -310,7 +312,8 @@ def _classes(docs: DataFrame, key: str) -> DataFrame:
         candidate_groups(texts, sets).join(sets, "set").select("set", "group", "copies", "one.*", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
     bundles = members.count() // BLOCK + 1
-    chosen = _shingled(texts, members).withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
+    shingled = _shingled(texts, members).dropDuplicates(["set"])
+    chosen = members.join(shingled, "set").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
     # Small groups share cells; a group of several blocks has a cell for each pair of blocks.
     cells = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {
