@@ -147,6 +147,25 @@ def test_repeated_passages(docs, texts, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_finding_repeats_exchanges_less_than_the_texts(spark, monkeypatch):
+    """Minimizers of made-up texts travel as eight bytes each; pieces of a common line are compared in several tables."""
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 4000)
+    pick = random.Random(3)
+    own = ["".join(pick.choices("abcdefghij ", k=900)) for _ in range(300)]
+    line = "this line of sixty and more characters stands in each and every one of these texts"
+    texts = [f"{o[:400]}{line}{o[400:]}" for o in own]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    packed = docs.withColumnRenamed("doc_id", "doc").mapInArrow(repeated_passages._packed(64), "part int, seen binary")
+    assert packed.agg(F.sum(F.length("seen"))).first()[0] < sum(map(len, texts))
+    seen, kept = set(), []
+    for text in texts:
+        strings = [text[i : i + 50] for i in range(len(text) - 49)]
+        gone = {k for i, s in enumerate(strings) if s in seen for k in range(i, i + 50)}
+        kept.append("".join(c for k, c in enumerate(text) if k not in gone))
+        seen.update(strings)
+    assert {r.doc_id: r.kept.decode() for r in repeated_passages.remove_repeats(docs).collect()} == dict(enumerate(kept))
+
+
 @pytest.mark.parametrize(("n", "kinds"), [(1, 3), (40, 2), (700, 2), (700, 90)])
 def test_suffix_array(n, kinds):
     text = np.append(np.random.default_rng(n).integers(1, kinds, n), 0)

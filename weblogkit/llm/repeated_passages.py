@@ -6,17 +6,20 @@ the smallest hash among the ``GRAM``-byte strings of a window depends on the win
 so equal windows have equal minimizers. Neighbouring windows with one minimizer form a piece,
 which is at most ``2 * LENGTH - GRAM`` bytes long unless its text repeats itself.
 
-1. Minimizers that occur in one document only are set aside; what may repeat passes a table of
-   fixed size. A fuller table lets more through and never less.
-2. Where all pieces of a minimizer are equal, the smallest id among them settles the matter.
-3. Other pieces may share a part. Each different one goes once, with its smallest id, to a shard,
-   whose suffix array is built by induced sorting. Neighbouring suffixes that share ``LENGTH``
-   bytes are one string, whose smallest id shows where a piece repeats an earlier document.
-4. The findings meet the pieces' documents again, whose overlapping strings merge into spans.
-
-Pieces are told apart by two 64-bit hashes. Matches never cross documents, and strings are judged
-on the input, not on what is left. Null and empty texts and rows without an id lose nothing. Rows
-that share an id are the same document. An empty table gives no rows.
+1. Minimizers that occur in one document only are set aside. Tasks exchange packed numbers for this,
+   and what may repeat passes a table that grows with the texts. A fuller table lets more through
+   and never less.
+2. The remaining pieces meet by minimizer, once. Where all pieces of a minimizer are equal, the
+   smallest id among them settles the matter.
+3. Other pieces may share a part. The suffix array of the different ones is built by induced
+   sorting. Neighbouring suffixes that share ``LENGTH`` bytes are one string, whose smallest id
+   shows where a piece repeats an earlier document.
+4. The findings meet their documents, whose overlapping strings merge into spans.
+
+Pieces are told apart by 38 bits of their minimizer and 56 of a hash of their own. Matches never
+cross documents, and strings are judged on the input, not on what is left. Null and empty texts and
+rows without an id lose nothing. Rows that share an id are the same document. An empty table gives
+no rows.
 """
 
 from __future__ import annotations
@@ -30,14 +33,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..workspace import run_dir
 from .words import Words, mix, slices
 
 LENGTH = 50
 GRAM = 16
-#: Entries of the table of repeated minimizers, as a power of two.
+#: The table of repeated minimizers has one entry for 8 to 16 bytes of text, and at least ``2**TABLE_BITS``.
 TABLE_BITS = 26
-#: Bytes of pieces in one shard's suffix array, about.
+#: Entries of the table that one task fills, as a power of two.
+PART_BITS = 20
+#: Bytes of text that are cut at once, about; array work takes some hundred bytes for each.
+SLICE = 2 << 20
+#: Bytes of pieces that are compared at once, about.
 SHARD_BYTES = 4 << 20
 
 _U = np.uint64
@@ -154,65 +160,129 @@ def _pieces(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return low[new], mark, a, b, np.searchsorted(words.text_at, a, "right") - 1, words
 
 
-def _anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each piece's minimizer, and half of its hash with half of a hash of its document."""
-    half = _U(32)
-    for part in slices(batches):
-        low, mark, _, _, text, _ = _pieces(part)
-        doc = part.column("doc").to_numpy().view(_U)
-        doc = (doc + (doc >> half) * _U(0x9E3779B1)) & _U(2**32 - 1)
-        seen = (mark >> half << half) | doc[text]
-        yield pa.RecordBatch.from_arrays([pa.array((low & _U(2**48 - 1)).view(np.int64)), pa.array(seen.view(np.int64))], ["anchor", "seen"])
-
-
-def _by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted pieces in tables of about ``SHARD_BYTES``, with all pieces of a minimizer in one table."""
-    held, size, limit = [], 0, SHARD_BYTES
+def _packed(parts: int):
+    """Minimizers and halves of their pieces' hashes, as sorted numbers for each part of the table."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in slices(batches, limit=SLICE):
+            low, mark, _, _, text, _ = _pieces(some)
+            part, seen = low & _U(parts - 1), (low // _U(parts)) << _U(32) | mark >> _U(32)
+            order = np.lexsort((seen, part))
+            part, seen, doc = part[order], seen[order], some.column("doc").to_numpy()[text[order]]
+            new = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (seen[1:] != seen[:-1]))[: len(seen)])
+            # A piece goes along once, or twice if several documents hold it.
+            several = np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new) if len(new) else new > 0
+            part, seen = np.repeat(part[new], 1 + several), np.repeat(seen[new], 1 + several)
+            edges = np.searchsorted(part, np.arange(parts + 1, dtype=_U)).astype(np.int32) * 8
+            packed = pa.Array.from_buffers(pa.binary(), parts, [None, pa.py_buffer(edges), pa.py_buffer(seen)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), packed], ["part", "seen"])
+
+    return pack
+
+
+def _table_part(rows: pa.Table) -> pa.Table:
+    """One part of the table, two bits an entry: the minimizer repeats, and its pieces differ."""
+    seen = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), _U) for x in rows.column("seen")]))
+    entry = seen >> _U(32)
+    again = np.flatnonzero(entry[1:] == entry[:-1])
+    place = (entry & _U((1 << PART_BITS) - 1)).astype(np.int64)
+    kind = np.zeros(1 << PART_BITS, np.uint8)
+    kind[place[again]] = 1
+    kind[place[again[seen[again] != seen[again + 1]]]] = 3
+    bits = (kind.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
+    return pa.table({"part": rows.column("part").slice(0, 1), "bits": pa.array([bits.tobytes()], pa.binary())})
+
+
+def _by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, int]]:
+    """Sorted pieces in tables of about ``SHARD_BYTES``, and how many rows of each were in an earlier one.
+
+    A table holds all different pieces of its minimizers. Only the last minimizer's further copies may go on
+    in the next table, which then begins with the different pieces again.
+    """
+    held, size, limit, old = [], 0, SHARD_BYTES, 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= limit:
-            table = pa.Table.from_batches(held)
-            low = table.column("low").to_numpy()
-            cut = int(np.searchsorted(low, low[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held = table.slice(cut).to_batches()
-            size = sum(b.nbytes for b in held)
-            limit = SHARD_BYTES + 2 * size
+        if size < limit:
+            continue
+        table = pa.Table.from_batches(held)
+        key = table.column("key").to_numpy()
+        cut = int(np.searchsorted(key, key[-1] >> 25 << 25))
+        if cut:
+            yield table.slice(0, cut), old
+            table, old = table.slice(cut), 0
+        elif key[-1] >> 24 & 1:
+            yield table, old
+            table = table.filter(pa.array(key >> 24 & 1 == 0))
+            old = len(table)
+        held = table.combine_chunks().to_batches()
+        size = sum(b.nbytes for b in held)
+        limit = SHARD_BYTES + 2 * size
     if size:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held), old
+
+
+def _repeats(pieces: list[bytes], least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings that also start in a piece with a smaller ``least``: their piece, start and end."""
+    size = np.array([len(p) for p in pieces])
+    raw = np.frombuffer(b"\0".join(pieces) + b"\0" * 9, np.uint8)
+    text = raw[: size.sum() + len(size)].astype(np.int64) + 2
+    begin = np.cumsum(size + 1) - size - 1
+    text[begin + size] = 1
+    sa = suffix_array(np.append(text, 0))
+    owner = np.repeat(np.arange(len(size)), size + 1)
+    sa = sa[sa < len(owner)]
+    sa = sa[sa + LENGTH <= (begin + size)[owner[sa]]]
+    eight = np.ndarray(len(raw) - 7, "<u8", buffer=raw, strides=(1,))
+    common = np.ones(len(sa) - 1, bool)
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        common &= eight[sa[1:] + k] == eight[sa[:-1] + k]
+    first = np.flatnonzero(np.append(True, ~common))
+    own = least[owner[sa]]
+    earlier = np.zeros(len(owner) + 2, bool)
+    earlier[sa + 1] = np.repeat(np.minimum.reduceat(own, first), np.diff(np.append(first, len(sa)))) < own
+    a = np.flatnonzero(earlier[1:-1] & ~earlier[:-2])
+    b = np.flatnonzero(earlier[1:-1] & ~earlier[2:]) + LENGTH
+    return owner[a], a - begin[owner[a]], b - begin[owner[a]]
 
 
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each piece, the runs of strings in it that also start in a document before its own first one."""
-    for shard in _by_anchor(batches):
-        pieces = shard.column("piece").to_pylist()
-        size = np.array([len(p) for p in pieces])
-        raw = np.frombuffer(b"\0".join(pieces) + b"\0" * 9, np.uint8)
-        text = raw[: size.sum() + len(size)].astype(np.int64) + 2
-        begin = np.cumsum(size + 1) - size - 1
-        text[begin + size] = 1
-        sa = suffix_array(np.append(text, 0))
-        owner = np.repeat(np.arange(len(size)), size + 1)
-        sa = sa[sa < len(owner)]
-        sa = sa[sa + LENGTH <= (begin + size)[owner[sa]]]
-        eight = np.ndarray(len(raw) - 7, "<u8", buffer=raw, strides=(1,))
-        common = np.ones(len(sa) - 1, bool)
-        for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-            common &= eight[sa[1:] + k] == eight[sa[:-1] + k]
-        first = np.flatnonzero(np.append(True, ~common))
-        own = shard.column("least").to_numpy()[owner[sa]]
-        earlier = np.zeros(len(owner) + 2, bool)
-        earlier[sa + 1] = np.repeat(np.minimum.reduceat(own, first), np.diff(np.append(first, len(sa)))) < own
-        a = np.flatnonzero(earlier[1:-1] & ~earlier[:-2])
-        b = np.flatnonzero(earlier[1:-1] & ~earlier[2:]) + LENGTH
-        at = begin[owner[a]]
-        runs = pa.StructArray.from_arrays([pa.array(a - at, pa.int32()), pa.array(b - at, pa.int32())], ["a", "b"])
-        edges = np.searchsorted(owner[a], np.arange(len(size) + 1)).astype(np.int32)
-        found = pa.ListArray.from_arrays(pa.array(edges), runs)
-        names = ["low", "mark", "least"]
-        yield pa.RecordBatch.from_arrays([*(shard.column(c).combine_chunks() for c in names), found], [*names, "runs"])
+    """The parts of each document that start in an earlier one."""
+    for shard, old in _by_anchor(batches):
+        key, rest, place, doc = (shard.column(c).to_numpy() for c in ("key", "rest", "place", "doc"))
+        low, mark, n = key >> 25, (key & (1 << 24) - 1) << 32 | rest >> 32 & (1 << 32) - 1, rest & (1 << 32) - 1
+        text_hash, at = place >> 32, place & (1 << 32) - 1
+        order = np.lexsort((doc, mark, low))
+        other = low[order][1:] != low[order][:-1]
+        new = np.append(True, other | (mark[order][1:] != mark[order][:-1]))
+        kind = np.empty(len(low), np.int64)
+        kind[order] = np.cumsum(new) - 1
+        first = order[new]
+        least = doc[first]
+        # Only minimizers whose pieces differ, and not within one document, need a closer look.
+        edges = np.flatnonzero(np.append(True, low[first][1:] != low[first][:-1]))
+        mixed = np.minimum.reduceat(least, edges) != np.maximum.reduceat(least, edges)
+        mixed = np.flatnonzero(np.repeat(mixed, np.diff(np.append(edges, len(first)))))
+        lead = np.flatnonzero(shard.column("piece").is_valid().to_numpy())
+        holder = np.full(len(first), -1)
+        holder[kind[lead]] = lead
+        mixed = mixed[holder[mixed] >= 0]
+        # A piece whose first document is an earlier one goes whole.
+        whole = np.flatnonzero(doc > least[kind])
+        rows, a, b = [whole], [at[whole]], [(at + n)[whole]]
+        if len(mixed):
+            which, start, end = _repeats(shard.column("piece").take(pa.array(holder[mixed])).to_pylist(), least[mixed])
+            runs = np.searchsorted(mixed[which], np.arange(len(first) + 1))
+            some = np.flatnonzero((doc == least[kind]) & (np.diff(runs)[kind] > 0))
+            count = np.diff(runs)[kind[some]]
+            run = np.arange(count.sum()) + np.repeat(runs[kind[some]] - np.cumsum(count) + count, count)
+            some = np.repeat(some, count)
+            rows, a, b = [whole, some], [*a, at[some] + start[run]], [*b, at[some] + end[run]]
+        rows, a, b = (np.concatenate(x) for x in (rows, a, b))
+        now = rows >= old
+        rows, a, b = rows[now], a[now], b[now]
+        columns = [pa.array(doc[rows]), pa.array(text_hash[rows], pa.int32()), pa.array(a << 32 | b)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "text_hash", "span"])
 
 
 def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +291,7 @@ def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
             raw = (text or "").encode()
             merged: list[list[int]] = []
-            for a, b in sorted((s["a"], s["b"]) for s in spans or ()):
+            for a, b in ((s >> 32, s & (1 << 32) - 1) for s in sorted(spans or ())):
                 if merged and a <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], b)
                 else:
@@ -237,60 +307,41 @@ def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the ``kept`` bytes of each document row."""
-    rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.hash("text").alias("text_hash"), "text")
     known = rows.where("doc IS NOT NULL AND text IS NOT NULL")
-    anchors = known.select("doc", "text").mapInArrow(_anchored, "anchor bigint, seen bigint")
-    repeated = anchors.groupBy("anchor").agg(F.min("seen").alias("x"), F.max("seen").alias("y")).where("x != y")
-    # Two bits an entry: the minimizer repeats, and its pieces differ. The table has this size whatever the input.
-    # Minimizers are small numbers, so only their last bits spread evenly.
-    entry = F.pmod("anchor", F.lit(1 << TABLE_BITS))
-    kind = F.when(F.shiftright("x", 32) == F.shiftright("y", 32), 1).otherwise(3).cast("bigint")
-    place = (F.pmod(entry, F.lit(32)) * 2).cast("int")
-    words = repeated.select(F.shiftright(entry, 5).alias("at"), F.call_function("shiftleft", kind, place).alias("bits"))
-    words = words.groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
-    table = np.zeros(1 << TABLE_BITS - 5, np.int64)
-    table[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(table.view(_U))
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 << max(TABLE_BITS, (size >> 4).bit_length()) - PART_BITS
+    packed = known.select("doc", "text").mapInArrow(_packed(parts), "part int, seen binary")
+    table = np.zeros((parts, 1 << PART_BITS - 2), np.uint8)
+    for row in packed.groupBy("part").applyInArrow(_table_part, "part int, bits binary").collect():
+        table[row.part] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(table.ravel())
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             low, mark, a, b, text, words = _pieces(part)
-            entry = low & _U((1 << TABLE_BITS) - 1)
-            kind = shared.value[entry >> _U(5)] >> (entry & _U(31)) * _U(2) & _U(3)
+            entry = (low & _U(parts - 1)) << _U(PART_BITS) | low // _U(parts) & _U((1 << PART_BITS) - 1)
+            kind = shared.value[entry >> _U(2)] >> ((entry & _U(3)) * _U(2)).astype(np.uint8) & 3
             some = np.flatnonzero(kind)
-            low, mark, a, b, text, mixed = low[some], mark[some], a[some], b[some], text[some], kind[some] > 1
             doc = part.column("doc").to_numpy()[text]
-            # A piece's bytes go along once a slice, with its smallest document.
-            order = np.flatnonzero(mixed)
-            order = order[np.lexsort((doc[order], mark[order], low[order]))]
-            new = np.append(True, (low[order][1:] != low[order][:-1]) | (mark[order][1:] != mark[order][:-1]))[: len(order)]
+            low, mark = low & _U(2**38 - 1), mark >> _U(8)
+            some = some[np.lexsort((doc[some], mark[some], low[some]))]
+            low, mark, a, b, text, doc, mixed = low[some], mark[some], a[some], b[some], text[some], doc[some], kind[some] > 1
+            # Of equal pieces in a slice, the one with the smallest document leads and may bring the bytes.
+            copy = np.append(False, (low[1:] == low[:-1]) & (mark[1:] == mark[:-1]))[: len(some)]
             data, pieces = words.bytes.tobytes(), np.full(len(some), None, object)
-            for i in order[new]:
+            for i in np.flatnonzero(mixed & ~copy):
                 pieces[i] = data[a[i] : b[i]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(low.view(np.int64)), pa.array(mark.view(np.int64)), pa.array(doc), part.column("text_hash").take(pa.array(text)),
-                 pa.array(a - words.text_at[text], pa.int32()), pa.array(b - a, pa.int32()), pa.array(mixed), pa.array(pieces, pa.binary())],
-                ["low", "mark", "doc", "text_hash", "at", "n", "mixed", "piece"],
-            )
-
-    folder = run_dir(docs.sparkSession, "passages")
-    known.mapInArrow(
-        cut, "low bigint, mark bigint, doc bigint, text_hash bigint, at int, n int, mixed boolean, piece binary"
-    ).write.option("compression", "zstd").parquet(folder)
-    pieces = docs.sparkSession.read.parquet(folder)
-    least = F.min("doc").alias("least")
-    runs = "array<struct<a: int, b: int>>"
-    equal = pieces.where("NOT mixed").groupBy("low", "mark").agg(least, F.max("doc").alias("most")).where("least < most")
-    different = pieces.where("piece IS NOT NULL").groupBy("low", "mark").agg(least, F.min("piece").alias("piece"))
-    compared = different.repartition("low").sortWithinPartitions("low").mapInArrow(_compared, f"low bigint, mark bigint, least bigint, runs {runs}")
-    found = equal.select("low", "mark", "least", F.lit(None).cast(runs).alias("runs")).union(compared)
-    # A piece whose first document is an earlier one goes whole.
-    whole, parts = "array(struct(at AS a, at + n AS b))", "transform(runs, r -> struct(at + r.a AS a, at + r.b AS b))"
-    spans = (
-        pieces.drop("piece", "mixed").join(found, ["low", "mark"]).where("doc > least OR size(runs) > 0")
-        .select("doc", "text_hash", F.expr(f"IF(doc > least, {whole}, {parts})").alias("runs"))
-        .groupBy("doc", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("spans"))
-    )
+            # Few and full columns: gaps between small numbers would take half of the shuffled bytes.
+            key = low << _U(25) | copy.astype(_U) << _U(24) | mark >> _U(32)
+            rest = mark << _U(32) | (b - a).astype(_U)
+            place = part.column("text_hash").to_numpy().astype(np.int64)[text] << 32 | a - words.text_at[text]
+            columns = [pa.array(x) for x in (key.view(np.int64), rest.view(np.int64), place, doc)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces, pa.binary())], ["key", "rest", "place", "doc", "piece"])
+
+    pieces = known.mapInArrow(cut, "key bigint, rest bigint, place bigint, doc bigint, piece binary")
+    found = pieces.repartition(F.shiftright("key", 25)).sortWithinPartitions("key").mapInArrow(_compared, "doc bigint, text_hash int, span bigint")
+    spans = found.groupBy("doc", "text_hash").agg(F.collect_list("span").alias("spans"))
     cleaned = rows.join(spans, ["doc", "text_hash"], "left").select("doc", "text", "spans").mapInArrow(
         _cleaned, "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )
