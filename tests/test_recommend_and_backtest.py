@@ -2,11 +2,14 @@
 
 import datetime
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from weblogkit.plans.backtest import bot_classifier_backtest, labels_at
-from weblogkit.plans.recommend import hit_rates, product_views, recommend
+from weblogkit.plans.recommend import _best, hit_rates, product_views, recommend
 
 REQUESTS = "ip string, timestamp timestamp, method string, endpoint string, protocol string, status int, bytes bigint"
 
@@ -77,3 +80,24 @@ def test_backtest_sees_nothing_of_the_future(spark):
     history = spark.createDataFrame(history, "ip string, labeled_at timestamp, is_bot boolean")
     got = bot_classifier_backtest(spark.createDataFrame(requests, REQUESTS), history, [at(6), at(8), at(20)]).collect()
     assert [tuple(r)[1:] for r in got] == [(0, 0, 0, 0, None), (40, 14, 20, 6, 1.0), (61, 21, 0, 0, None)]
+
+
+def _peak_mb(products, clients, views):
+    """The most memory that scoring so many made-up clients holds at once."""
+    pick, names = np.random.default_rng(3), np.array([f"p{i}" for i in range(products)], object)
+    seen = pa.ListArray.from_arrays(
+        pa.array(np.arange(clients + 1) * views, pa.int32()), pa.array(names).take(pa.array(np.tile(np.arange(views), clients)))
+    )
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(pick.random(clients * 4, np.float32)), 4).cast(pa.list_(pa.float32()))
+    batch = pa.RecordBatch.from_arrays([pa.array([f"c{i}" for i in range(clients)]), seen, vectors], ["ip", "seen", "vector"])
+    score = _best(names, pick.random((products, 4)), 10)
+    tracemalloc.start()
+    found = sum(b.num_rows for b in score([batch]))
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    assert found == 10 * clients
+    return peak
+
+
+def test_scoring_holds_few_scores_at_once():
+    assert _peak_mb(products=2000, clients=2000, views=5) < 30

@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ RANK, ROUNDS, ALPHA, REG = 16, 8, 5.0, 1.0
 POPULARITY = 0.3
 #: Products that are scored at once; their vectors go to all tasks (64 bytes a product).
 BLOCK = 100_000
+#: Scores that a task holds at once (8 bytes each, and as much again to choose the best).
+SCORES = 500_000
 PRODUCT_PATH = "^/products/([0-9]+)$"
 
 
@@ -42,24 +44,30 @@ def _number(column: str):
 
 
 def _best(products: np.ndarray, vectors: np.ndarray, n: int):
-    """The ``n`` best unseen products of each client, from one block of products."""
-    places = pd.Index(products)
+    """The ``n`` best unseen products of each client, from one block of products.
+
+    A task holds at most ``SCORES`` scores at a time, whatever the number of clients and of their views.
+    """
+    names, opposite = pa.array(products, pa.string()), -vectors.T
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, 4_000_000 // len(products))
+        step, k = max(1, SCORES // len(names)), min(n, len(names))
         for batch in batches:
-            for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
-                scores = np.stack(part.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64) @ vectors.T
-                seen = part.column("seen").to_pylist()
-                row = np.repeat(np.arange(len(seen)), [len(s) for s in seen])
-                at = places.get_indexer([p for s in seen for p in s])
-                scores[row[at >= 0], at[at >= 0]] = -np.inf
-                k = min(n, len(products))
-                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-                found = np.take_along_axis(scores, top, 1)
+            seen = batch.column("seen")
+            places = pc.fill_null(pc.index_in(seen.flatten(), value_set=names), -1).to_numpy()
+            ends = np.cumsum(np.append(0, pc.list_value_length(seen).to_numpy()))
+            for lo in range(0, batch.num_rows, step):
+                part = batch.slice(lo, step)
+                own = part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1)
+                low = own.astype(np.float64) @ opposite
+                at = ends[lo : lo + part.num_rows + 1]
+                row, place = np.repeat(np.arange(part.num_rows), np.diff(at)), places[at[0] : at[-1]]
+                low[row[place >= 0], place[place >= 0]] = np.inf
+                top = np.argpartition(low, k - 1, axis=1)[:, :k]
+                found = -np.take_along_axis(low, top, 1)
                 who, which = np.nonzero(np.isfinite(found))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("ip").take(pa.array(who)), pa.array(products[top[who, which]], pa.string()), pa.array(found[who, which])],
+                    [part.column("ip").take(pa.array(who)), names.take(pa.array(top[who, which])), pa.array(found[who, which])],
                     ["ip", "product", "score"],
                 )
 
