@@ -101,3 +101,7 @@ def _peak_mb(products, clients, views):
 
 def test_scoring_holds_few_scores_at_once():
     assert _peak_mb(products=2000, clients=2000, views=5) < 30
+
+
+def test_long_histories_take_no_text_in_python():
+    assert _peak_mb(products=2000, clients=2000, views=900) < 60
