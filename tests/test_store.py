@@ -73,5 +73,24 @@ def test_ingest_resumes_after_a_stopped_run(spark, data_root, scratch_dir):
     assert rows(read_store(spark, root)) == duck_rows(d, SQL["incremental_landing_ingest"])
 
 
+def test_ingest_reads_landed_lines_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    line = '10.0.0.%d - - [05/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 5'  # made up for the test
+    data = [("a.log", i, line % (i % 3)) for i in range(12)] + [("a.log", 0, line % 0)]
+    lines = spark.createDataFrame(data, "file_path string, line_no bigint, value string")
+    lines = lines.withColumn("value", counted.asNondeterministic()("value"))
+    files = spark.createDataFrame([("a.log", T0)], "file_path string, landed_at timestamp")
+    root = os.path.join(scratch_dir, "once")
+    assert ingest_landed_files(lines, files, root, T0) is not None
+    assert read.value == len(data)
+    assert sorted(r.events_count for r in read_store(spark, root).collect()) == [4, 4, 4]
+
+
 def test_store_reads_empty_before_first_commit(spark, scratch_dir):
     assert read_store(spark, os.path.join(scratch_dir, "nothing")).count() == 0

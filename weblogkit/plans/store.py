@@ -22,7 +22,7 @@ from ..operators.parse import parse_lines
 from ..operators.sessionize import sessionize, sort_events_ascending
 from ..schemas import SESSIONS
 from ..sinks import versioned
-from ..sources.landing import LINE_KEY, landed_lines
+from ..sources.landing import LINE_KEY, distinct_lines, landed_lines
 
 _DK = "_dk"
 
@@ -162,6 +162,11 @@ def ingest_landed_files(
     if due.isEmpty():
         return None
     lines = landed_lines(access_lines, dedupe=False).join(due, "file_path", "left_semi")
-    merged = session_store_upsert(read_store(spark, root), parse_lines(lines), timeout_minutes, LINE_KEY)
-    files = done.unionByName(due).distinct()
-    return write_store(merged, root, {"files": files})
+    # The merge reads the new requests several times. Kept without repeated lines, they are parsed once and stored events need no line keys.
+    requests = distinct_lines(parse_lines(lines)).select("ip", "timestamp", "method", "endpoint", "status").persist()
+    try:
+        merged = session_store_upsert(read_store(spark, root), requests, timeout_minutes, dedupe_keys=None)
+        files = done.unionByName(due).distinct()
+        return write_store(merged, root, {"files": files})
+    finally:
+        requests.unpersist()
