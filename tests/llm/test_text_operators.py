@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -315,3 +316,15 @@ def test_chat_round_trip(spark):
     for r in chat.format_conversations(table).select("conv_id", chat.parsed("formatted").alias("turns")).collect():
         assert [t.text for t in r.turns] == (said if r.conv_id is not None else [""])
     assert chat.format_conversations(table.limit(0)).count() == 0
+
+
+def test_shingles_are_made_in_little_memory():
+    words = np.random.default_rng(4).integers(0, 50_000, (2000, 400))  # numbers stand for words
+    texts = pa.array([" ".join(map(str, row)) for row in words])
+    tracemalloc.start()
+    batch = pa.RecordBatch.from_arrays([pa.array([b"s"] * len(texts)), texts], ["set", "text"])
+    found = sum(part.num_rows for part in near_duplicates._with_shingles([batch]))
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    assert found == len(texts)
+    assert peak < 40

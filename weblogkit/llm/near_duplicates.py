@@ -45,6 +45,8 @@ BANDS, ROWS = 24, 4
 TOLERANCE = 1e-6
 #: Signature values compared by the end of each pruning round.
 ROUNDS = (16, 32, 64, BANDS * ROWS)
+#: Bytes of text whose shingles are made at once: array work takes over twenty times as much memory, and is faster in the cache.
+SLICE_BYTES = 1 << 19
 #: Sets in a block of a large candidate group.
 BLOCK = 512
 #: Entries of the table that ranks shingles by how common they are, as a power of two.
@@ -90,7 +92,7 @@ def _set_ids(h: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
+    for part in slices(batches, limit=SLICE_BYTES):
         h, at = shingle_sets(part.column("text"))
         full = np.flatnonzero(np.diff(at))
         ids, signs = pa.nulls(part.num_rows, pa.binary()), pa.nulls(part.num_rows, pa.binary())
@@ -114,7 +116,7 @@ def _banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
+    for part in slices(batches, limit=SLICE_BYTES):
         h, at = shingle_sets(part.column("text"))
         found = pa.array([h[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
         names = [n for n in part.schema.names if n != "text"]
