@@ -1,3 +1,4 @@
+import pytest
 import os
 
 import numpy as np
@@ -98,3 +99,14 @@ def test_components_of_a_long_scrambled_chain_a_hub_and_random_graphs(spark):
     edges = [(a, b) for a, b in edges if a != b]
     names = sorted({n for e in edges for n in e} | {"/alone"})
     _component_case(spark, names, edges)
+
+
+def test_ranks_that_settle_at_once_take_one_step(spark):
+    nodes = spark.createDataFrame([("/a",), ("/b",)], "node string")
+    edges = spark.createDataFrame([("/a", "/b", 1), ("/b", "/a", 1)], "src string, dst string, w long")
+    spark.sparkContext.setJobGroup("ranks of two pages", "")
+    got = {r.node: r.rank for r in pagerank(nodes, edges).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("ranks of two pages")
+    spark.sparkContext.setJobGroup("", "")
+    assert got == pytest.approx({"/a": 0.5, "/b": 0.5})
+    assert len(jobs) < 30, len(jobs)

@@ -64,52 +64,52 @@ def pagerank(
     """PageRank ``node, rank`` with teleport (1 - damping)/N and dangling mass spread evenly.
 
     Power iteration until no node's rank changes by more than ``tolerance`` of itself in one
-    step, whatever the number of nodes; raises if that takes over ``max_iterations``. Each step reads the
-    previous ranks once (the dangling mass is a scalar aggregate of them), so the plan
-    grows linearly until the next checkpoint.
+    step, whatever the number of nodes; raises if that takes over ``max_iterations``.
+
+    Nodes are numbered, so that their texts move only at the start and the end, and the links stay
+    where the rank of their source is. Every node also has a row of its own among the links. It
+    brings the node's last rank along, so one join and one grouped sum give the new ranks, and one
+    row of totals the dangling mass and the greatest change. Each step reads the previous ranks
+    once, so the plan grows linearly until the next checkpoint.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    n = nodes.count()
+    numbered = nodes.withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    n = numbered.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    prob = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint(eager=True)
-    flags = (
-        nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
-        .select("node", F.col("_has_out").isNull().alias("dangling"))
-        .checkpoint(eager=True)
+    edges = edges.select("src", "dst", "w").checkpoint(eager=True)
+    out_w = numbered.join(edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("_W")), "node", "left")
+    sources = out_w.select(F.col("node").alias("src"), F.col("id").alias("_from"), "_W")
+    targets = numbered.select(F.col("node").alias("dst"), F.col("id").alias("_to"))
+    moves = edges.join(sources, "src").join(targets, "dst").select(
+        "_from", "_to", (F.col("w") / F.col("_W")).alias("p"), F.lit(None).cast("boolean").alias("dangling")
     )
+    own = out_w.select(F.col("id").alias("_from"), F.col("id").alias("_to"), F.lit(0.0).alias("p"), F.col("_W").isNull().alias("dangling"))
+    links = moves.unionByName(own).checkpoint(eager=True)
+    links = links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_from").persist(StorageLevel.MEMORY_AND_DISK)
     steps = _Steps(checkpoint_every)
-    rank = steps.keep(flags.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
-    teleport = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
-        dangling_mass = rank.where("dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
-        contrib = (
-            prob.join(rank.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("_c"))
-        )
-        base = teleport + damping * dangling_mass / n
-        new = steps.keep(
-            flags.join(contrib, "node", "left").select(
-                "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("rank")
-            )
+    rank = numbered.select("id", F.lit(1.0 / n).alias("rank"))
+    dangling_mass = links.where("dangling").count() / n
+    for _ in range(max_iterations):
+        base = (1.0 - damping + damping * dangling_mass) / n
+        sums = links.join(rank.select(F.col("id").alias("_from"), "rank"), "_from").groupBy(F.col("_to").alias("id")).agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("rank"),
+            F.max(F.when(F.col("dangling").isNotNull(), F.col("rank"))).alias("_last"), F.max("dangling").alias("dangling"),
         )
-        if i % checkpoint_every == 0 or i == max_iterations:
-            delta = (
-                new.alias("a").join(rank.alias("b"), "node")
-                .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank"))).collect()[0][0]
-            )
-            rank = new
-            if delta is not None and delta < tolerance:
-                break
-        else:
-            rank = new
+        rank = steps.keep(sums)
+        dangling_mass, change = rank.agg(
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)), F.max(F.abs(F.col("rank") - F.col("_last")) / F.col("rank"))
+        ).first()
+        if change < tolerance:
+            break
     else:
         raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
     steps.release()
-    return rank.select("node", "rank")
+    ranks = numbered.join(rank, "id").select("node", "rank").checkpoint(eager=True)
+    rank.unpersist()
+    links.unpersist()
+    return ranks
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
