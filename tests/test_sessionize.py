@@ -213,3 +213,16 @@ def test_paths_follow_the_event_lists(spark, rows, bucket_seconds):
 def test_path_length_must_be_at_least_two(spark):
     with pytest.raises(ValueError):
         endpoint_paths(event_positions(requests_df(spark, [("a", 0, "/")]), 30), 1)
+
+
+def test_paths_cross_the_stretches_of_a_long_session(spark):
+    pages = [f"/{i % 7}" for i in range(2100)]
+    positions = event_positions(requests_df(spark, [("a", i, page) for i, page in enumerate(pages)]), 30)
+    got = {(r.step1, r.step2, r.step3): (r.occurrences, r.sessions, r.clients) for r in endpoint_paths(positions).collect()}
+    assert got == {k: (n, 1, 1) for k, n in collections.Counter(zip(pages, pages[1:], pages[2:])).items()}
+
+
+def test_an_event_moves_once_to_its_path(spark):
+    paths = endpoint_paths(event_positions(requests_df(spark, [("a", 0, "/")]), 30))
+    plan = paths._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan and "[0,1,2]" not in plan and "lead(" in plan

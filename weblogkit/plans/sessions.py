@@ -19,6 +19,9 @@ from ..workspace import materialized
 
 HOUR_S = 3600
 
+# Positions of a client's events that one window looks through for paths.
+STRETCH = 1000
+
 # The default purchase funnel: a product page, then the cart, then checkout.
 FUNNEL_STEPS = ("/products", "/cart", "/checkout")
 
@@ -171,27 +174,29 @@ def endpoint_paths(positions: DataFrame, length: int = 3) -> DataFrame:
     """Per path of ``length`` consecutive endpoints inside a session: occurrences, sessions and clients.
 
     Columns ``step1 .. step<length>``, ``occurrences``, ``sessions``, ``clients``. From
-    ``event_positions``: each event is sent to the paths starting at its own position and
-    the ``length - 1`` before it, and the rows are grouped by (client, start position).
-    Positions are unique per client, so the grouping spreads a hot client evenly, and each
-    group holds at most ``length`` rows; a group is a path when it is full and lies in one
-    session.
+    ``event_positions``: a client's events are cut into stretches of ``STRETCH`` positions,
+    which spreads a hot client evenly, and a window over each stretch looks ahead for the
+    later steps. The first ``length - 1`` events of a stretch are also sent to the one before
+    it, so that no path is cut; every other event moves once. A start is a path when the
+    event ``length - 1`` positions on exists and lies in the same session.
     """
     if int(length) != length or length < 2:
         raise ValueError(f"length must be an integer of at least 2, got {length!r}")
     steps = [f"step{i + 1}" for i in range(length)]
+    size = max(STRETCH, length)
+    stretch = F.floor(F.col("position") / F.lit(size))
+    shared = (F.col("position") >= size) & (F.col("position") % size < length - 1)
     spread = positions.select(
-        "ip", "session_id", F.col("event.endpoint").alias("_endpoint"), "position",
-        F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("_k"),
+        "ip", "session_id", F.col("event.endpoint").alias("step1"), "position",
+        F.explode(F.when(shared, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))).alias("_stretch"),
     )
-    groups = spread.groupBy("ip", (F.col("position") - F.col("_k")).alias("_start")).agg(
-        F.count(F.lit(1)).alias("_len"),
-        F.min("session_id").alias("_first_sid"),
-        F.max("session_id").alias("_last_sid"),
-        *[F.max(F.when(F.col("_k") == i, F.col("_endpoint"))).alias(name) for i, name in enumerate(steps)],
+    ahead = Window.partitionBy("ip", "_stretch").orderBy("position")
+    starts = spread.select(
+        "ip", "session_id", "step1", *[F.lead("step1", i).over(ahead).alias(name) for i, name in enumerate(steps) if i],
+        F.lead("session_id", length - 1).over(ahead).alias("_last_sid"), (F.col("_stretch") == stretch).alias("_own"),
     )
-    paths = groups.where((F.col("_len") == length) & (F.col("_first_sid") == F.col("_last_sid")))
-    per_session = paths.groupBy(*steps, "ip", F.col("_first_sid").alias("session_id")).agg(F.count(F.lit(1)).alias("_n"))
+    paths = starts.where(F.col("_own") & (F.col("session_id") == F.col("_last_sid")))
+    per_session = paths.groupBy(*steps, "ip", "session_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_session.groupBy(*steps).agg(
         F.sum("_n").alias("occurrences"),
         F.count(F.lit(1)).alias("sessions"),
