@@ -189,7 +189,9 @@ def _partitioned_requests(
     bucketed = _with_bucket(requests, time, width)
     summary = bucket_summary(bucketed, timeout_minutes, key, time, dedupe_keys)
     timeless = F.col(_B) == F.lit(NULL_BUCKET)
-    part = F.when(timeless, F.pmod(F.xxhash64(*(dedupe_keys or requests.columns)), F.lit(NULL_PARTS)).cast("int")).otherwise(0)
+    spread = F.pmod(F.xxhash64(*(dedupe_keys or requests.columns)), F.lit(NULL_PARTS)).cast("int")
+    # Never NULL, and declared so: else the join below filters on it, which parses every time twice.
+    part = F.when(timeless, F.coalesce(spread, F.lit(0))).otherwise(0)
     parts = F.when(timeless, F.sequence(F.lit(0), F.lit(NULL_PARTS - 1))).otherwise(F.array(F.lit(0)))
     rows = bucketed.withColumn(_P, part).repartition(key, _B, _P)
     if dedupe_keys:
