@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import exchange_inputs, rows as row_counter
 from weblogkit import tables
+from weblogkit.operators.parse import parse_lines
 from weblogkit.operators.sessionize import event_positions, session_count, session_summaries, sessionize, tag_requests
 from weblogkit.plans.sessions import endpoint_paths
 
@@ -226,3 +227,11 @@ def test_an_event_moves_once_to_its_path(spark):
     paths = endpoint_paths(event_positions(requests_df(spark, [("a", 0, "/")]), 30))
     plan = paths._jdf.queryExecution().optimizedPlan().toString()
     assert "sequence(" not in plan and "[0,1,2]" not in plan and "lead(" in plan
+
+
+def test_lines_are_split_once_for_each_reading(spark):
+    """Joins on the client must not add filters that parse every line again."""
+    lines = spark.createDataFrame([("a.log", 1, "x")], "file_path string, line_no long, value string")
+    plan = sessionize(parse_lines(lines), 30, dedupe_keys=["file_path", "line_no"])._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("split(" in line for line in filters)
