@@ -299,6 +299,17 @@ def test_language_model_tells_rare_words_apart(spark):
     assert (10 ** model.log10(np.repeat(features[1:2], len(every), 0), every)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_rare_words_cost_a_few_weights_for_each_bit(spark):
+    # Made-up words, each seen once.
+    texts = [" ".join(f"w{i}x{k}" for k in range(50)) for i in range(100)]
+    model, _ = maxent_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    tokens, at = maxent_lm._tokens(pa.array(texts))
+    places = model.find(tokens)[1]
+    read = sum(w.size for _, _, _, w, _, _ in model._branches(maxent_lm._features(tokens, at), places))
+    rare = (places >= maxent_lm.CLASSES * maxent_lm.MEMBERS).sum()
+    assert rare > 4000 and read == 3 * rare * np.log2(len(model.leaves))
+
+
 def test_token_blocks(spark, docs, texts, scratch_dir):
     for n in (0, 1, 1023, 1025, 5000):
         ids = np.random.default_rng(n).integers(0, 2**32 - 1 if n % 2 else 90, n).astype(np.uint32)
